@@ -24,14 +24,18 @@ bare MLlib fit, which renumbers the classes it saw).
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Broadcast a model table of at most this many numbers (about 64 MB of doubles).
 BROADCAST_MODEL_VALUES = 8_000_000
+# Collect class statistics of at most this many numbers to the driver.
+COLLECT_STATS_VALUES = 16_000_000
 
 
 def _sum_tree(terms: list[Column]) -> Column:
@@ -62,49 +66,107 @@ def class_stats(df: DataFrame, label: str, features: Sequence[str], by: Sequence
     return df.groupBy(*by, checked_label.alias("label")).agg(F.count(F.lit(1)).alias("n"), *sums)
 
 
-def leave_one_out_stats(fold_stats: DataFrame, k: int, by: Sequence[str] = (), fold: str = "fold") -> DataFrame:
-    """Training statistics of every fold from per-fold statistics.
+@dataclass(frozen=True)
+class ClassStats:
+    """Statistics of one class within one group (for example a run and fold)."""
 
-    The statistics of held-out fold i are the sums over the other k-1 folds.
-    Each per-fold row is copied into the k-1 folds it trains; the input is
-    already aggregated (groups × folds × classes rows), so this stays tiny.
-    """
-    s_cols = [c for c in fold_stats.columns if c.startswith("s") and c[1:].isdigit()]
-    others = F.filter(F.sequence(F.lit(0), F.lit(k - 1)), lambda i: i != F.col(fold))
-    spread = fold_stats.withColumn("_held_out", F.explode(others))
-    return (
-        spread.groupBy(*by, F.col("_held_out").alias(fold), "label")
-        .agg(F.sum("n").alias("n"), *[F.sum(c).alias(c) for c in s_cols])
-    )
+    group: tuple
+    label: int
+    n: int
+    sums: np.ndarray
 
 
-def model_table(stats: DataFrame, smoothing, by: Sequence[str] = ()) -> DataFrame:
-    """``(by..., label, pi, theta array<double>)`` from class statistics.
+def collect_stats(stats: DataFrame, by: Sequence[str] = (), max_values: int = COLLECT_STATS_VALUES) -> list[ClassStats]:
+    """Brings a class-statistics table to the driver.
 
-    ``smoothing`` is a number or a column of the statistics table (one value
-    per group, for example per grid candidate). Classes with no rows are
-    dropped, so C counts only the classes present in each group.
+    Its size is groups x classes x features, fixed by the schema and the
+    protocol rather than by the number of rows; it is checked against
+    ``max_values`` before collecting.
     """
-    lam = smoothing if isinstance(smoothing, Column) else F.lit(float(smoothing))
     s_cols = sorted((c for c in stats.columns if c.startswith("s") and c[1:].isdigit()), key=lambda c: int(c[1:]))
-    d = len(s_cols)
-    present = stats.where(F.col("n") > 0)
-    group_n = F.sum("n").over(_window(by))
-    group_c = F.count(F.lit(1)).over(_window(by))
-    s_total = _sum_tree([F.col(c) for c in s_cols])
-    theta = F.array(*[F.log((F.col(c) + lam) / (s_total + F.lit(d) * lam)) for c in s_cols])
-    return present.select(
-        *by,
-        F.col("label").cast("double").alias("label"),
-        F.log((F.col("n") + lam) / (group_n + group_c * lam)).alias("pi"),
-        theta.alias("theta"),
-    )
+    rows = stats.limit(max_values // max(1, len(s_cols)) + 1).collect()
+    if len(rows) * max(1, len(s_cols)) > max_values:
+        raise ValueError("naive Bayes statistics exceed the driver-side size bound; raise COLLECT_STATS_VALUES")
+    return [
+        ClassStats(
+            tuple(r[b] for b in by),
+            int(r["label"]),
+            int(r["n"]),
+            np.array([0.0 if r[c] is None else float(r[c]) for c in s_cols], dtype=np.float64),
+        )
+        for r in rows
+    ]
+
+
+def leave_one_out(stats: list[ClassStats], k: int) -> list[ClassStats]:
+    """Training statistics of every held-out fold from per-fold statistics.
+
+    Input groups end with the fold number; the statistics of held-out fold i
+    are the sums over the other k-1 folds of the same outer group.
+    """
+    acc: dict[tuple, ClassStats] = {}
+    for st in stats:
+        outer, fold = st.group[:-1], st.group[-1]
+        for i in range(k):
+            if i == fold:
+                continue
+            g = (*outer, i)
+            prev = acc.get((g, st.label))
+            acc[(g, st.label)] = (
+                ClassStats(g, st.label, st.n, st.sums.copy())
+                if prev is None
+                else ClassStats(g, st.label, prev.n + st.n, prev.sums + st.sums)
+            )
+    return list(acc.values())
+
+
+def pooled(stats: list[ClassStats], group: tuple) -> list[ClassStats]:
+    """Statistics of all groups pooled into one group per class."""
+    acc: dict[int, ClassStats] = {}
+    for st in stats:
+        prev = acc.get(st.label)
+        acc[st.label] = (
+            ClassStats(group, st.label, st.n, st.sums.copy())
+            if prev is None
+            else ClassStats(group, st.label, prev.n + st.n, prev.sums + st.sums)
+        )
+    return list(acc.values())
 
 
-def _window(by: Sequence[str]):
-    from pyspark.sql import Window
+@dataclass(frozen=True)
+class ClassModel:
+    group: tuple
+    label: int
+    pi: float
+    theta: np.ndarray
+
+
+def fit_models(stats: list[ClassStats], smoothing) -> list[ClassModel]:
+    """Naive Bayes weights of every group; ``smoothing`` is a number or a function of the group.
+
+    Classes without rows are dropped, so C counts the classes present in each group.
+    """
+    by_group: dict[tuple, list[ClassStats]] = {}
+    for st in stats:
+        if st.n > 0:
+            by_group.setdefault(st.group, []).append(st)
+    out = []
+    for g, members in by_group.items():
+        lam = float(smoothing(g) if callable(smoothing) else smoothing)
+        n_total, n_cls = sum(m.n for m in members), len(members)
+        for m in sorted(members, key=lambda m: m.label):
+            d = len(m.sums)
+            theta = np.log((m.sums + lam) / (m.sums.sum() + d * lam))
+            out.append(ClassModel(g, m.label, math.log((m.n + lam) / (n_total + n_cls * lam)), theta))
+    return out
+
 
-    return Window.partitionBy(*by) if by else Window.partitionBy()
+def model_frame(spark, models: list[ClassModel], by: Sequence[str] = (), by_types: Sequence[str] = ()) -> DataFrame:
+    """``(by..., label, pi, theta)`` as a small local DataFrame."""
+    types = list(by_types) or ["int"] * len(by)
+    schema = ", ".join([f"{b} {t}" for b, t in zip(by, types)] + ["label double", "pi double", "theta array<double>"])
+    rows = [(*m.group, float(m.label), float(m.pi), [float(t) for t in m.theta]) for m in models]
+    return spark.createDataFrame(rows, schema)
 
 
 @dataclass(frozen=True)
@@ -115,17 +177,15 @@ class LocalModel:
     thetas: tuple[tuple[float, ...] | None, ...]
 
     @staticmethod
-    def from_table(models: DataFrame, n_classes: int) -> LocalModel:
-        rows = models.select("label", "pi", "theta").collect()
-        if len(rows) > n_classes:
-            raise ValueError("model table holds more than one model; pass its group columns")
+    def from_models(models: list[ClassModel], n_classes: int) -> LocalModel:
+        if len({m.group for m in models}) > 1:
+            raise ValueError("more than one model given; pass their group columns")
         pis: list[float | None] = [None] * n_classes
         thetas: list[tuple[float, ...] | None] = [None] * n_classes
-        for r in rows:
-            c = int(r["label"])
-            if c >= n_classes:
-                raise ValueError(f"class index {c} outside the dictionary of {n_classes} classes")
-            pis[c], thetas[c] = float(r["pi"]), tuple(float(t) for t in r["theta"])
+        for m in models:
+            if m.label >= n_classes:
+                raise ValueError(f"class index {m.label} outside the dictionary of {n_classes} classes")
+            pis[m.label], thetas[m.label] = float(m.pi), tuple(float(t) for t in m.theta)
         if all(p is None for p in pis):
             raise ValueError("naive Bayes model without any class: the training part is empty")
         return LocalModel(tuple(pis), tuple(thetas))
@@ -175,7 +235,7 @@ def dense_models(models: DataFrame, n_classes: int, by: Sequence[str]) -> DataFr
 
 def predict(
     df: DataFrame,
-    models: DataFrame,
+    models: list[ClassModel],
     features: Sequence[str],
     n_classes: int,
     by: Sequence[str] = (),
@@ -183,17 +243,18 @@ def predict(
 ) -> DataFrame:
     """Adds ``prediction`` (and ``probability``, the posterior of the predicted class).
 
-    Without group columns the single model is collected (it has at most
-    ``n_classes`` rows) and inlined. With group columns the model table is
-    joined on them, broadcast when its checked size allows. Rows whose group
+    Without group columns the single model is inlined as literals. With group
+    columns the models form a small table joined on them, broadcast when its
+    checked size (groups x classes x features) allows. Rows whose group
     has no model fail the job rather than vanish.
     """
     x = [F.col(f).cast("double") for f in features]
     if not by:
-        scores = _scores_literal(LocalModel.from_table(models, n_classes), x)
+        scores = _scores_literal(LocalModel.from_models(models, n_classes), x)
         return df.select("*", *_decide(scores, with_probability))
-    dense = dense_models(models, n_classes, by)
-    n_groups = dense.count()
+    by_types = [df.schema[b].dataType.simpleString() for b in by]
+    dense = dense_models(model_frame(df.sparkSession, models, by, by_types), n_classes, by)
+    n_groups = len({m.group for m in models})
     if n_groups * n_classes * (len(features) + 1) <= BROADCAST_MODEL_VALUES:
         dense = F.broadcast(dense)
     joined = df.join(dense, list(by), "left")
@@ -205,10 +266,10 @@ def predict(
     return out.drop("_nb_pis", "_nb_thetas")
 
 
-def model_rows(models: DataFrame, feature_names: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """The model as rows: ``(by..., label, feature, pi, theta)``, one per class and feature."""
-    names = F.array(*[F.lit(n) for n in feature_names])
-    pairs = F.arrays_zip(names.alias("feature"), F.col("theta").alias("theta"))
-    return models.select(*by, "label", "pi", F.explode(pairs).alias("_p")).select(
-        *by, "label", F.col("_p.feature").alias("feature"), "pi", F.col("_p.theta").alias("theta")
-    )
+def model_rows(spark, models: list[ClassModel], feature_names: Sequence[str]) -> list[tuple]:
+    """The model as rows ``(label, feature, pi, theta)``, one per class and feature."""
+    return [
+        (float(m.label), name, float(m.pi), float(t))
+        for m in sorted(models, key=lambda m: m.label)
+        for name, t in zip(feature_names, m.theta)
+    ]

@@ -11,8 +11,9 @@ models:
    a size-checked broadcast join, followed by a grouped count of
    (group, label, prediction) pairs.
 
-The per-fold statistics are small and are brought to the driver once, which
-also cuts their lineage before they are reused.
+The per-fold statistics (groups x classes x features numbers, fixed by the
+schema and protocol, not by the row count) are brought to the driver once;
+the weights of every model follow from them there, as in MLlib.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.functions.hashing import fold_of, trains
@@ -28,24 +29,9 @@ from foldwise.operators import naive_bayes as nb
 from foldwise.operators.metrics import classification_from_confusion, confusion_counts
 from foldwise.operators.splits import with_runs
 
-# Statistics tables up to this many numbers are collected to the driver; larger
-# ones are checkpointed to the shared checkpoint folder instead.
-COLLECT_STATS_VALUES = 4_000_000
 REFIT = -1  # the fold number of "all training rows" (the refit model)
 
 
-def materialize_small(df: DataFrame, expected_values: int) -> DataFrame:
-    """Computes a small aggregate once and cuts its lineage.
-
-    Within the size bound the rows are collected and re-created as a local
-    relation; beyond it the table is written to the checkpoint folder.
-    """
-    if expected_values <= COLLECT_STATS_VALUES:
-        rows = df.collect()
-        return df.sparkSession.createDataFrame(rows, df.schema)
-    return df.checkpoint(eager=True)
-
-
 @dataclass
 class KFoldResult:
     """Per-fold confusion counts of a repeated k-fold naive Bayes evaluation."""
@@ -58,13 +44,13 @@ class KFoldResult:
         return classification_from_confusion(self.confusion, ("run", "fold"))
 
 
-def _check_folds(fold_stats: DataFrame, runs: int, k: int) -> dict[tuple[int, int], int]:
-    sizes: dict[tuple[int, int], int] = {}
-    for r in fold_stats.groupBy("run", "fold").agg(F.sum("n").alias("n")).collect():
-        sizes[(int(r["run"]), int(r["fold"]))] = int(r["n"])
-    empty = [(r, f) for r in range(runs) for f in range(k) if sizes.get((r, f), 0) == 0]
+def _check_folds(stats: list[nb.ClassStats], outer: Sequence[tuple], k: int) -> dict[tuple, int]:
+    sizes: dict[tuple, int] = {}
+    for st in stats:
+        sizes[st.group] = sizes.get(st.group, 0) + st.n
+    empty = [(*o, f) for o in outer for f in range(k) if sizes.get((*o, f), 0) == 0]
     if empty:
-        raise ValueError(f"empty folds (run, fold): {empty[:10]}")
+        raise ValueError(f"empty folds: {empty[:10]}")
     return sizes
 
 
@@ -84,13 +70,9 @@ def repeated_kfold(
     """
     seeds = list(seeds)
     assigned = with_runs(rows, seeds).withColumn("fold", fold_of(F.col("seed"), F.col(key), k))
-    fold_stats = materialize_small(
-        nb.class_stats(assigned, "label", features, by=("run", "fold")),
-        len(seeds) * k * n_classes * (len(features) + 3),
-    )
-    sizes = _check_folds(fold_stats, len(seeds), k)
-    train_stats = nb.leave_one_out_stats(fold_stats, k, by=("run",))
-    models = nb.model_table(train_stats, smoothing, by=("run", "fold"))
+    fold_stats = nb.collect_stats(nb.class_stats(assigned, "label", features, by=("run", "fold")), ("run", "fold"))
+    sizes = _check_folds(fold_stats, [(r,) for r in range(len(seeds))], k)
+    models = nb.fit_models(nb.leave_one_out(fold_stats, k), smoothing)
     pred = nb.predict(assigned, models, features, n_classes, by=("run", "fold"))
     return KFoldResult(confusion_counts(pred, ("run", "fold")), sizes)
 
@@ -101,7 +83,15 @@ class HoldoutResult:
     n_test: int
     accuracy: float | None
     weighted_precision: float | None
-    models: DataFrame
+    models: list
+
+
+def holdout_model(
+    rows: DataFrame, key: str, features: Sequence[str], train_pct: int, seed: int = 42, smoothing: float = 1.0
+) -> tuple[list, int]:
+    """The model fitted on the training side of a split, and the number of training rows."""
+    stats = nb.collect_stats(nb.class_stats(rows.where(trains(seed, F.col(key), train_pct)), "label", features))
+    return nb.fit_models(stats, smoothing), sum(s.n for s in stats)
 
 
 def holdout(
@@ -114,35 +104,18 @@ def holdout(
     smoothing: float = 1.0,
 ) -> HoldoutResult:
     """One model on the training side, accuracy and weighted precision on the test side."""
-    is_train = trains(seed, F.col(key), train_pct)
-    stats = materialize_small(
-        nb.class_stats(rows.where(is_train), "label", features), n_classes * (len(features) + 3)
-    )
-    n_train = int(stats.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0])
-    models = nb.model_table(stats, smoothing)
-    pred = nb.predict(rows.where(~is_train), models, features, n_classes)
+    models, n_train = holdout_model(rows, key, features, train_pct, seed, smoothing)
+    test = rows.where(~trains(seed, F.col(key), train_pct))
+    pred = nb.predict(test, models, features, n_classes)
     s = classification_from_confusion(confusion_counts(pred)).first()
     if s is None:
         return HoldoutResult(n_train, 0, None, None, models)
     return HoldoutResult(n_train, int(s["n_test"]), s["accuracy"], s["weighted_precision"], models)
 
 
-def holdout_model(
-    rows: DataFrame, key: str, features: Sequence[str], n_classes: int, train_pct: int, seed: int = 42,
-    smoothing: float = 1.0,
-) -> DataFrame:
-    """The model table ``(label, pi, theta)`` fitted on the training side of a split."""
-    stats = materialize_small(
-        nb.class_stats(rows.where(trains(seed, F.col(key), train_pct)), "label", features),
-        n_classes * (len(features) + 3),
-    )
-    return nb.model_table(stats, smoothing)
-
-
-def fit_all(rows: DataFrame, features: Sequence[str], n_classes: int, smoothing: float = 1.0) -> DataFrame:
-    """The model table fitted on all rows."""
-    stats = materialize_small(nb.class_stats(rows, "label", features), n_classes * (len(features) + 3))
-    return nb.model_table(stats, smoothing)
+def fit_all(rows: DataFrame, features: Sequence[str], smoothing: float = 1.0) -> list:
+    """The model fitted on all rows."""
+    return nb.fit_models(nb.collect_stats(nb.class_stats(rows, "label", features)), smoothing)
 
 
 @dataclass
@@ -174,18 +147,18 @@ def smoothing_cv(
     is_train = trains(split_seed, F.col(key), train_pct)
     fold = F.when(is_train, fold_of(fold_seed, F.col(key), k)).otherwise(F.lit(REFIT))
     assigned = rows.withColumn("fold", fold)
-    fold_stats = materialize_small(
-        nb.class_stats(assigned.where(F.col("fold") != REFIT), "label", features, by=("fold",)),
-        k * n_classes * (len(features) + 3),
+    fold_stats = nb.collect_stats(
+        nb.class_stats(assigned.where(F.col("fold") != REFIT), "label", features, by=("fold",)), ("fold",)
     )
-    _check_folds(fold_stats.withColumn("run", F.lit(0)), 1, k)
-    s_cols = [c for c in fold_stats.columns if c.startswith("s") and c[1:].isdigit()]
-    refit = fold_stats.groupBy("label").agg(F.sum("n").alias("n"), *[F.sum(c).alias(c) for c in s_cols])
-    stats = nb.leave_one_out_stats(fold_stats, k).unionByName(refit.withColumn("fold", F.lit(REFIT)))
-    cand = _candidates(candidates)
-    stats_c = stats.withColumn("_c", F.explode(cand)).select("*", "_c.grid_id", "_c.smoothing").drop("_c")
-    models = nb.model_table(stats_c, F.col("smoothing"), by=("grid_id", "fold"))
-    scored_rows = assigned.withColumn("_c", F.explode(cand)).select("*", "_c.grid_id").drop("_c")
+    _check_folds(fold_stats, [()], k)
+    train_stats = nb.leave_one_out(fold_stats, k) + nb.pooled(fold_stats, (REFIT,))
+    smoothing = dict(candidates)
+    per_candidate = [
+        nb.ClassStats((gid, *st.group), st.label, st.n, st.sums) for gid, _ in candidates for st in train_stats
+    ]
+    models = nb.fit_models(per_candidate, lambda g: smoothing[g[0]])
+    cand = F.array(*[F.lit(int(g)) for g, _ in candidates])
+    scored_rows = assigned.withColumn("grid_id", F.explode(cand))
     pred = nb.predict(scored_rows, models, features, n_classes, by=("grid_id", "fold"))
     acc = {
         (int(r["grid_id"]), int(r["fold"])): r["accuracy"]
@@ -203,12 +176,6 @@ def smoothing_cv(
     return GridResult(out)
 
 
-def _candidates(candidates: Sequence[tuple[int, float]]) -> Column:
-    return F.array(
-        *[F.struct(F.lit(int(g)).alias("grid_id"), F.lit(float(s)).alias("smoothing")) for g, s in candidates]
-    )
-
-
 def choose_best(scores: dict[int, float | None]) -> int:
     """The candidate with the highest score; ties and order go to the lower id; nulls never win."""
     ranked = sorted((gid for gid, s in scores.items() if s is not None), key=lambda g: (-scores[g], g))

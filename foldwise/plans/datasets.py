@@ -231,5 +231,6 @@ def prepare(valid_df: DataFrame, ds: Dataset, extra: tuple[str, ...] = (), persi
         return Prepared(rows, [], task, base if persist else None)
     classes = collect_dictionary(label_dictionary(base, ds.label_value))
     labelled = encode_with_classes(base, ds.label_value, classes)
-    rows = labelled.select(task.key, "label", *task.feature_columns(), *extra)
+    extra_cols = [F.col(c).alias(f"{c}_raw") if c in task.features else F.col(c) for c in extra]
+    rows = labelled.select(task.key, "label", *task.feature_columns(), *extra_cols)
     return Prepared(rows, classes, task, base if persist else None)

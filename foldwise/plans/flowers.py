@@ -162,11 +162,11 @@ def nb_model(spark: SparkSession, base: str) -> DataFrame:
     from foldwise.operators.naive_bayes import model_rows
 
     with _prepared(spark, base) as p:
-        models = nb_protocols.fit_all(p.rows, p.features, p.n_classes)
-        rows = model_rows(models, p.features).collect()
+        models = nb_protocols.fit_all(p.rows, p.features)
+        rows = model_rows(spark, models, p.features)
         names = {lab: v for v, lab in p.classes}
     return small_frame(
-        spark, [(names[r["label"]], r["label"], r["feature"], r["pi"], r["theta"]) for r in rows],
+        spark, [(names[r[0]], *r) for r in rows],
         "value string, label double, feature string, pi double, theta double",
     )
 
@@ -201,3 +201,57 @@ def nb_partition_sweep(spark: SparkSession, base: str) -> DataFrame:
 
 def dictionary_rows(spark: SparkSession, base: str) -> list[tuple[str, float]]:
     return collect_dictionary(label_dictionary(spark, base))
+
+
+def forest_repeated_holdout_cv(spark: SparkSession, base: str) -> DataFrame:
+    """Random forest (grid 4): five 80/20 splits, ten-fold CV on each training side, test accuracy."""
+    from foldwise.plans import evaluation as E
+
+    rows, _ = E.repeated_holdout_cv(spark, base, DS, 4, "accuracy")
+    return E.scores_frame(spark, rows, "accuracy")
+
+
+def mlp_fixed_holdout_cv(spark: SparkSession, base: str) -> DataFrame:
+    """Perceptron (grid 9): one fixed 80/20 split, five cross-validated fits, test accuracy of each."""
+    from foldwise.plans import evaluation as E
+
+    rows, _ = E.fixed_holdout_cv(spark, base, DS, 9)
+    return E.scores_frame(spark, rows, "accuracy")
+
+
+def mlp_fit_predict(spark: SparkSession, base: str) -> DataFrame:
+    """Perceptron (grid 9, seed 42) fitted on the 80% side; the held-out flowers with predictions."""
+    from foldwise.plans import evaluation as E
+
+    return E.fit_predict(spark, base, DS, 9)
+
+
+def mlp_grid_cv(spark: SparkSession, base: str) -> DataFrame:
+    """Chooses the perceptron settings by ten-fold CV over the grid; scores the choice on the 20%."""
+    from foldwise.plans import evaluation as E
+
+    rows = E.grid_cv(spark, base, DS, "mlp", "accuracy")
+    return small_frame(spark, rows, "grid_id int, cv_accuracy double, chosen boolean, test_accuracy double")
+
+
+def compare_models(spark: SparkSession, base: str) -> DataFrame:
+    """Naive Bayes, random forest and perceptron on the same split, ranked per metric."""
+    from foldwise.plans import evaluation as E
+
+    return E.compare_models(spark, base, DS)
+
+
+def forest_partition_sweep(spark: SparkSession, base: str) -> DataFrame:
+    """The forest evaluation at each swept partition count: mean accuracy and wall time per count."""
+    from foldwise.plans import evaluation as E
+
+    return E.partition_sweep(
+        spark, base, lambda n, sid: E.repeated_holdout_cv(spark, base, DS, 4, "accuracy", partitions=n, setting_id=sid)
+    )
+
+
+def mlp_partition_sweep(spark: SparkSession, base: str) -> DataFrame:
+    """The perceptron evaluation at each swept partition count: mean accuracy and wall time per count."""
+    from foldwise.plans import evaluation as E
+
+    return E.partition_sweep(spark, base, lambda n, sid: E.fixed_holdout_cv(spark, base, DS, 9, partitions=n, setting_id=sid))
