@@ -255,3 +255,23 @@ def mlp_partition_sweep(spark: SparkSession, base: str) -> DataFrame:
     from foldwise.plans import evaluation as E
 
     return E.partition_sweep(spark, base, lambda n, sid: E.fixed_holdout_cv(spark, base, DS, 9, partitions=n, setting_id=sid))
+
+
+def append_nb_kfold_record(spark: SparkSession, base: str, log_path: str) -> DataFrame:
+    """Runs the naive Bayes CV once and appends its record to the run log at ``log_path``.
+
+    A stopped and restarted job finds its record already in the log and
+    returns it without evaluating again or appending a second copy.
+    """
+    from foldwise.sources.runlog import Stopwatch, append_record, find_record, identity_of, make_record
+
+    fields = dict(dataset="flowers", model="naive_bayes", protocol="repeated_kfold", metric="accuracy",
+                  setting_id=0, grid_id=1)
+    existing = find_record(spark, log_path, identity_of(spark, **fields))
+    if existing is not None:
+        return existing
+    watch = Stopwatch()
+    rows, seconds = _nb_kfold_rows(spark, base, log=False)
+    watch.seconds = seconds
+    rec = make_record(spark, value=_mean_of_means(rows), watch=watch, **fields)
+    return append_record(spark, log_path, rec)

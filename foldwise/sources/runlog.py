@@ -113,6 +113,25 @@ def read_log(spark: SparkSession, log_path: str) -> DataFrame:
     return spark.read.schema(RUN_LOG_SCHEMA).parquet(log_path)
 
 
+def identity_of(spark: SparkSession, **fields) -> dict:
+    """The identity of a record this application would append (see ``IDENTITY``)."""
+    ident = {k: fields.get(k) for k in IDENTITY}
+    ident["app_id"] = spark.sparkContext.applicationId
+    return ident
+
+
+def find_record(spark: SparkSession, log_path: str, identity: dict) -> DataFrame | None:
+    """The log's row with this identity, or None (the lookup is pushed down to the scan)."""
+    if not path_exists(spark, log_path):
+        return None
+    cond = None
+    for k, v in identity.items():
+        c = F.col(k).isNull() if v is None else (F.col(k) == F.lit(v))
+        cond = c if cond is None else cond & c
+    existing = read_log(spark, log_path).where(cond).limit(1)
+    return existing if existing.count() > 0 else None
+
+
 def append_record(spark: SparkSession, log_path: str, record: dict) -> DataFrame:
     """Appends ``record`` unless a record with its identity is already in the log.
 
@@ -121,16 +140,11 @@ def append_record(spark: SparkSession, log_path: str, record: dict) -> DataFrame
     the lookup is pushed down to the parquet scan.
     """
     identity = {k: record[k] for k in IDENTITY}
+    existing = find_record(spark, log_path, identity)
+    if existing is not None:
+        return existing
     if path_exists(spark, log_path):
-        log = read_log(spark, log_path)
-        cond = None
-        for k, v in identity.items():
-            c = F.col(k).isNull() if v is None else (F.col(k) == F.lit(v))
-            cond = c if cond is None else cond & c
-        existing = log.where(cond)
-        if existing.limit(1).count() > 0:
-            return existing.limit(1)
-        taken = log.where(F.col("run_id") == F.lit(record["run_id"])).limit(1).count() > 0
+        taken = read_log(spark, log_path).where(F.col("run_id") == F.lit(record["run_id"])).limit(1).count() > 0
         if taken:
             record = dict(record, run_id=run_id_for(dict(identity, app_id=f"{identity['app_id']}#")))
     row = spark.createDataFrame([tuple(record[c] for c in RUN_LOG_COLUMNS)], RUN_LOG_SCHEMA)
