@@ -8,7 +8,7 @@ addressed by its zero-based position as a double.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -23,19 +23,24 @@ BROADCAST_DICTIONARY_ROWS = 100_000
 class Task:
     """Column roles of a supervised task.
 
-    ``features`` are output names in model order; ``feature_exprs`` optionally
-    derives each of them from raw columns (default: the column of that name).
+    ``features`` are output names in model order; ``derive`` optionally
+    returns an expression per feature computed from raw columns (default: the
+    column of that name). It is called when a plan is built.
     """
 
     key: str
     features: tuple[str, ...]
     label: str
     kind: str = "classification"
-    feature_exprs: tuple[Column, ...] | None = None
+    derive: Callable[[], Sequence[Column]] | None = None
+
+    @property
+    def feature_exprs(self) -> list[Column]:
+        if self.derive is None:
+            return [F.col(f) for f in self.features]
+        return list(self.derive())
 
     def feature_columns(self) -> list[Column]:
-        if self.feature_exprs is None:
-            return [F.col(f).cast("double").alias(f) for f in self.features]
         return [e.cast("double").alias(f) for e, f in zip(self.feature_exprs, self.features)]
 
 

@@ -9,7 +9,7 @@ their reason, so every input key ends up in exactly one of the two outputs.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -22,11 +22,24 @@ VALID = "valid"
 
 @dataclass(frozen=True)
 class Rules:
-    """Validation rules of one raw table."""
+    """Validation rules of one raw table.
+
+    ``build_checks`` returns the ordered ``(reason, condition)`` pairs and
+    ``build_canonical`` the column rewrites of valid rows; both are called
+    when a plan is built, so rules can be declared before a session exists.
+    """
 
     key: str
-    checks: tuple[tuple[str, Column], ...]
-    canonical: Mapping[str, Column] = field(default_factory=dict)
+    build_checks: Callable[[], Sequence[tuple[str, Column]]]
+    build_canonical: Callable[[], Mapping[str, Column]] = field(default=lambda: {})
+
+    @property
+    def checks(self) -> Sequence[tuple[str, Column]]:
+        return self.build_checks()
+
+    @property
+    def canonical(self) -> Mapping[str, Column]:
+        return self.build_canonical()
 
 
 def with_reason(df: DataFrame, rules: Rules, column: str = "reason") -> DataFrame:

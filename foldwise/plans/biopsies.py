@@ -17,7 +17,7 @@ from foldwise.session import fresh_dir
 from foldwise.sources.runlog import stopwatch
 
 DS = D.BIOPSIES
-KEY = DS.task.key
+KEY = DS.key
 SCORES = list(D.BIOPSY_SCORES)
 
 

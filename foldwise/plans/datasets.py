@@ -75,9 +75,17 @@ class Dataset:
     schema: str
     rules: Rules
     task: Task
-    label_value: Column  # the class value, for dictionaries
+    label_column: str  # the class value, for dictionaries
     raw_features: tuple[str, ...]  # raw columns the features are computed from
 
+    @property
+    def key(self) -> str:
+        return self.task.key
+
+    @property
+    def label_value(self) -> Column:
+        return F.col(self.label_column)
+
 
 FLOWERS = Dataset(
     table="flowers",
@@ -85,17 +93,17 @@ FLOWERS = Dataset(
     "petalwidth double, variety string",
     rules=Rules(
         key="flower_id",
-        checks=(
+        build_checks=lambda: (
             ("null_measurement", any_of([F.col(c).isNull() for c in FLOWER_MEASUREMENTS])),
             ("nan_measurement", any_of([F.isnan(F.col(c)) for c in FLOWER_MEASUREMENTS])),
             ("negative_measurement", any_of([F.col(c) < 0 for c in FLOWER_MEASUREMENTS])),
             ("missing_variety", F.col("variety").isNull()),
             ("unknown_variety", ~squash_text(F.col("variety")).isin([v.lower() for v in VARIETIES])),
         ),
-        canonical={"variety": F.initcap(squash_text(F.col("variety")))},
+        build_canonical=lambda: {"variety": F.initcap(squash_text(F.col("variety")))},
     ),
     task=Task(key="flower_id", features=FLOWER_MEASUREMENTS, label="variety"),
-    label_value=F.col("variety"),
+    label_column="variety",
     raw_features=FLOWER_MEASUREMENTS,
 )
 
@@ -106,7 +114,7 @@ BIOPSIES = Dataset(
     "bare_nuclei int, bland_chromatin double, normal_nucleoli double, mitoses double, class int",
     rules=Rules(
         key="biopsy_id",
-        checks=(
+        build_checks=lambda: (
             ("null_score", any_of([F.col(c).isNull() for c in BIOPSY_SCORES])),
             (
                 "negative_score",
@@ -117,7 +125,7 @@ BIOPSIES = Dataset(
         ),
     ),
     task=Task(key="biopsy_id", features=BIOPSY_SCORES, label="class"),
-    label_value=F.col("class"),
+    label_column="class",
     raw_features=BIOPSY_SCORES,
 )
 
@@ -129,15 +137,15 @@ MATCHES = Dataset(
     ),
     rules=Rules(
         key="match_id",
-        checks=(
+        build_checks=lambda: (
             ("missing_win", F.col("win").isNull()),
             ("unknown_win", ~F.col("win").isin(1, -1)),
             ("missing_cluster", F.col("cluster_id").isNull()),
             ("bad_pick", any_of([~F.col(h).isin(-1, 0, 1) for h in HERO_COLUMNS])),
         ),
     ),
-    task=Task(key="match_id", features=MATCH_FEATURES, label="win", feature_exprs=_match_feature_exprs()),
-    label_value=F.col("win"),
+    task=Task(key="match_id", features=MATCH_FEATURES, label="win", derive=_match_feature_exprs),
+    label_column="win",
     raw_features=("cluster_id", "game_mode", "game_type", *HERO_COLUMNS),
 )
 
@@ -147,13 +155,13 @@ GAIT = Dataset(
     "time int, angle double",
     rules=Rules(
         key="reading_id",
-        checks=(
+        build_checks=lambda: (
             ("null_angle", F.col("angle").isNull()),
             ("non_finite_angle", is_nan_or_inf(F.col("angle"))),
         ),
     ),
     task=Task(key="reading_id", features=GAIT_FEATURES, label="angle", kind="regression"),
-    label_value=F.col("angle"),
+    label_column="angle",
     raw_features=GAIT_FEATURES,
 )
 

@@ -16,7 +16,7 @@ from foldwise.session import fresh_dir
 from foldwise.sources.runlog import stopwatch
 
 DS = D.FLOWERS
-KEY = DS.task.key
+KEY = DS.key
 
 
 def ingest_validate(spark: SparkSession, base: str) -> DataFrame:

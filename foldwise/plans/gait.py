@@ -14,7 +14,7 @@ from foldwise.plans.common import small_frame
 from foldwise.session import fresh_dir
 
 DS = D.GAIT
-KEY = DS.task.key
+KEY = DS.key
 READINGS_PER_TRIAL = 606  # 2 legs x 3 joints x time 0..100
 TRIAL = ["subject", "condition", "replication"]
 

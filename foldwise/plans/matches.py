@@ -26,7 +26,7 @@ from foldwise.session import fresh_dir
 from foldwise.sources.runlog import stopwatch
 
 DS = D.MATCHES
-KEY = DS.task.key
+KEY = DS.key
 TRAIN_PCT = 90
 REDISTRIBUTE_TO = 200
 Z_99 = 2.58  # two-sided 99% normal quantile for the sampling margin
@@ -212,6 +212,11 @@ def nb_stats_merge(spark: SparkSession, base: str) -> DataFrame:
     return store.current(order).select(F.col("cls").alias("win"), "feature", "n_matches", "feature_sum")
 
 
+def nb_statistics_batch(spark: SparkSession, base: str) -> DataFrame:
+    """Per outcome and feature: distinct valid matches and feature sum, over the whole table at once."""
+    return nb_statistics(D.valid(spark, base, DS))
+
+
 def nb_statistics(valid: DataFrame) -> DataFrame:
     """Per outcome and feature: distinct valid matches and feature sum (one batch pass)."""
     stats = long_stats(valid, "win", statistic_features())
