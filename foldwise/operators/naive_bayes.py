@@ -29,41 +29,37 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from foldwise.functions.sqltext import balanced_sum, double, name
+
 # Broadcast a model table of at most this many numbers (about 64 MB of doubles).
 BROADCAST_MODEL_VALUES = 8_000_000
 # Collect class statistics of at most this many numbers to the driver.
 COLLECT_STATS_VALUES = 16_000_000
 
 
-def _sum_tree(terms: list[Column]) -> Column:
-    """Balanced sum, so long dot products stay shallow expression trees."""
-    if not terms:
-        return F.lit(0.0)
-    while len(terms) > 1:
-        terms = [terms[i] + terms[i + 1] if i + 1 < len(terms) else terms[i] for i in range(0, len(terms), 2)]
-    return terms[0]
-
-
 def stat_names(d: int) -> list[str]:
     return [f"s{j}" for j in range(d)]
 
 
 def class_stats(df: DataFrame, label: str, features: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """``(by..., label, n, s0..s{d-1})``: row count and feature sums per class.
+    """``(by..., label, n, _min, s0..s{d-1})``: row count, smallest feature value and feature sums per class.
 
-    A negative feature fails the job (multinomial counts must be non-negative).
+    Aggregates are parsed from SQL text, one call each, since d may be in the
+    hundreds. ``_min`` lets :func:`collect_stats` reject negative features
+    (multinomial counts must be non-negative) without a check per feature.
     """
-    sums = []
-    for j, f in enumerate(features):
-        x = F.col(f)
-        checked = F.when(x < 0, F.raise_error(F.lit(f"negative value in feature {f}"))).otherwise(x)
-        sums.append(F.sum(checked).cast("double").alias(f"s{j}"))
-    lab = F.col(label)
-    checked_label = F.when(lab.isNull() | (lab < 0), F.raise_error(F.lit("null or negative class label"))).otherwise(lab)
-    return df.groupBy(*by, checked_label.alias("label")).agg(F.count(F.lit(1)).alias("n"), *sums)
+    lab = name(label)
+    checked_label = F.expr(
+        f"CASE WHEN {lab} IS NULL OR {lab} < 0 THEN raise_error('null or negative class label') ELSE {lab} END"
+    ).alias("label")
+    cols = [name(f) for f in features]
+    smallest = cols[0] if len(cols) == 1 else f"least({', '.join(cols)})"
+    aggs = [F.expr("count(1) AS n"), F.expr(f"CAST(min({smallest}) AS DOUBLE) AS _min")]
+    aggs += [F.expr(f"CAST(sum({c}) AS DOUBLE) AS s{j}") for j, c in enumerate(cols)]
+    return df.groupBy(*by, checked_label).agg(*aggs)
 
 
 @dataclass(frozen=True)
@@ -87,6 +83,8 @@ def collect_stats(stats: DataFrame, by: Sequence[str] = (), max_values: int = CO
     rows = stats.limit(max_values // max(1, len(s_cols)) + 1).collect()
     if len(rows) * max(1, len(s_cols)) > max_values:
         raise ValueError("naive Bayes statistics exceed the driver-side size bound; raise COLLECT_STATS_VALUES")
+    if "_min" in stats.columns and any(r["_min"] is not None and r["_min"] < 0 for r in rows):
+        raise ValueError("negative feature value: naive Bayes needs non-negative features")
     return [
         ClassStats(
             tuple(r[b] for b in by),
@@ -191,35 +189,43 @@ class LocalModel:
         return LocalModel(tuple(pis), tuple(thetas))
 
 
-def _scores_literal(model: LocalModel, x: Sequence[Column]) -> list[Column | None]:
-    out: list[Column | None] = []
+def _scores_literal(model: LocalModel, x: Sequence[str]) -> list[str | None]:
+    """Per class the SQL text of pi + Σ x_j·theta_j with the weights as exact literals."""
+    out: list[str | None] = []
     for pi, theta in zip(model.pis, model.thetas):
         if pi is None:
             out.append(None)
         else:
-            out.append(_sum_tree([F.lit(pi)] + [F.lit(t) * xj for t, xj in zip(theta, x)]))
+            out.append(balanced_sum([double(pi)] + [f"{double(t)} * {xj}" for t, xj in zip(theta, x)]))
     return out
 
 
-def _scores_joined(n_classes: int, x: Sequence[Column]) -> list[Column | None]:
-    pis, thetas = F.col("_nb_pis"), F.col("_nb_thetas")
+def _scores_joined(n_classes: int, x: Sequence[str]) -> list[str | None]:
+    """Per class the SQL text of the score with weights read from the joined model arrays."""
     return [
-        _sum_tree([pis.getItem(c)] + [thetas.getItem(c).getItem(j) * xj for j, xj in enumerate(x)])
+        balanced_sum([f"_nb_pis[{c}]"] + [f"_nb_thetas[{c}][{j}] * {xj}" for j, xj in enumerate(x)])
         for c in range(n_classes)
     ]
 
 
-def _decide(scores: list[Column | None], with_probability: bool) -> list[Column]:
+def _decide(df: DataFrame, scores: list[str | None], with_probability: bool) -> DataFrame:
+    """Adds ``prediction`` (highest score, ties to the lower class index) and ``probability``.
+
+    Scores are projected once as columns and referenced by name, so the long
+    dot products are not repeated in the decision expressions.
+    """
     present = [(c, s) for c, s in enumerate(scores) if s is not None]
-    best = present[0][1] if len(present) == 1 else F.greatest(*[s for _, s in present])
-    prediction = F.coalesce(*[F.when(s == best, F.lit(float(c))) for c, s in present])
-    if len(present) == 1:
-        prediction = F.when(best.isNotNull(), F.lit(float(present[0][0])))
-    out = [prediction.alias("prediction")]
+    scored = df.select("*", *[F.expr(f"{s} AS _nb_s{c}") for c, s in present])
+    cols = [f"_nb_s{c}" for c, _ in present]
+    best = cols[0] if len(cols) == 1 else f"greatest({', '.join(cols)})"
+    choice = " ".join(f"WHEN {col} = _nb_best THEN {float(c)!r}D" for (c, _), col in zip(present, cols))
+    out = scored.withColumn("_nb_best", F.expr(best)).withColumn(
+        "prediction", F.expr(f"CASE {choice} END")
+    )
     if with_probability:
-        total = _sum_tree([F.coalesce(F.exp(s - best), F.lit(0.0)) for _, s in present])
-        out.append((F.lit(1.0) / total).alias("probability"))
-    return out
+        total = balanced_sum([f"coalesce(exp({col} - _nb_best), 0D)" for col in cols])
+        out = out.withColumn("probability", F.expr(f"1D / ({total})"))
+    return out.drop("_nb_best", *cols)
 
 
 def dense_models(models: DataFrame, n_classes: int, by: Sequence[str]) -> DataFrame:
@@ -248,10 +254,9 @@ def predict(
     checked size (groups x classes x features) allows. Rows whose group
     has no model fail the job rather than vanish.
     """
-    x = [F.col(f).cast("double") for f in features]
+    x = [f"CAST({name(f)} AS DOUBLE)" for f in features]
     if not by:
-        scores = _scores_literal(LocalModel.from_models(models, n_classes), x)
-        return df.select("*", *_decide(scores, with_probability))
+        return _decide(df, _scores_literal(LocalModel.from_models(models, n_classes), x), with_probability)
     by_types = [df.schema[b].dataType.simpleString() for b in by]
     dense = dense_models(model_frame(df.sparkSession, models, by, by_types), n_classes, by)
     n_groups = len({m.group for m in models})
@@ -261,7 +266,7 @@ def predict(
     missing = F.when(
         F.col("_nb_pis").isNull(), F.raise_error(F.lit("no naive Bayes model for this row's group"))
     )
-    scored = joined.select("*", *_decide(_scores_joined(n_classes, x), with_probability))
+    scored = _decide(joined, _scores_joined(n_classes, x), with_probability)
     out = scored.withColumn("prediction", missing.otherwise(F.col("prediction")))
     return out.drop("_nb_pis", "_nb_thetas")
 

@@ -8,13 +8,15 @@ addressed by its zero-based position as a double.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from foldwise.functions.sqltext import name
+
 # A dictionary with at most this many classes is broadcast to label rows.
 BROADCAST_DICTIONARY_ROWS = 100_000
 
@@ -23,25 +25,29 @@ BROADCAST_DICTIONARY_ROWS = 100_000
 class Task:
     """Column roles of a supervised task.
 
-    ``features`` are output names in model order; ``derive`` optionally
-    returns an expression per feature computed from raw columns (default: the
-    column of that name). It is called when a plan is built.
+    ``features`` are output names in model order; ``derive_sql`` optionally
+    gives, per feature, a SQL expression over raw columns (default: the
+    column of that name). Wide feature sets are parsed from SQL text in one
+    call per feature instead of being assembled call by call.
     """
 
     key: str
     features: tuple[str, ...]
     label: str
     kind: str = "classification"
-    derive: Callable[[], Sequence[Column]] | None = None
+    derive_sql: tuple[str, ...] | None = None
+
+    def feature_sql(self) -> list[str]:
+        if self.derive_sql is None:
+            return [name(f) for f in self.features]
+        return list(self.derive_sql)
 
     @property
     def feature_exprs(self) -> list[Column]:
-        if self.derive is None:
-            return [F.col(f) for f in self.features]
-        return list(self.derive())
+        return [F.expr(e) for e in self.feature_sql()]
 
     def feature_columns(self) -> list[Column]:
-        return [e.cast("double").alias(f) for e, f in zip(self.feature_exprs, self.features)]
+        return [F.expr(f"CAST(({e}) AS DOUBLE) AS {name(f)}") for e, f in zip(self.feature_sql(), self.features)]
 
 
 def rename_positional(df: DataFrame, leading: Sequence[str], prefix: str) -> DataFrame:

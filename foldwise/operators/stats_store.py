@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise.session import path_exists
@@ -26,23 +26,28 @@ from foldwise.session import path_exists
 STATS_SCHEMA = "cls int, feature string, n_matches bigint, feature_sum bigint"
 
 
-def long_stats(rows: DataFrame, cls: str, features: Sequence[tuple[str, Column]]) -> DataFrame:
+def long_stats(rows: DataFrame, cls: str, features: Sequence[tuple[str, str]]) -> DataFrame:
     """``(cls, feature, n_matches, feature_sum)`` of the rows: one aggregation, then unpivot.
 
-    The aggregation is keyed by class only; Spark combines it map-side, so a
-    hot class costs one partial row per task.
+    ``features`` pairs each feature name with its SQL expression. The
+    aggregation is keyed by class only; Spark combines it map-side, so a hot
+    class costs one partial row per task.
     """
-    sums = [F.sum(expr).cast("bigint").alias(f"_f{j}") for j, (_, expr) in enumerate(features)]
+    sums = [F.expr(f"CAST(sum({expr}) AS BIGINT) AS _f{j}") for j, (_, expr) in enumerate(features)]
     agg = rows.groupBy(F.col(cls).alias("cls")).agg(F.count(F.lit(1)).alias("n"), *sums)
-    pairs = F.array(*[F.struct(F.lit(name).alias("feature"), F.col(f"_f{j}").alias("s")) for j, (name, _) in enumerate(features)])
-    return agg.select("cls", "n", F.explode(pairs).alias("_p")).select(
-        F.col("cls").cast("int").alias("cls"),
-        F.col("_p.feature").alias("feature"),
-        F.col("n").cast("bigint").alias("n_matches"),
-        F.col("_p.s").cast("bigint").alias("feature_sum"),
+    return unpivot_sums(agg, "cls", [n for n, _ in features]).select(
+        F.col("cls").cast("int").alias("cls"), "feature", "n_matches", "feature_sum"
     )
 
 
+def unpivot_sums(wide: DataFrame, cls: str, names: Sequence[str], n: str = "n") -> DataFrame:
+    """``(cls, feature, n_matches, feature_sum)`` from one row per class with sums ``_f0.._f{d-1}``."""
+    pairs = ", ".join(f"'{feature}', _f{j}" for j, feature in enumerate(names))
+    return wide.select(
+        cls, F.col(n).cast("bigint").alias("n_matches"), F.expr(f"stack({len(names)}, {pairs}) AS (feature, _s)")
+    ).select(cls, "feature", "n_matches", F.col("_s").cast("bigint").alias("feature_sum"))
+
+
 class StatsStore:
     def __init__(self, spark: SparkSession, root: str, key: str):
         self.spark, self.root, self.key = spark, root.rstrip("/"), key

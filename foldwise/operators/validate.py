@@ -47,13 +47,22 @@ def with_reason(df: DataFrame, rules: Rules, column: str = "reason") -> DataFram
     return df.withColumn(column, first_reason(rules.checks, VALID))
 
 
+def is_valid(rules: Rules) -> Column:
+    """True when no rule fails: the conjunction of the negated (null-safe) conditions."""
+    ok = None
+    for _, condition in rules.checks:
+        c = ~F.coalesce(condition, F.lit(False))
+        ok = c if ok is None else ok & c
+    return F.lit(True) if ok is None else ok
+
+
 def valid_rows(df: DataFrame, rules: Rules) -> DataFrame:
     """One canonical row per valid key.
 
     The filter runs before the de-duplication so the shuffle only carries valid
     rows; Spark aggregates the duplicates map-side before exchanging them.
     """
-    ok = df.where(first_reason(rules.checks, VALID) == F.lit(VALID))
+    ok = df.where(is_valid(rules))
     for name, expr in rules.canonical.items():
         ok = ok.withColumn(name, expr)
     return ok.dropDuplicates([rules.key])

@@ -99,9 +99,8 @@ def nb_holdout(spark: SparkSession, base: str) -> DataFrame:
     with stopwatch() as watch, D.prepare(D.valid(spark, base, DS), DS) as p:
         res = nb_protocols.holdout(p.rows, KEY, p.features, p.n_classes, train_pct=90, seed=42)
         watch.stop()
-    for metric, value in (("accuracy", res.accuracy), ("weighted_precision", res.weighted_precision)):
-        record(spark, watch, dataset="biopsies", model="naive_bayes", protocol="holdout", metric=metric,
-               value=value, grid_id=1)
+    record(spark, watch, dataset="biopsies", model="naive_bayes", protocol="holdout", metric="accuracy",
+           value=res.accuracy, grid_id=1)
     return small_frame(
         spark, [(res.n_train, res.n_test, res.accuracy, res.weighted_precision)],
         "n_train bigint, n_test bigint, accuracy double, weighted_precision double",
@@ -134,7 +133,11 @@ def forest_repeated_holdout_cv(spark: SparkSession, base: str) -> DataFrame:
 
 
 def mlp_fixed_holdout_cv(spark: SparkSession, base: str) -> DataFrame:
-    """Perceptron (grid 9): one fixed 80/20 split, five cross-validated fits, test accuracy of each."""
+    """Perceptron (grid 9): one fixed 80/20 split, five cross-validated fits, test accuracy of each.
+
+    Also quarantines the rejected raw rows; appends one run record with the mean accuracy.
+    """
+    D.write_quarantine(spark, base, DS)
     rows, _ = E.fixed_holdout_cv(spark, base, DS, 9)
     return E.scores_frame(spark, rows, "accuracy")
 

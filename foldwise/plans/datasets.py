@@ -57,10 +57,10 @@ def _match_feature_names() -> tuple[str, ...]:
     return tuple(names)
 
 
-def _match_feature_exprs() -> tuple[Column, ...]:
-    exprs = [F.col("cluster_id"), F.col("game_mode"), F.col("game_type")]
+def _match_feature_sql() -> tuple[str, ...]:
+    exprs = ["cluster_id", "game_mode", "game_type"]
     for h in HERO_COLUMNS:
-        exprs += [(F.col(h) == 1).cast("int"), (F.col(h) == -1).cast("int")]
+        exprs += [f"CAST({h} = 1 AS INT)", f"CAST({h} = -1 AS INT)"]
     return tuple(exprs)
 
 
@@ -141,10 +141,12 @@ MATCHES = Dataset(
             ("missing_win", F.col("win").isNull()),
             ("unknown_win", ~F.col("win").isin(1, -1)),
             ("missing_cluster", F.col("cluster_id").isNull()),
-            ("bad_pick", any_of([~F.col(h).isin(-1, 0, 1) for h in HERO_COLUMNS])),
+            # Picks are integers, so "some pick outside -1, 0, 1" is a range check on the
+            # smallest and largest pick: two n-ary expressions instead of 113 alternatives.
+            ("bad_pick", F.expr(f"least({', '.join(HERO_COLUMNS)}) < -1 OR greatest({', '.join(HERO_COLUMNS)}) > 1")),
         ),
     ),
-    task=Task(key="match_id", features=MATCH_FEATURES, label="win", derive=_match_feature_exprs),
+    task=Task(key="match_id", features=MATCH_FEATURES, label="win", derive_sql=_match_feature_sql()),
     label_column="win",
     raw_features=("cluster_id", "game_mode", "game_type", *HERO_COLUMNS),
 )
@@ -179,6 +181,19 @@ def valid(spark: SparkSession, base: str, ds: Dataset) -> DataFrame:
     return valid_rows(raw(spark, base, ds), ds.rules)
 
 
+def write_quarantine(spark: SparkSession, base: str, ds: Dataset) -> str:
+    """Writes this run's rejected raw rows with their reasons to a fresh folder; returns its path.
+
+    A filter over the raw scan: only rejected rows are written, nothing is shuffled.
+    """
+    from foldwise.operators.validate import quarantine_rows
+    from foldwise.session import fresh_dir
+
+    path = fresh_dir(spark, f"{ds.table}_quarantine")
+    quarantine_rows(raw(spark, base, ds), ds.rules).write.parquet(path)
+    return path
+
+
 def dictionary(valid_df: DataFrame, ds: Dataset) -> DataFrame:
     """Class dictionary learned from valid rows: ``(value, label, n)``."""
     return label_dictionary(valid_df, ds.label_value)

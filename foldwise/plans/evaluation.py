@@ -99,7 +99,7 @@ def grid_cv(spark: SparkSession, base: str, ds: D.Dataset, model: str, metric: s
 def fit_predict(spark: SparkSession, base: str, ds: D.Dataset, grid_id: int, train_pct: int = 80) -> DataFrame:
     """Test rows of the 80/20 split (seed 42) with the prediction of a model fitted on the rest."""
     spec = ModelSpec.from_grid(grid_row(spark, base, grid_id))
-    p = D.prepare(D.valid(spark, base, ds), ds)
+    p = D.prepare(D.valid(spark, base, ds), ds, persist=False)
     data = learning_rows(p)
     pred = tuning.fit_predict(data, p.key, make_estimator(spec, len(p.features), seed=42, n_out=MLP_OUTPUTS), train_pct)
     return pred.select(p.key, "label", F.col("prediction").cast("double").alias("prediction"))
@@ -126,7 +126,7 @@ def compare_models(spark: SparkSession, base: str, ds: D.Dataset) -> DataFrame:
 
     One row per model and metric with value, seconds of that model's fit and
     scoring, and rank = 1 + the number of models with a strictly higher value.
-    Appends one run record per model and metric.
+    Appends one run record (accuracy) per model.
     """
     from foldwise.functions.hashing import trains
     from foldwise.operators.metrics import classification_scores
@@ -149,10 +149,9 @@ def compare_models(spark: SparkSession, base: str, ds: D.Dataset) -> DataFrame:
         data.unpersist()
     rows = []
     for model, gid, acc, wp, watch in out:
-        for metric, value in (("accuracy", acc), ("weighted_precision", wp)):
-            record(spark, watch, dataset=ds.table, model=model, protocol="holdout", metric=metric, value=value,
-                   grid_id=gid)
-            rows.append((model, metric, value, watch.seconds))
+        record(spark, watch, dataset=ds.table, model=model, protocol="holdout", metric="accuracy", value=acc,
+               grid_id=gid)
+        rows += [(model, "accuracy", acc, watch.seconds), (model, "weighted_precision", wp, watch.seconds)]
     ranked = []
     for model, metric, value, seconds in rows:
         higher = sum(1 for m2, k2, v2, _ in rows if k2 == metric and v2 is not None and value is not None and v2 > value)

@@ -84,7 +84,12 @@ def _prepared(spark: SparkSession, base: str, **kw) -> D.Prepared:
 
 
 def nb_repeated_kfold(spark: SparkSession, base: str, partitions: int | None = None, setting_id: int = 0) -> DataFrame:
-    """Five runs of ten-fold naive Bayes CV: accuracy per run and fold; logs the mean accuracy."""
+    """Five runs of ten-fold naive Bayes CV: accuracy per run and fold.
+
+    Also quarantines the rejected raw rows and appends one run record whose
+    value is the mean over runs of the unweighted mean over folds.
+    """
+    D.write_quarantine(spark, base, DS)
     rows = _nb_kfold_rows(spark, base, partitions, setting_id)
     return small_frame(spark, rows, "run int, fold int, seed int, n_test bigint, accuracy double")
 
@@ -148,9 +153,8 @@ def nb_holdout(spark: SparkSession, base: str) -> DataFrame:
     with stopwatch() as watch, _prepared(spark, base) as p:
         res = nb_protocols.holdout(p.rows, KEY, p.features, p.n_classes, train_pct=90, seed=42)
         watch.stop()
-    for metric, value in (("accuracy", res.accuracy), ("weighted_precision", res.weighted_precision)):
-        record(spark, watch, dataset="flowers", model="naive_bayes", protocol="holdout", metric=metric,
-               value=value, grid_id=1)
+    record(spark, watch, dataset="flowers", model="naive_bayes", protocol="holdout", metric="accuracy",
+           value=res.accuracy, grid_id=1)
     return small_frame(
         spark, [(res.n_train, res.n_test, res.accuracy, res.weighted_precision)],
         "n_train bigint, n_test bigint, accuracy double, weighted_precision double",

@@ -71,7 +71,11 @@ def forest_r2_by_joint(spark: SparkSession, base: str) -> DataFrame:
 
 
 def forest_repeated_holdout_cv(spark: SparkSession, base: str) -> DataFrame:
-    """Random forest regressor (grid 7): five 80/20 splits, ten-fold CV on each training side, test R²."""
+    """Random forest regressor (grid 7): five 80/20 splits, ten-fold CV on each training side, test R².
+
+    Also quarantines the rejected readings; appends one run record with the mean R².
+    """
+    D.write_quarantine(spark, base, DS)
     rows, _ = E.repeated_holdout_cv(spark, base, DS, 7, "r2")
     return E.scores_frame(spark, rows, "r2")
 

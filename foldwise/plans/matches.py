@@ -59,13 +59,17 @@ def _prepared(spark, base, extra=()):
 
 
 def nb_holdout(spark: SparkSession, base: str) -> DataFrame:
-    """Naive Bayes with one 90/10 holdout: accuracy and weighted precision; logs both."""
+    """Naive Bayes with one 90/10 holdout: accuracy and weighted precision.
+
+    Reads the raw table with its columns named by position, quarantines the
+    rejected rows and appends one run record (accuracy).
+    """
+    D.write_quarantine(spark, base, DS)
     with stopwatch() as watch, _prepared(spark, base) as p:
         res = nb_protocols.holdout(p.rows, KEY, p.features, p.n_classes, train_pct=TRAIN_PCT, seed=42)
         watch.stop()
-    for metric, value in (("accuracy", res.accuracy), ("weighted_precision", res.weighted_precision)):
-        record(spark, watch, dataset="matches", model="naive_bayes", protocol="holdout", metric=metric,
-               value=value, grid_id=1)
+    record(spark, watch, dataset="matches", model="naive_bayes", protocol="holdout", metric="accuracy",
+           value=res.accuracy, grid_id=1)
     return small_frame(
         spark, [(res.n_train, res.n_test, res.accuracy, res.weighted_precision)],
         "n_train bigint, n_test bigint, accuracy double, weighted_precision double",
@@ -183,9 +187,9 @@ def mlp_fixed_holdout_cv(spark: SparkSession, base: str) -> DataFrame:
     return E.scores_frame(spark, rows, "accuracy")
 
 
-def statistic_features():
-    """(name, expression) of every naive Bayes feature, in model order."""
-    return list(zip(DS.task.features, DS.task.feature_exprs))
+def statistic_features() -> list[tuple[str, str]]:
+    """(name, SQL expression) of every naive Bayes feature, in model order."""
+    return list(zip(DS.task.features, DS.task.feature_sql()))
 
 
 def month_batches(valid: DataFrame) -> list[str]:

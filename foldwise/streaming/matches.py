@@ -22,10 +22,11 @@ from pyspark.sql import functions as F
 from foldwise.functions.hashing import trains
 from foldwise.operators import naive_bayes as nb
 from foldwise.operators.prepare import encode_with_classes
-from foldwise.functions.columns import first_reason
-from foldwise.operators.validate import VALID
+from foldwise.functions.sqltext import name
+from foldwise.operators.validate import is_valid
+from foldwise.operators.stats_store import STATS_SCHEMA, long_stats
 from foldwise.plans import datasets as D
-from foldwise.streaming.sinks import committed_epochs, epoch_writer, latest_epoch, run_available
+from foldwise.streaming.sinks import committed_epochs, run_available
 
 WATERMARK = "31 days"
 TRAIN_PCT = 90
@@ -34,48 +35,75 @@ OUTCOME_CLASSES = [("-1", 0.0), ("1", 1.0)]
 
 
 def arriving_matches(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Valid, de-duplicated match records from the landing folder, as a stream."""
+    """Match records from the landing folder as a stream, each match_id once.
+
+    The streaming plan only de-duplicates (copies of a record are identical,
+    so de-duplicating before validating keeps the same matches). Validation
+    and everything wide runs per micro-batch as batch work, which keeps the
+    plan Spark re-optimises for every micro-batch narrow.
+    """
     reader = spark.readStream.schema(D.MATCHES.schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    rows = reader.parquet(source)
-    valid = rows.where(first_reason(D.MATCHES.rules.checks, VALID) == F.lit(VALID))
-    return valid.withWatermark("played_at", WATERMARK).dropDuplicatesWithinWatermark(["match_id"])
+    return reader.parquet(source).withWatermark("played_at", WATERMARK).dropDuplicatesWithinWatermark(["match_id"])
+
+
+def _features() -> list[tuple[str, str]]:
+    return list(zip(D.MATCHES.task.features, D.MATCHES.task.feature_sql()))
+
+
+def _for_each_batch(stream: DataFrame, state_dir: str, handle) -> None:
+    """Runs ``handle(valid_rows, epoch)`` on each micro-batch's valid rows (persisted while handled)."""
+
+    def process(batch: DataFrame, epoch: int) -> None:
+        cached = batch.where(is_valid(D.MATCHES.rules)).persist()
+        try:
+            handle(cached, epoch)
+        finally:
+            cached.unpersist()
+
+    run_available(stream, "append", f"{state_dir}/checkpoint", process)
 
 
-def _features():
-    return list(zip(D.MATCHES.task.features, D.MATCHES.task.feature_exprs))
+def _epochs(spark: SparkSession, root: str, schema: str) -> DataFrame:
+    epochs = committed_epochs(spark, root)
+    if not epochs:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*[f"{root}/epoch={e}" for e in epochs])
 
 
 def nb_statistics(spark: SparkSession, source: str, state_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Class counts and feature sums over all distinct valid matches that arrived.
 
-    The streaming aggregation is keyed by outcome only, so its state is two
-    rows of sums; each micro-batch writes the whole (small) table.
+    Each micro-batch stores its own statistics (one aggregation keyed by
+    outcome, combined map-side); they are additive, so the result is their
+    sum per outcome and feature.
     """
+    out = f"{state_dir}/stats"
     features = _features()
-    sums = [F.sum(e).cast("bigint").alias(f"_f{j}") for j, (_, e) in enumerate(features)]
-    agg = arriving_matches(spark, source, max_files_per_trigger).groupBy("win").agg(
-        F.count(F.lit(1)).alias("n_matches"), *sums
-    )
-    run_available(agg, "complete", f"{state_dir}/checkpoint", epoch_writer(f"{state_dir}/out"))
-    wide = latest_epoch(spark, f"{state_dir}/out")
-    pairs = F.array(*[F.struct(F.lit(name).alias("feature"), F.col(f"_f{j}").alias("s")) for j, (name, _) in enumerate(features)])
-    return wide.select("win", "n_matches", F.explode(pairs).alias("_p")).select(
-        F.col("win").cast("int").alias("win"), F.col("_p.feature").alias("feature"),
-        F.col("n_matches").cast("bigint").alias("n_matches"), F.col("_p.s").cast("bigint").alias("feature_sum"),
+
+    def handle(valid: DataFrame, epoch: int) -> None:
+        long_stats(valid, "win", features).write.mode("overwrite").parquet(f"{out}/epoch={epoch}")
+
+    _for_each_batch(arriving_matches(spark, source, max_files_per_trigger), state_dir, handle)
+    parts = _epochs(spark, out, STATS_SCHEMA)
+    return parts.groupBy(F.col("cls").cast("int").alias("win"), "feature").agg(
+        F.sum("n_matches").cast("bigint").alias("n_matches"), F.sum("feature_sum").cast("bigint").alias("feature_sum")
     )
 
 
-def scored_matches(spark: SparkSession, source: str, model: nb.LocalModel, classes, max_files_per_trigger=None) -> DataFrame:
-    """Arriving valid matches of the test side, scored by a fixed model (inlined as literals)."""
-    test = arriving_matches(spark, source, max_files_per_trigger).where(~trains(42, F.col("match_id"), TRAIN_PCT))
-    rows = encode_with_classes(test, D.MATCHES.label_value, classes).select(
+def _score_batch(batch: DataFrame, model: nb.LocalModel, classes) -> DataFrame:
+    """Scores one micro-batch (persisted by the caller) with the fixed model.
+
+    Features are projected as columns first and the class scores reference
+    them, so each score is a plain dot product of columns and literals.
+    """
+    rows = encode_with_classes(batch, D.MATCHES.label_value, classes).select(
         "match_id", "played_at", "label", *D.MATCHES.task.feature_columns()
     )
-    x = [F.col(f) for f in D.MATCHES.task.features]
-    decided = nb._decide(nb._scores_literal(model, x), with_probability=True)
-    return rows.select("match_id", "played_at", "label", *decided)
+    x = [f"CAST({name(f)} AS DOUBLE)" for f in D.MATCHES.task.features]
+    decided = nb._decide(rows, nb._scores_literal(model, x), with_probability=True)
+    return decided.select("match_id", "played_at", "label", "prediction", "probability")
 
 
 def fitted_model(spark: SparkSession, base_rows: DataFrame) -> tuple[nb.LocalModel, list]:
@@ -87,31 +115,61 @@ def fitted_model(spark: SparkSession, base_rows: DataFrame) -> tuple[nb.LocalMod
         return nb.LocalModel.from_models(models, p.n_classes), p.classes
 
 
+def _run_scoring(spark, source, model, classes, state_dir, max_files_per_trigger, per_batch) -> None:
+    """Streams arriving matches; ``per_batch(scored, epoch)`` stores each micro-batch's test-side scores."""
+
+    def handle(valid: DataFrame, epoch: int) -> None:
+        test = valid.where(~trains(42, F.col("match_id"), TRAIN_PCT))
+        per_batch(_score_batch(test, model, classes), epoch)
+
+    _for_each_batch(arriving_matches(spark, source, max_files_per_trigger), state_dir, handle)
+
+
 def score(spark: SparkSession, source: str, valid_rows: DataFrame, state_dir: str, max_files_per_trigger=None) -> DataFrame:
-    """Scores each arriving valid test match once; the exactly-once file sink holds the scores."""
+    """Scores each arriving valid test match once; returns all scores written so far.
+
+    Each micro-batch's scores go to ``scores/epoch=<id>``; a replayed batch
+    rewrites its own folder, and the checkpoint keeps a resumed stream from
+    scoring a match again.
+    """
     model, classes = fitted_model(spark, valid_rows)
-    scored = scored_matches(spark, source, model, classes, max_files_per_trigger)
     out = f"{state_dir}/scores"
-    query = (
-        scored.select("match_id", "label", "prediction", "probability")
-        .writeStream.format("parquet").option("path", out)
-        .option("checkpointLocation", f"{state_dir}/checkpoint").outputMode("append")
-        .trigger(availableNow=True).start()
+
+    def store(scored: DataFrame, epoch: int) -> None:
+        scored.drop("played_at").write.mode("overwrite").parquet(f"{out}/epoch={epoch}")
+
+    _run_scoring(spark, source, model, classes, state_dir, max_files_per_trigger, store)
+    epochs = committed_epochs(spark, out)
+    if not epochs:
+        return spark.createDataFrame([], "match_id bigint, label double, prediction double, probability double")
+    return spark.read.parquet(*[f"{out}/epoch={e}" for e in epochs]).select(
+        "match_id", "label", "prediction", "probability"
     )
-    query.awaitTermination()
-    return spark.read.parquet(out)
 
 
 def daily_accuracy(spark: SparkSession, source: str, valid_rows: DataFrame, state_dir: str, max_files_per_trigger=None) -> DataFrame:
-    """Accuracy of the streamed scores per UTC day of play, late matches in their own day."""
+    """Accuracy of the streamed scores per UTC day of play, late matches in their own day.
+
+    Each micro-batch stores its per-day test and correct counts; the result
+    sums them per day, so a match that arrives late still counts in its day.
+    """
     model, classes = fitted_model(spark, valid_rows)
-    scored = scored_matches(spark, source, model, classes, max_files_per_trigger)
-    hit = (F.col("label") == F.col("prediction")).cast("double")
-    per_day = scored.groupBy(F.window("played_at", "1 day").alias("w")).agg(
-        F.count(F.lit(1)).alias("n_test"), F.avg(hit).alias("accuracy")
-    ).select(F.col("w.start").alias("day"), "n_test", "accuracy")
-    run_available(per_day, "complete", f"{state_dir}/checkpoint", epoch_writer(f"{state_dir}/out"))
-    return latest_epoch(spark, f"{state_dir}/out")
+    out = f"{state_dir}/daily"
+
+    def store(scored: DataFrame, epoch: int) -> None:
+        hit = (F.col("label") == F.col("prediction")).cast("long")
+        per_day = scored.groupBy(F.date_trunc("day", "played_at").alias("day")).agg(
+            F.count(F.lit(1)).alias("n_test"), F.sum(hit).alias("correct")
+        )
+        per_day.write.mode("overwrite").parquet(f"{out}/epoch={epoch}")
+
+    _run_scoring(spark, source, model, classes, state_dir, max_files_per_trigger, store)
+    epochs = committed_epochs(spark, out)
+    parts = spark.read.parquet(*[f"{out}/epoch={e}" for e in epochs])
+    return parts.groupBy("day").agg(
+        F.sum("n_test").cast("bigint").alias("n_test"),
+        (F.sum("correct") / F.sum("n_test")).alias("accuracy"),
+    )
 
 
 def prequential_accuracy(spark: SparkSession, source: str, state_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
@@ -125,32 +183,30 @@ def prequential_accuracy(spark: SparkSession, source: str, state_dir: str, max_f
     stats_root, scores_root = f"{state_dir}/stats", f"{state_dir}/scores"
     classes = OUTCOME_CLASSES
 
-    def process(batch: DataFrame, epoch: int) -> None:
-        spark_ = batch.sparkSession
-        rows = encode_with_classes(batch, D.MATCHES.label_value, classes).select(
+    def handle(valid: DataFrame, epoch: int) -> None:
+        spark_ = valid.sparkSession
+        rows = encode_with_classes(valid, D.MATCHES.label_value, classes).select(
             "label", *D.MATCHES.task.feature_columns()
-        ).persist()
+        )
         prev = _stats_before(spark_, stats_root, epoch)
         if prev:
             model = nb.LocalModel.from_models(nb.fit_models(prev, 1.0), len(classes))
-            decided = nb._decide(nb._scores_literal(model, [F.col(f) for f in features]), False)
-            pred = rows.select("label", *decided)
-            s = pred.agg(F.count(F.lit(1)).alias("n"), F.sum((F.col("label") == F.col("prediction")).cast("int")).alias("c")).first()
+            pred = nb._decide(rows, nb._scores_literal(model, [f"CAST({name(f)} AS DOUBLE)" for f in features]), False)
+            hit = (F.col("label") == F.col("prediction")).cast("long")
+            s = pred.agg(F.count(F.lit(1)).alias("n"), F.sum(hit).alias("c")).first()
             n_scored, correct = int(s["n"]), int(s["c"] or 0)
         else:
             n_scored, correct = 0, 0
-        n_rows = rows.count()
         current = nb.collect_stats(nb.class_stats(rows, "label", list(features)))
+        n_rows = sum(c.n for c in current)
         merged = nb.pooled(prev + [nb.ClassStats((), c.label, c.n, c.sums) for c in current], ())
         _write_stats(spark_, f"{stats_root}/epoch={epoch}", merged, len(features))
         spark_.createDataFrame(
             [(epoch, n_rows, n_scored, correct)], "epoch bigint, n_rows bigint, n_scored bigint, correct bigint"
         ).coalesce(1).write.mode("overwrite").parquet(f"{scores_root}/epoch={epoch}")
-        rows.unpersist()
 
-    stream = arriving_matches(spark, source, max_files_per_trigger)
-    run_available(stream, "append", f"{state_dir}/checkpoint", process)
-    per_epoch = spark.read.parquet(scores_root)
+    _for_each_batch(arriving_matches(spark, source, max_files_per_trigger), state_dir, handle)
+    per_epoch = _epochs(spark, scores_root, "epoch bigint, n_rows bigint, n_scored bigint, correct bigint")
     running = Window.orderBy("epoch").rowsBetween(Window.unboundedPreceding, 0)
     return per_epoch.select(
         "epoch", "n_rows", "n_scored",

@@ -1,8 +1,9 @@
-import numpy as np
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from foldwise.operators.stats_store import StatsStore, long_stats
+from foldwise.operators.validate import valid_rows
 from foldwise.plans import datasets as D
 from foldwise.plans import matches as matches_plan
 from foldwise.plans import runs as runs_plan
@@ -16,7 +17,7 @@ def sorted_rows(df):
 
 def landing(spark, df, path, n):
     """Writes df in n files, one write after another, in key order."""
-    keyed = df.withColumn("_b", F.ntile(n).over(__import__("pyspark.sql").sql.Window.orderBy(df.columns[0])))
+    keyed = df.withColumn("_b", F.ntile(n).over(Window.orderBy(df.columns[0])))
     for i in range(1, n + 1):
         keyed.where(F.col("_b") == i).drop("_b").coalesce(1).write.mode("append").parquet(path)
 
@@ -27,9 +28,6 @@ def odd_matches(spark, data_dir):
 
 
 def test_monthly_merge_equals_one_pass_and_reruns_change_nothing(spark, odd_matches, scratch):
-    valid = D.valid(spark, "unused", D.MATCHES) if False else matches_plan.D.valid_rows(odd_matches, D.MATCHES.rules) if False else None
-    from foldwise.operators.validate import valid_rows
-
     valid = valid_rows(odd_matches, D.MATCHES.rules).cache()
     store = StatsStore(spark, f"{scratch}/store", "match_id")
     month = F.date_format("played_at", "yyyy-MM")
@@ -48,8 +46,6 @@ def test_stream_statistics_resume_without_double_counting(spark, odd_matches, sc
     state = f"{scratch}/state"
     first = matches_stream.nb_statistics(spark, src, state, max_files_per_trigger=1)
     again = matches_stream.nb_statistics(spark, src, state, max_files_per_trigger=1)
-    from foldwise.operators.validate import valid_rows
-
     batch = matches_plan.nb_statistics(valid_rows(odd_matches, D.MATCHES.rules))
     assert sorted_rows(first) == sorted_rows(batch)
     assert sorted_rows(again) == sorted_rows(batch)
