@@ -40,10 +40,6 @@ BROADCAST_MODEL_VALUES = 8_000_000
 COLLECT_STATS_VALUES = 16_000_000
 
 
-def stat_names(d: int) -> list[str]:
-    return [f"s{j}" for j in range(d)]
-
-
 def class_stats(df: DataFrame, label: str, features: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """``(by..., label, n, _min, s0..s{d-1})``: row count, smallest feature value and feature sums per class.
 

@@ -20,8 +20,6 @@ SWEEP_SETTINGS_SCHEMA = (
     "default_parallelism int, partitions int"
 )
 
-# Default grid entries of each model family.
-DEFAULT_GRID = {"naive_bayes": 1, "random_forest_classifier": 4, "random_forest_regressor": 7, "mlp": 9}
 RUN_SEEDS = (42, 43, 44, 45, 46)  # one seed per run of the repeated protocols
 
 

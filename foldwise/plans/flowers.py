@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from foldwise.operators import nb_protocols
 from foldwise.operators.metrics import mean_score
+from foldwise.operators.naive_bayes import model_rows
 from foldwise.operators.prepare import collect_dictionary, feature_array
 from foldwise.operators.splits import fold_sides, holdout_hash, kfold_assign, with_runs
 from foldwise.operators.validate import reason_counts, write_clean_and_quarantine
 from foldwise.plans import datasets as D
-from foldwise.plans.common import RUN_SEEDS, grid_rows, record, small_frame
+from foldwise.plans import evaluation as E
+from foldwise.plans.common import RUN_SEEDS, grid_rows, record, small_frame, sweep_rows
 from foldwise.session import fresh_dir
-from foldwise.sources.runlog import stopwatch
+from foldwise.sources.runlog import Stopwatch, stopwatch
 
 DS = D.FLOWERS
 KEY = DS.key
@@ -63,8 +65,7 @@ def fold_train_test(spark: SparkSession, base: str) -> DataFrame:
 def fold_class_coverage(spark: SparkSession, base: str) -> DataFrame:
     """Varieties on each side of every run and fold; flags training sides missing a class."""
     valid = D.valid(spark, base, DS).select(KEY, "variety")
-    runs = with_runs(valid, RUN_SEEDS).withColumn("fold", F.expr("0"))
-    runs = kfold_assign(runs, KEY, k=10, seed=F.col("seed"))
+    runs = kfold_assign(with_runs(valid, RUN_SEEDS), KEY, k=10, seed=F.col("seed"))
     per_fold = runs.groupBy("run", "fold", "variety").agg(F.count(F.lit(1)).alias("n_test"))
     totals = valid.groupBy("variety").agg(F.count(F.lit(1)).alias("n_total"))
     grid = (
@@ -163,8 +164,6 @@ def nb_holdout(spark: SparkSession, base: str) -> DataFrame:
 
 def nb_model(spark: SparkSession, base: str) -> DataFrame:
     """Naive Bayes fitted to all valid flowers, as one row per class and feature."""
-    from foldwise.operators.naive_bayes import model_rows
-
     with _prepared(spark, base) as p:
         models = nb_protocols.fit_all(p.rows, p.features)
         rows = model_rows(spark, models, p.features)
@@ -186,19 +185,20 @@ def nb_smoothing_cv(spark: SparkSession, base: str) -> DataFrame:
 
 
 def nb_partition_sweep(spark: SparkSession, base: str) -> DataFrame:
-    """The naive Bayes CV at each swept partition count: mean accuracy and wall time per count."""
-    from foldwise.plans.common import sweep_rows
+    """The naive Bayes CV at each swept partition count: mean accuracy and wall time per count.
 
+    Membership of folds does not depend on layout, so the mean accuracy is
+    the same at every count; only the wall time changes. One run record per
+    count carries its setting and effective partition count.
+    """
     out = []
     for s in sweep_rows(spark, base, "partitions"):
         rows, seconds = _nb_kfold_rows(spark, base, s["partitions"], s["setting_id"], log=False)
         mean = _mean_of_means(rows)
         out.append((s["setting_id"], s["partitions"], mean, seconds))
-        from foldwise.sources.runlog import Stopwatch
-
-        w = Stopwatch()
-        w.seconds = seconds
-        record(spark, w, dataset="flowers", model="naive_bayes", protocol="repeated_kfold", metric="accuracy",
+        watch = Stopwatch()
+        watch.seconds = seconds
+        record(spark, watch, dataset="flowers", model="naive_bayes", protocol="repeated_kfold", metric="accuracy",
                value=mean, grid_id=1, setting_id=s["setting_id"], partitions=s["partitions"])
     return small_frame(spark, out, "setting_id int, partitions int, mean_accuracy double, seconds double")
 
@@ -209,46 +209,34 @@ def dictionary_rows(spark: SparkSession, base: str) -> list[tuple[str, float]]:
 
 def forest_repeated_holdout_cv(spark: SparkSession, base: str) -> DataFrame:
     """Random forest (grid 4): five 80/20 splits, ten-fold CV on each training side, test accuracy."""
-    from foldwise.plans import evaluation as E
-
     rows, _ = E.repeated_holdout_cv(spark, base, DS, 4, "accuracy")
     return E.scores_frame(spark, rows, "accuracy")
 
 
 def mlp_fixed_holdout_cv(spark: SparkSession, base: str) -> DataFrame:
     """Perceptron (grid 9): one fixed 80/20 split, five cross-validated fits, test accuracy of each."""
-    from foldwise.plans import evaluation as E
-
     rows, _ = E.fixed_holdout_cv(spark, base, DS, 9)
     return E.scores_frame(spark, rows, "accuracy")
 
 
 def mlp_fit_predict(spark: SparkSession, base: str) -> DataFrame:
     """Perceptron (grid 9, seed 42) fitted on the 80% side; the held-out flowers with predictions."""
-    from foldwise.plans import evaluation as E
-
     return E.fit_predict(spark, base, DS, 9)
 
 
 def mlp_grid_cv(spark: SparkSession, base: str) -> DataFrame:
     """Chooses the perceptron settings by ten-fold CV over the grid; scores the choice on the 20%."""
-    from foldwise.plans import evaluation as E
-
     rows = E.grid_cv(spark, base, DS, "mlp", "accuracy")
     return small_frame(spark, rows, "grid_id int, cv_accuracy double, chosen boolean, test_accuracy double")
 
 
 def compare_models(spark: SparkSession, base: str) -> DataFrame:
     """Naive Bayes, random forest and perceptron on the same split, ranked per metric."""
-    from foldwise.plans import evaluation as E
-
     return E.compare_models(spark, base, DS)
 
 
 def forest_partition_sweep(spark: SparkSession, base: str) -> DataFrame:
     """The forest evaluation at each swept partition count: mean accuracy and wall time per count."""
-    from foldwise.plans import evaluation as E
-
     return E.partition_sweep(
         spark, base, lambda n, sid: E.repeated_holdout_cv(spark, base, DS, 4, "accuracy", partitions=n, setting_id=sid)
     )
@@ -256,8 +244,6 @@ def forest_partition_sweep(spark: SparkSession, base: str) -> DataFrame:
 
 def mlp_partition_sweep(spark: SparkSession, base: str) -> DataFrame:
     """The perceptron evaluation at each swept partition count: mean accuracy and wall time per count."""
-    from foldwise.plans import evaluation as E
-
     return E.partition_sweep(spark, base, lambda n, sid: E.fixed_holdout_cv(spark, base, DS, 9, partitions=n, setting_id=sid))
 
 
@@ -267,7 +253,7 @@ def append_nb_kfold_record(spark: SparkSession, base: str, log_path: str) -> Dat
     A stopped and restarted job finds its record already in the log and
     returns it without evaluating again or appending a second copy.
     """
-    from foldwise.sources.runlog import Stopwatch, append_record, find_record, identity_of, make_record
+    from foldwise.sources.runlog import append_record, find_record, identity_of, make_record
 
     fields = dict(dataset="flowers", model="naive_bayes", protocol="repeated_kfold", metric="accuracy",
                   setting_id=0, grid_id=1)

@@ -2,8 +2,8 @@
 
 ``run_available`` processes everything that has arrived (``availableNow``)
 and stops; with the same checkpoint folder a later call continues after the
-last committed micro-batch. ``epoch_writer`` writes each micro-batch's result
-to ``<root>/epoch=<id>``: a replayed batch overwrites its own folder with the
+last committed micro-batch. Jobs write each micro-batch's result to
+``<root>/epoch=<id>``: a replayed batch overwrites its own folder with the
 same rows, so replays never double a result. Folders are listed through
 Hadoop's file system API, so any storage scheme works.
 """
@@ -28,13 +28,6 @@ def run_available(
     query.awaitTermination()
 
 
-def epoch_writer(root: str) -> Callable[[DataFrame, int], None]:
-    def write(batch: DataFrame, epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{root}/epoch={epoch}")
-
-    return write
-
-
 def committed_epochs(spark: SparkSession, root: str) -> list[int]:
     """Epochs under ``root`` whose output was committed (has ``_SUCCESS``), ascending."""
     jvm = spark.sparkContext._jvm
