@@ -40,18 +40,34 @@ BROADCAST_MODEL_VALUES = 8_000_000
 COLLECT_STATS_VALUES = 16_000_000
 
 
-def class_stats(df: DataFrame, label: str, features: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """``(by..., label, n, _min, s0..s{d-1})``: row count, smallest feature value and feature sums per class.
+# Above this many features the statistics are aggregated in long form (one row
+# per class and feature position): one aggregate buffer per feature would
+# exceed whole-stage code generation's field limit.
+WIDE_FEATURE_LIMIT = 64
+
 
-    Aggregates are parsed from SQL text, one call each, since d may be in the
-    hundreds. ``_min`` lets :func:`collect_stats` reject negative features
-    (multinomial counts must be non-negative) without a check per feature.
+def class_stats(df: DataFrame, label: str, features: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """Row count, smallest feature value and feature sums per group and class.
+
+    With few features: one row per class, ``(by..., label, n, _min, s0..s{d-1})``.
+    With many: ``(by..., label, j, n, _min, s)`` per feature position j, from
+    a ``posexplode`` inside the scan pipeline and one narrow, code-generated
+    hash aggregation (combined map-side, so each task emits at most
+    groups x classes x d partial rows). Aggregates are parsed from SQL text.
+    ``_min`` lets :func:`collect_stats` reject negative features (multinomial
+    counts must be non-negative) without a check per feature.
     """
     lab = name(label)
     checked_label = F.expr(
         f"CASE WHEN {lab} IS NULL OR {lab} < 0 THEN raise_error('null or negative class label') ELSE {lab} END"
     ).alias("label")
     cols = [name(f) for f in features]
+    if len(cols) > WIDE_FEATURE_LIMIT:
+        values = F.expr(f"posexplode(array({', '.join(f'CAST({c} AS DOUBLE)' for c in cols)})) AS (j, x)")
+        long = df.select(*by, checked_label, values)
+        return long.groupBy(*by, "label", "j").agg(
+            F.expr("count(1) AS n"), F.expr("min(x) AS _min"), F.expr("sum(x) AS s")
+        )
     smallest = cols[0] if len(cols) == 1 else f"least({', '.join(cols)})"
     aggs = [F.expr("count(1) AS n"), F.expr(f"CAST(min({smallest}) AS DOUBLE) AS _min")]
     aggs += [F.expr(f"CAST(sum({c}) AS DOUBLE) AS s{j}") for j, c in enumerate(cols)]
@@ -69,27 +85,39 @@ class ClassStats:
 
 
 def collect_stats(stats: DataFrame, by: Sequence[str] = (), max_values: int = COLLECT_STATS_VALUES) -> list[ClassStats]:
-    """Brings a class-statistics table to the driver.
+    """Brings a class-statistics table (either form of :func:`class_stats`) to the driver.
 
     Its size is groups x classes x features, fixed by the schema and the
     protocol rather than by the number of rows; it is checked against
     ``max_values`` before collecting.
     """
-    s_cols = sorted((c for c in stats.columns if c.startswith("s") and c[1:].isdigit()), key=lambda c: int(c[1:]))
-    rows = stats.limit(max_values // max(1, len(s_cols)) + 1).collect()
-    if len(rows) * max(1, len(s_cols)) > max_values:
+    long_form = "j" in stats.columns
+    s_cols = [] if long_form else sorted(
+        (c for c in stats.columns if c.startswith("s") and c[1:].isdigit()), key=lambda c: int(c[1:])
+    )
+    per_row = 1 if long_form else max(1, len(s_cols))
+    rows = stats.limit(max_values // per_row + 1).collect()
+    if len(rows) * per_row > max_values:
         raise ValueError("naive Bayes statistics exceed the driver-side size bound; raise COLLECT_STATS_VALUES")
-    if "_min" in stats.columns and any(r["_min"] is not None and r["_min"] < 0 for r in rows):
+    if any(r["_min"] is not None and r["_min"] < 0 for r in rows):
         raise ValueError("negative feature value: naive Bayes needs non-negative features")
-    return [
-        ClassStats(
-            tuple(r[b] for b in by),
-            int(r["label"]),
-            int(r["n"]),
-            np.array([0.0 if r[c] is None else float(r[c]) for c in s_cols], dtype=np.float64),
-        )
-        for r in rows
-    ]
+    if not long_form:
+        return [
+            ClassStats(
+                tuple(r[b] for b in by),
+                int(r["label"]),
+                int(r["n"]),
+                np.array([0.0 if r[c] is None else float(r[c]) for c in s_cols], dtype=np.float64),
+            )
+            for r in rows
+        ]
+    d = 1 + max((int(r["j"]) for r in rows), default=-1)
+    grouped: dict[tuple, tuple[int, np.ndarray]] = {}
+    for r in rows:
+        key = (tuple(r[b] for b in by), int(r["label"]))
+        n, sums = grouped.setdefault(key, (int(r["n"]), np.zeros(d, dtype=np.float64)))
+        sums[int(r["j"])] = 0.0 if r["s"] is None else float(r["s"])
+    return [ClassStats(g, lab, n, sums) for (g, lab), (n, sums) in grouped.items()]
 
 
 def leave_one_out(stats: list[ClassStats], k: int) -> list[ClassStats]:
