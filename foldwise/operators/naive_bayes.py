@@ -41,9 +41,10 @@ COLLECT_STATS_VALUES = 16_000_000
 
 
 # Above this many features the statistics are aggregated in long form (one row
-# per class and feature position): one aggregate buffer per feature would
-# exceed whole-stage code generation's field limit.
-WIDE_FEATURE_LIMIT = 64
+# per class and feature position). Below it one buffer per feature is faster:
+# measured on 229 features, repeated k-fold took 23 s wide and 35 s long,
+# because the long form multiplies the rows by the feature count.
+WIDE_FEATURE_LIMIT = 1000
 
 
 def class_stats(df: DataFrame, label: str, features: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
