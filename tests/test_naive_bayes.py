@@ -119,3 +119,18 @@ def test_smoothing_cv_choice_and_refit(spark):
     holdout = nb_protocols.holdout(df, "key", ["x0", "x1"], 2, train_pct=80, seed=42, smoothing=dict(
         (g, s) for g, s, *_ in res.rows)[chosen[0][0]])
     assert holdout.accuracy == pytest.approx(chosen[0][4])
+
+
+def test_long_form_statistics_equal_wide(spark, monkeypatch):
+    rng = np.random.default_rng(2)
+    rows = [(float(c), *[float(v) for v in rng.integers(0, 4, 6)]) for c in rng.integers(0, 3, 200)]
+    cols = [f"x{j}" for j in range(6)]
+    df = spark.createDataFrame(rows, "label double, " + ", ".join(f"{c} double" for c in cols))
+    wide = {s.label: s for s in nb.collect_stats(nb.class_stats(df, "label", cols))}
+    monkeypatch.setattr(nb, "WIDE_FEATURE_LIMIT", 2)
+    long_df = nb.class_stats(df, "label", cols)
+    assert "j" in long_df.columns
+    long = {s.label: s for s in nb.collect_stats(long_df)}
+    assert set(long) == set(wide)
+    for c in wide:
+        assert long[c].n == wide[c].n and list(long[c].sums) == list(wide[c].sums)
