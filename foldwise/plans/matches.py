@@ -103,20 +103,26 @@ def nb_predict(spark: SparkSession, base: str) -> DataFrame:
 def nb_accuracy_by_cluster(spark: SparkSession, base: str) -> DataFrame:
     """Accuracy of the held-out predictions per server cluster (each cluster on its own).
 
-    The grouping aggregates map-side, so the hot cluster costs one partial row per task.
+    The grouping aggregates map-side, so the hot cluster costs one partial row
+    per task. The result has one row per cluster code, a fixed small set.
     """
-    p = D.prepare(D.valid(spark, base, DS), DS, extra=("cluster_id",), persist=False)
-    scored = predictions(p).withColumnRenamed("cluster_id", "_cluster_feature")
-    return accuracy(scored, ("cluster_id_raw",)).select(
-        F.col("cluster_id_raw").alias("cluster_id"), "n_test", "accuracy"
-    )
+    with D.prepare(D.valid(spark, base, DS), DS, extra=("cluster_id",)) as p:
+        scored = predictions(p)
+        rows = accuracy(scored, ("cluster_id_raw",)).select(
+            F.col("cluster_id_raw").alias("cluster_id"), "n_test", "accuracy"
+        ).collect()
+    return small_frame(spark, [tuple(r) for r in rows], "cluster_id int, n_test bigint, accuracy double")
 
 
 def nb_weighted_precision_by_mode(spark: SparkSession, base: str) -> DataFrame:
-    """Accuracy and weighted precision of the held-out predictions per game mode."""
-    p = D.prepare(D.valid(spark, base, DS), DS, extra=("game_mode",), persist=False)
-    scores = classification_scores(predictions(p), ("game_mode_raw",))
-    return scores.select(F.col("game_mode_raw").alias("game_mode"), "n_test", "accuracy", "weighted_precision")
+    """Accuracy and weighted precision of the held-out predictions per game mode (a few codes)."""
+    with D.prepare(D.valid(spark, base, DS), DS, extra=("game_mode",)) as p:
+        rows = classification_scores(predictions(p), ("game_mode_raw",)).select(
+            F.col("game_mode_raw").alias("game_mode"), "n_test", "accuracy", "weighted_precision"
+        ).collect()
+    return small_frame(
+        spark, [tuple(r) for r in rows], "game_mode int, n_test bigint, accuracy double, weighted_precision double"
+    )
 
 
 def nb_repeated_kfold(spark: SparkSession, base: str) -> DataFrame:
