@@ -1,7 +1,7 @@
 """Comma-separated text input with a header line and a declared schema.
 
 Reading with a declared schema skips the inference pass over the whole input
-and makes the column types a contract: a malformed value fails the job
+and makes the column types binding: a malformed value fails the job
 instead of silently becoming null or changing a column's type.
 """
 

@@ -2,7 +2,7 @@
 
 Tables are parquet folders or files named ``<name>.parquet`` under a base
 folder. Reading with a declared schema skips footer-based inference across
-files and fails fast when a file disagrees with the contract of its table.
+files and fails fast when a file disagrees with the declared schema of its table.
 """
 
 from __future__ import annotations
