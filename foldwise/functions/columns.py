@@ -32,3 +32,17 @@ def first_reason(rules: Sequence[tuple[str, Column]], valid: str = "valid") -> C
         cond = F.coalesce(condition, F.lit(False))
         out = F.when(cond, F.lit(reason)) if out is None else out.when(cond, F.lit(reason))
     return F.lit(valid) if out is None else out.otherwise(F.lit(valid))
+
+
+def utc_floor(ts: Column, unit: str, session_tz: str) -> Column:
+    """``ts`` truncated to a UTC calendar ``unit`` ('day', 'month'), as an instant.
+
+    Spark renders and truncates timestamps in the session time zone; shifting
+    to UTC wall-clock time first makes the result independent of that setting.
+    """
+    return F.from_utc_timestamp(F.date_trunc(unit, F.to_utc_timestamp(ts, session_tz)), session_tz)
+
+
+def utc_month(ts: Column, session_tz: str) -> Column:
+    """'yyyy-MM' of the UTC calendar month of ``ts``."""
+    return F.date_format(F.to_utc_timestamp(ts, session_tz), "yyyy-MM")

@@ -13,6 +13,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foldwise.functions.columns import utc_month
 from foldwise.functions.hashing import key_hash, trains
 from foldwise.operators import nb_protocols
 from foldwise.operators import naive_bayes as nb
@@ -198,9 +199,13 @@ def statistic_features() -> list[tuple[str, str]]:
     return list(zip(DS.task.features, DS.task.feature_sql()))
 
 
+def _session_tz(df: DataFrame) -> str:
+    return df.sparkSession.conf.get("spark.sql.session.timeZone")
+
+
 def month_batches(valid: DataFrame) -> list[str]:
     """Calendar months (UTC) of play that hold valid matches, in order ('2026-01', ...)."""
-    months = valid.select(F.date_format("played_at", "yyyy-MM").alias("m")).distinct().collect()
+    months = valid.select(utc_month(F.col("played_at"), _session_tz(valid)).alias("m")).distinct().collect()
     return sorted(r["m"] for r in months)
 
 
@@ -213,7 +218,7 @@ def nb_stats_merge(spark: SparkSession, base: str) -> DataFrame:
     store = StatsStore(spark, fresh_dir(spark, "matches_nb_stats"), KEY)
     valid = D.valid(spark, base, DS).select(KEY, "played_at", "win", *DS.raw_features).persist()
     try:
-        month = F.date_format("played_at", "yyyy-MM")
+        month = utc_month(F.col("played_at"), _session_tz(valid))
         order = month_batches(valid)
         for m in order:
             store.merge(m, valid.where(month == m), order, "win", statistic_features())

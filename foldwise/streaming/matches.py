@@ -19,6 +19,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from foldwise.functions.columns import utc_floor
 from foldwise.functions.hashing import trains
 from foldwise.operators import naive_bayes as nb
 from foldwise.operators.prepare import encode_with_classes
@@ -158,7 +159,8 @@ def daily_accuracy(spark: SparkSession, source: str, valid_rows: DataFrame, stat
 
     def store(scored: DataFrame, epoch: int) -> None:
         hit = (F.col("label") == F.col("prediction")).cast("long")
-        per_day = scored.groupBy(F.date_trunc("day", "played_at").alias("day")).agg(
+        tz = scored.sparkSession.conf.get("spark.sql.session.timeZone")
+        per_day = scored.groupBy(utc_floor(F.col("played_at"), "day", tz).alias("day")).agg(
             F.count(F.lit(1)).alias("n_test"), F.sum(hit).alias("correct")
         )
         per_day.write.mode("overwrite").parquet(f"{out}/epoch={epoch}")

@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from foldwise.functions.columns import utc_month
 from foldwise.operators.stats_store import StatsStore, long_stats
 from foldwise.operators.validate import valid_rows
 from foldwise.plans import datasets as D
@@ -30,7 +31,7 @@ def odd_matches(spark, data_dir):
 def test_monthly_merge_equals_one_pass_and_reruns_change_nothing(spark, odd_matches, scratch):
     valid = valid_rows(odd_matches, D.MATCHES.rules).cache()
     store = StatsStore(spark, f"{scratch}/store", "match_id")
-    month = F.date_format("played_at", "yyyy-MM")
+    month = utc_month(F.col("played_at"), spark.conf.get("spark.sql.session.timeZone"))
     order = matches_plan.month_batches(valid)
     feats = matches_plan.statistic_features()
     for m in order:
