@@ -39,7 +39,7 @@ def test_seconds_quantiles_are_group_values_near_their_rank(spark, sf001):
 
 def test_fold_coverage_and_sides(spark, sf001):
     cov = flowers.fold_class_coverage(spark, sf001)
-    totals = {r["variety"]: r["n"] for r in flowers.label_dictionary(spark, sf001).collect()}
+    totals = {r["value"]: r["n"] for r in flowers.label_dictionary(spark, sf001).collect()}
     rows = cov.collect()
     assert len(rows) == 5 * 10 * len(totals)
     assert all(r["n_train"] + r["n_test"] == totals[r["variety"]] for r in rows)
