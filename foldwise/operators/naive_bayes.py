@@ -12,10 +12,12 @@ are sums, so the whole model is one grouped aggregation with map-side
 combine, and many models (folds, runs, smoothing candidates) come out of one
 pass: the training statistics of fold i are the sums over the other folds.
 
-Models are small tables keyed by group columns (for example run and fold) with
-one row per class. Scoring joins them to the rows by those keys. The join is
-broadcast only after the table's size (groups × classes × features) is
-checked; a single model is inlined as literals so scoring is pure codegen.
+The statistics (groups × classes × features numbers, bounded by the schema
+and protocol rather than the row count) are collected after a size check,
+and the weights follow from them with numpy, as in MLlib. For scoring, many
+models become a small table keyed by their group columns (for example run
+and fold), joined to the rows by those keys and broadcast only after its size
+is checked; a single model is inlined as literals so scoring is pure codegen.
 
 Class indices are those of the label dictionary: a class absent from a
 training part is never predicted, and the others keep their index (unlike a
