@@ -1,6 +1,5 @@
 import datetime as dt
 
-import pytest
 from pyspark.sql import functions as F
 
 from foldwise.plans.runs import canonical_model, clean_log, leaderboard_of
