@@ -14,8 +14,8 @@ Search and proof:
    1000 pairs share no bucket; at 0.85, 1 in 100,000.
 3. In each bucket every member is compared with the bucket's smallest member, and likeness is computed
    exactly from the two bags. The links found give components.
-4. Members of one bucket that are still in different components are then compared with each other, so no
-   link between members of a bucket is lost, and none is tested whose ends are already joined.
+4. Where members of one bucket are still in different components, all documents connected by such buckets are
+   compared block by block, so no link between members of a bucket is lost.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -35,6 +36,7 @@ from foldwise.sources.tables import read_table
 
 BANDS, ROWS = 25, 6
 POINTS = 60_000
+BLOCK, SHARD_ITEMS, COLUMNS = 128, 1_000_000, 4096
 
 
 def bags(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -146,15 +148,63 @@ def linked(buckets: DataFrame, contents: DataFrame, likeness: float) -> DataFram
         return both.where(F.col("n") >= likeness * (F.col("m") - F.col("n"))).select("a", "b")
 
     first = settled(proven(buckets.where("node != hub").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct()))
-    placed = buckets.join(components(first), "node", "left").select("key", "node", F.coalesce("root", "node").alias("part"))
+    placed = buckets.join(components(first), "node", "left").select("key", "node", "hub", F.coalesce("root", "node").alias("part"))
     bucket = Window.partitionBy("key")
     apart = settled(
         placed.select("*", F.min("part").over(bucket).alias("low"), F.max("part").over(bucket).alias("high"))
         .where("low != high")
-        .select("key", "node", "part")
+        .select("node", "hub", "part")
+        .distinct()
     )
-    rest = apart.toDF("key", "a", "p").join(apart.toDF("key", "b", "q"), "key").where("p < q").select("a", "b").distinct()
-    return components(first.union(proven(rest)))
+    return components(first.union(_links_between_parts(apart, contents, likeness)))
+
+
+def _links_between_parts(apart: DataFrame, contents: DataFrame, likeness: float) -> DataFrame:
+    """Links (a, b) that join different parts of a family, the nodes connected by common buckets.
+
+    apart: (node, hub, part). A family is cut into blocks of about BLOCK nodes, and each pair of blocks is compared as a whole, so
+    that a family of any size is spread over many tasks and only links leave them.
+    """
+    families = components(apart.select(F.col("node").alias("a"), F.col("hub").alias("b")))
+    members = settled(apart.select("node", "part").distinct().join(families, "node", "left").select("node", "part", F.coalesce("root", "node").alias("family")))
+    sizes = members.groupBy("family").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
+    rows = members.join(sizes, "family").join(contents, "node").withColumn("own", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
+    volume = rows.agg(F.sum(F.size("items").cast("long") * F.col("blocks"))).first()[0] or 0
+    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    dealt = rows.withColumn("other", other).withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")})
+    dealt = dealt.withColumn("shard", F.pmod(F.xxhash64("family", "low", "high"), F.lit(1 + volume // SHARD_ITEMS)))
+
+    def compare(shard: pd.DataFrame) -> pd.DataFrame:
+        found = [_alike(pair, likeness) for _, pair in shard.groupby(["family", "low", "high"], sort=False)]
+        return pd.concat(found) if found else pd.DataFrame({"a": [], "b": []})
+
+    kind = members.schema["node"].dataType.simpleString()
+    columns = dealt.select("shard", "family", "low", "high", "own", "node", "part", "items")
+    return columns.groupBy("shard").applyInPandas(compare, f"a {kind}, b {kind}")
+
+
+def _alike(pair: pd.DataFrame, likeness: float) -> pd.DataFrame:
+    """One link for any two parts that have alike nodes in these two blocks (or this one)."""
+    own, part, node = (pair[c].to_numpy() for c in ("own", "part", "node"))
+    sizes = pair["items"].map(len).to_numpy()
+    left, right = (np.flatnonzero(own == b) for b in (pair["low"].iloc[0], pair["high"].iloc[0]))
+    item, count = np.unique(np.concatenate(pair["items"].to_numpy()), return_inverse=True, return_counts=True)[1:]
+    use = count[item] > 1
+    member, item = np.repeat(np.arange(len(pair)), sizes)[use], (np.cumsum(count > 1) - 1)[item[use]]
+    order = np.argsort(item, kind="stable")
+    member, item = member[order], item[order]
+    shared = np.zeros((len(left), len(right)), np.float32)
+    for first in range(0, int(item[-1]) + 1 if len(item) else 0, COLUMNS):
+        a, b = np.searchsorted(item, [first, first + COLUMNS])
+        holds = np.zeros((len(pair), COLUMNS), np.float32)
+        holds[member[a:b], item[a:b] - first] = 1
+        shared += holds[left] @ holds[right].T
+    names = np.unique(part, return_inverse=True)[1]
+    alike = shared >= likeness * (sizes[left][:, None] + sizes[right] - shared)
+    a, b = np.nonzero(alike & (names[left][:, None] != names[right]))
+    a, b = left[a], right[b]
+    one = np.unique(names[a] * len(pair) + names[b], return_index=True)[1]
+    return pd.DataFrame({"a": node[a[one]], "b": node[b[one]]})
 
 
 def near_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", likeness: float = 0.8) -> DataFrame:
