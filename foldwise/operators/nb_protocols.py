@@ -110,7 +110,7 @@ def holdout(
     s = classification_from_confusion(confusion_counts(pred)).first()
     if s is None:
         return HoldoutResult(n_train, 0, None, None, models)
-    return HoldoutResult(n_train, int(s["n_test"]), s["accuracy"], s["weighted_precision"], models)
+    return HoldoutResult(n_train, int(s["n_test"] or 0), s["accuracy"], s["weighted_precision"], models)
 
 
 def fit_all(rows: DataFrame, features: Sequence[str], smoothing: float = 1.0) -> list:

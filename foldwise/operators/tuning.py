@@ -15,17 +15,15 @@ import concurrent.futures as cf
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
 from pyspark.ml import Estimator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.functions.hashing import fold_of, trains
-from foldwise.operators.metrics import classification_scores, r2
+from foldwise.operators.metrics import accuracy, classification_scores, r2
+from foldwise.session import cached
 
 FIT_PARALLELISM_CONF = "spark.foldwise.fitParallelism"
-ROWS_PER_PARTITION_CONF = "spark.foldwise.fitRowsPerPartition"
-DEFAULT_ROWS_PER_PARTITION = 250_000
 
 
 def fit_parallelism(spark) -> int:
@@ -40,27 +38,13 @@ def fit_parallelism(spark) -> int:
     return max(2, min(32, 2 * spark.sparkContext.defaultParallelism))
 
 
-def fit_partitions(data: DataFrame) -> DataFrame:
-    """Coalesces the training input to about one partition per ``fitRowsPerPartition`` rows.
-
-    Each L-BFGS iteration or tree level is one Spark job; on small inputs the
-    cost is task scheduling, not computation, so fewer and fuller partitions
-    are faster. Large inputs keep one partition per that many rows. Coalescing
-    merges partitions without a shuffle.
-    """
-    per = int(data.sparkSession.conf.get(ROWS_PER_PARTITION_CONF, str(DEFAULT_ROWS_PER_PARTITION)))
-    n_rows = data.count()
-    target = max(1, -(-n_rows // per))
-    return data.coalesce(target) if target < data.rdd.getNumPartitions() else data
-
-
 def score(pred: DataFrame, metric: str) -> tuple[int, float | None]:
     """(n_test, value) of a prediction table for accuracy, weighted_precision or r2."""
     if metric == "r2":
         row = r2(pred).first()
         return (0, None) if row is None else (int(row["n_test"]), row["r2"])
-    row = classification_scores(pred).first()
-    return (0, None) if row is None else (int(row["n_test"]), row[metric])
+    row = (accuracy(pred) if metric == "accuracy" else classification_scores(pred)).first()
+    return (0, None) if row is None else (int(row["n_test"] or 0), row[metric])
 
 
 @dataclass
@@ -106,12 +90,12 @@ def run_protocol(
     """
     spark = data.sparkSession
     workers = parallelism or fit_parallelism(spark)
-    cached = data.persist(StorageLevel.MEMORY_AND_DISK)
-    cached.count()
+    rows = cached(data)
+    rows.count()
     try:
         def side(spec: RunSpec) -> tuple:
             t = trains(spec.split_seed, F.col(key), spec.train_pct)
-            return cached.where(t), cached.where(~t)
+            return rows.where(t), rows.where(~t)
 
         def fold_job(spec: RunSpec, cand: int, i: int):
             train, _ = side(spec)
@@ -162,7 +146,7 @@ def run_protocol(
         return results
     finally:
         if not keep_predictions:
-            cached.unpersist()
+            rows.unpersist()
 
 
 def fit_predict(

@@ -28,9 +28,8 @@ def ingest_validate(spark: SparkSession, base: str) -> DataFrame:
 
 
 def quarantine_report(spark: SparkSession, base: str) -> DataFrame:
-    """Rows and distinct biopsies per rejection reason."""
-    counts = reason_counts(D.raw(spark, base, DS), DS.rules)
-    return counts.where(F.col("reason") != "valid").select("reason", "n_rows", "n_ids")
+    """Rows and distinct biopsies per rejection reason, and of the valid rows."""
+    return reason_counts(D.raw(spark, base, DS), DS.rules)
 
 
 def select_roles(spark: SparkSession, base: str) -> DataFrame:

@@ -14,9 +14,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from foldwise.functions.columns import any_of, is_nan_or_inf, squash_text
 from foldwise.operators.prepare import (
@@ -27,6 +27,7 @@ from foldwise.operators.prepare import (
     rename_positional,
 )
 from foldwise.operators.validate import Rules, valid_rows
+from foldwise.session import cached
 from foldwise.sources.tables import read_table
 
 N_HEROES = 113
@@ -170,10 +171,10 @@ GAIT = Dataset(
 
 def raw(spark: SparkSession, base: str, ds: Dataset) -> DataFrame:
     """Raw rows read with the declared schema; match columns are named by position."""
-    df = read_table(spark, base, ds.table, ds.schema)
-    if ds is MATCHES:
-        df = rename_positional(df, MATCH_LEADING, "hero")
-    return df
+    if ds is not MATCHES:
+        return read_table(spark, base, ds.table, ds.schema)
+    df = rename_positional(read_table(spark, base, ds.table), MATCH_LEADING, "hero")
+    return df.select(*(F.col(f.name).cast(f.dataType) for f in StructType.fromDDL(ds.schema)))
 
 
 def valid(spark: SparkSession, base: str, ds: Dataset) -> DataFrame:
@@ -248,7 +249,7 @@ def prepare(valid_df: DataFrame, ds: Dataset, extra: tuple[str, ...] = (), persi
     keep = list(dict.fromkeys([task.key, task.label, *ds.raw_features, *extra]))
     base = valid_df.select(*keep)
     if persist:
-        base = base.persist(StorageLevel.MEMORY_AND_DISK)
+        base = cached(base)
     if task.kind == "regression":
         rows = base.select(task.key, F.col(task.label).cast("double").alias("label"), *task.feature_columns(), *extra)
         return Prepared(rows, [], task, base if persist else None)

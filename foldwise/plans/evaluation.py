@@ -17,17 +17,16 @@ from foldwise.operators import nb_protocols, tuning
 from foldwise.operators.learners import ModelSpec, make_estimator, with_vector
 from foldwise.plans import datasets as D
 from foldwise.plans.common import RUN_SEEDS, grid_row, grid_rows, record, small_frame, sweep_rows
+from foldwise.session import cached
 from foldwise.sources.runlog import Stopwatch, stopwatch
 
 MLP_OUTPUTS = 4  # the default perceptron's output width, used for every data set
 
 
 def learning_rows(p: D.Prepared, partitions: int | None = None) -> DataFrame:
-    """Key, label and the MLlib feature vector; sized for iterative fits unless a count is given."""
+    """Key, label and the MLlib feature vector, redistributed if a partition count is given."""
     data = with_vector(p.rows, p.features).select(p.key, "label", "features")
-    if partitions is not None:
-        return data.repartition(partitions)
-    return tuning.fit_partitions(data)
+    return data if partitions is None else data.repartition(partitions)
 
 
 def _factory(specs: dict[int, ModelSpec], n_features: int):
@@ -109,7 +108,7 @@ def holdout_classification(spark: SparkSession, base: str, ds: D.Dataset, grid_i
     """``(n_train, n_test, accuracy, weighted_precision)`` of one learned model on a holdout split."""
     spec = ModelSpec.from_grid(grid_row(spark, base, grid_id))
     with D.prepare(D.valid(spark, base, ds), ds) as p:
-        data = learning_rows(p).persist()
+        data = cached(learning_rows(p))
         from foldwise.functions.hashing import trains
         from foldwise.operators.metrics import classification_scores
 
@@ -133,11 +132,13 @@ def compare_models(spark: SparkSession, base: str, ds: D.Dataset) -> DataFrame:
 
     out = []
     with D.prepare(D.valid(spark, base, ds), ds) as p:
+        p.rows.count()
         with stopwatch() as watch:
             res = nb_protocols.holdout(p.rows, p.key, p.features, p.n_classes, train_pct=80, seed=42, smoothing=1.0)
             watch.stop()
         out.append(("naive_bayes", 1, res.accuracy, res.weighted_precision, watch))
-        data = learning_rows(p).persist()
+        data = cached(learning_rows(p))
+        data.count()  # so that no model's time includes filling the cache
         t = trains(42, F.col(p.key), 80)
         for model, gid in (("random_forest_classifier", 4), ("mlp", 9)):
             spec = ModelSpec.from_grid(grid_row(spark, base, gid))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from foldwise.operators import nb_protocols
 from foldwise.operators.metrics import mean_score
 from foldwise.operators.naive_bayes import model_rows
-from foldwise.operators.prepare import collect_dictionary, feature_array
+from foldwise.operators.prepare import feature_array
 from foldwise.operators.splits import fold_sides, holdout_hash, kfold_assign, with_runs
 from foldwise.operators.validate import reason_counts, write_clean_and_quarantine
 from foldwise.plans import datasets as D
@@ -28,9 +28,8 @@ def ingest_validate(spark: SparkSession, base: str) -> DataFrame:
 
 
 def quarantine_report(spark: SparkSession, base: str) -> DataFrame:
-    """Rows and distinct flowers per rejection reason (valid rows excluded)."""
-    counts = reason_counts(D.raw(spark, base, DS), DS.rules)
-    return counts.where(F.col("reason") != "valid").select("reason", "n_rows", "n_ids")
+    """Rows and distinct flowers per rejection reason, and of the valid rows."""
+    return reason_counts(D.raw(spark, base, DS), DS.rules)
 
 
 def label_dictionary(spark: SparkSession, base: str) -> DataFrame:
@@ -193,20 +192,16 @@ def nb_partition_sweep(spark: SparkSession, base: str) -> DataFrame:
     """
     out = []
     for s in sweep_rows(spark, base, "partitions"):
+        watch = Stopwatch()
         rows, seconds = _nb_kfold_rows(spark, base, s["partitions"], s["setting_id"], log=False)
         mean = _mean_of_means(rows)
         out.append((s["setting_id"], s["partitions"], mean, seconds))
-        watch = Stopwatch()
         watch.seconds = seconds
         record(spark, watch, dataset="flowers", model="naive_bayes", protocol="repeated_kfold", metric="accuracy",
                value=mean, grid_id=1, setting_id=s["setting_id"], partitions=s["partitions"])
     return small_frame(spark, out, "setting_id int, partitions int, mean_accuracy double, seconds double")
 
 
-def dictionary_rows(spark: SparkSession, base: str) -> list[tuple[str, float]]:
-    return collect_dictionary(label_dictionary(spark, base))
-
-
 def forest_repeated_holdout_cv(spark: SparkSession, base: str) -> DataFrame:
     """Random forest (grid 4): five 80/20 splits, ten-fold CV on each training side, test accuracy."""
     rows, _ = E.repeated_holdout_cv(spark, base, DS, 4, "accuracy")
@@ -247,21 +242,21 @@ def mlp_partition_sweep(spark: SparkSession, base: str) -> DataFrame:
     return E.partition_sweep(spark, base, lambda n, sid: E.fixed_holdout_cv(spark, base, DS, 9, partitions=n, setting_id=sid))
 
 
-def append_nb_kfold_record(spark: SparkSession, base: str, log_path: str) -> DataFrame:
+def append_nb_kfold_record(spark: SparkSession, base: str, log_path: str, run_token: str | None = None) -> DataFrame:
     """Runs the naive Bayes CV once and appends its record to the run log at ``log_path``.
 
-    A stopped and restarted job finds its record already in the log and
-    returns it without evaluating again or appending a second copy.
+    A restarted job with the same run token finds its record already in the log
+    and returns it without evaluating again or appending a second copy.
     """
-    from foldwise.sources.runlog import append_record, find_record, identity_of, make_record
+    from foldwise.sources.runlog import append_record, find_record, make_record, run_id_for
 
     fields = dict(dataset="flowers", model="naive_bayes", protocol="repeated_kfold", metric="accuracy",
                   setting_id=0, grid_id=1)
-    existing = find_record(spark, log_path, identity_of(spark, **fields))
-    if existing is not None:
+    existing = run_token and find_record(spark, log_path, run_id_for(run_token, **fields))
+    if existing:
         return existing
     watch = Stopwatch()
     rows, seconds = _nb_kfold_rows(spark, base, log=False)
     watch.seconds = seconds
-    rec = make_record(spark, value=_mean_of_means(rows), watch=watch, **fields)
+    rec = make_record(spark, value=_mean_of_means(rows), watch=watch, run_token=run_token, **fields)
     return append_record(spark, log_path, rec)

@@ -34,9 +34,9 @@ Z_99 = 2.58  # two-sided 99% normal quantile for the sampling margin
 
 
 def quarantine_report(spark: SparkSession, base: str) -> DataFrame:
-    """Rows and distinct matches per rejection reason and server cluster (null cluster on its own)."""
+    """Rows and distinct matches per rejection reason (or valid) and server cluster (null cluster on its own)."""
     counts = reason_counts(D.raw(spark, base, DS), DS.rules, by=("cluster_id",))
-    return counts.where(F.col("reason") != "valid").select("reason", "cluster_id", "n_rows", "n_ids")
+    return counts.select("reason", "cluster_id", "n_rows", "n_ids")
 
 
 def label_dictionary(spark: SparkSession, base: str) -> DataFrame:

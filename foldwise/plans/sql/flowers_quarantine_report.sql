@@ -1,4 +1,4 @@
--- Rejected flower rows and distinct flowers per first failing rule.
+-- flower rows and distinct flowers per first failing rule, or valid.
 WITH r AS (SELECT flower_id, CASE
         WHEN sepallength IS NULL OR sepalwidth IS NULL OR petallength IS NULL OR petalwidth IS NULL THEN 'null_measurement'
         WHEN isnan(sepallength) OR isnan(sepalwidth) OR isnan(petallength) OR isnan(petalwidth) THEN 'nan_measurement'
@@ -8,4 +8,4 @@ WITH r AS (SELECT flower_id, CASE
         ELSE 'valid'
     END AS reason FROM flowers)
 SELECT reason, count(*)::bigint AS n_rows, count(DISTINCT flower_id)::bigint AS n_ids
-FROM r WHERE reason <> 'valid' GROUP BY reason
+FROM r GROUP BY reason

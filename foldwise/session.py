@@ -9,11 +9,11 @@ be configured, because executors on other machines cannot see a local one.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 WORK_DIR_CONF = "spark.foldwise.workDir"
 RUN_LOG_CONF = "spark.foldwise.runLog"
@@ -59,19 +59,20 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     return f"{work_dir(spark)}/{purpose}/{uuid.uuid4().hex}"
 
 
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def local_path(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Existence check through Hadoop's file system, so it works for any scheme."""
-    if is_local_path(path):
-        return os.path.exists(local_path(path))
+    """Existence check through Hadoop's file system, where Spark itself would look for the path."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(conf).exists(p)
+
+
+def cached(df: DataFrame) -> DataFrame:
+    """Persists df in as many partitions as its size calls for, not in the number its last shuffle had."""
+    conf, name = df.sparkSession.conf, "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+    before = conf.get(name, None)
+    conf.set(name, "true")
+    try:
+        return df.persist(StorageLevel.MEMORY_AND_DISK)
+    finally:
+        conf.unset(name) if before is None else conf.set(name, before)

@@ -1,11 +1,11 @@
 """The run log: one row per evaluation, appended by many applications.
 
 A record pairs an evaluation's score with its wall time and the application's
-effective resource settings. Appends are idempotent: a record's identity is
-(application id, dataset, model, protocol, metric, setting, grid entry), its
-run_id is derived from that identity, and an append first looks the identity
-up. A job that is stopped and restarted therefore never loses its record and
-never writes it twice.
+effective resource settings. Every evaluation gives a record of its own. A job
+that may be stopped and restarted passes a run token, any text that is the same
+in the restarted application: the record's run_id is derived from the token and
+what was evaluated, and an append first looks the run_id up, so the restarted
+job neither loses its record nor writes it twice.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import time
+import uuid
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
@@ -27,7 +28,7 @@ RUN_LOG_SCHEMA = (
     "executor_instances int, executor_cores int, setting_id int, grid_id int, started_at timestamp"
 )
 RUN_LOG_COLUMNS = [c.strip().split(" ")[0] for c in RUN_LOG_SCHEMA.split(",")]
-IDENTITY = ("app_id", "dataset", "model", "protocol", "metric", "setting_id", "grid_id")
+IDENTITY = ("dataset", "model", "protocol", "metric", "setting_id", "grid_id")
 
 
 def _int_conf(spark: SparkSession, key: str) -> int | None:
@@ -73,9 +74,9 @@ def stopwatch():
             sw.stop()
 
 
-def run_id_for(identity: dict) -> int:
-    """A positive 62-bit id derived from the record's identity (stable across restarts)."""
-    text = "|".join(f"{k}={identity.get(k)}" for k in IDENTITY)
+def run_id_for(run_token: str | None = None, **fields) -> int:
+    """A positive 58-bit id: derived from the token and what is evaluated (see ``IDENTITY``), or random without a token."""
+    text = uuid.uuid4().hex if run_token is None else "|".join([run_token, *(f"{k}={fields.get(k)}" for k in IDENTITY)])
     return int(hashlib.md5(text.encode()).hexdigest()[:15], 16) >> 2
 
 
@@ -91,6 +92,7 @@ def make_record(
     setting_id: int = 0,
     grid_id: int | None = None,
     partitions: int | None = None,
+    run_token: str | None = None,
 ) -> dict:
     rec = effective_settings(spark)
     rec.update(
@@ -105,7 +107,7 @@ def make_record(
         grid_id=grid_id,
         started_at=watch.started_at,
     )
-    rec["run_id"] = run_id_for(rec)
+    rec["run_id"] = run_id_for(run_token, **rec)
     return rec
 
 
@@ -113,40 +115,19 @@ def read_log(spark: SparkSession, log_path: str) -> DataFrame:
     return spark.read.schema(RUN_LOG_SCHEMA).parquet(log_path)
 
 
-def identity_of(spark: SparkSession, **fields) -> dict:
-    """The identity of a record this application would append (see ``IDENTITY``)."""
-    ident = {k: fields.get(k) for k in IDENTITY}
-    ident["app_id"] = spark.sparkContext.applicationId
-    return ident
-
-
-def find_record(spark: SparkSession, log_path: str, identity: dict) -> DataFrame | None:
-    """The log's row with this identity, or None (the lookup is pushed down to the scan)."""
+def find_record(spark: SparkSession, log_path: str, run_id: int) -> DataFrame | None:
+    """The log's row with this id, or None (the lookup is pushed down to the scan)."""
     if not path_exists(spark, log_path):
         return None
-    cond = None
-    for k, v in identity.items():
-        c = F.col(k).isNull() if v is None else (F.col(k) == F.lit(v))
-        cond = c if cond is None else cond & c
-    existing = read_log(spark, log_path).where(cond).limit(1)
-    return existing if existing.count() > 0 else None
+    found = read_log(spark, log_path).where(F.col("run_id") == F.lit(run_id)).limit(1)
+    return found if found.count() > 0 else None
 
 
 def append_record(spark: SparkSession, log_path: str, record: dict) -> DataFrame:
-    """Appends ``record`` unless a record with its identity is already in the log.
-
-    Returns the log's row for this identity (the new one, or the one written
-    before a restart). The log is read only for the identity's columns and
-    the lookup is pushed down to the parquet scan.
-    """
-    identity = {k: record[k] for k in IDENTITY}
-    existing = find_record(spark, log_path, identity)
+    """Appends ``record`` unless its run_id is already in the log; returns the log's row with that id."""
+    existing = find_record(spark, log_path, record["run_id"])
     if existing is not None:
         return existing
-    if path_exists(spark, log_path):
-        taken = read_log(spark, log_path).where(F.col("run_id") == F.lit(record["run_id"])).limit(1).count() > 0
-        if taken:
-            record = dict(record, run_id=run_id_for(dict(identity, app_id=f"{identity['app_id']}#")))
     row = spark.createDataFrame([tuple(record[c] for c in RUN_LOG_COLUMNS)], RUN_LOG_SCHEMA)
     row.coalesce(1).write.mode("append").parquet(log_path)
     return read_log(spark, log_path).where(F.col("run_id") == F.lit(record["run_id"]))

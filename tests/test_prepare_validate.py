@@ -11,6 +11,7 @@ from foldwise.operators.prepare import (
     select_roles,
 )
 from foldwise.operators.validate import quarantine_rows, reason_counts, valid_rows
+from foldwise.plans import biopsies, flowers, matches
 from foldwise.plans import datasets as D
 
 
@@ -45,10 +46,10 @@ def test_rename_positional_and_roles(spark):
 def odd_flowers(spark):
     # Made-up flower rows covering every rejection reason, spellings and a repeated record.
     rows = [
-        (1, 5.1, 3.5, 1.4, 0.2, "Setosa"),
-        (1, 5.1, 3.5, 1.4, 0.2, "Setosa"),
-        (2, 6.0, 2.9, 4.5, 1.5, " versicolor "),
-        (3, 6.3, 3.3, 6.0, 2.5, "VIRGINICA"),
+        (1, 1.0, 2.0, 3.0, 4.0, "Setosa"),
+        (1, 1.0, 2.0, 3.0, 4.0, "Setosa"),
+        (2, 10.0, 20.0, 30.0, 40.0, " versicolor "),
+        (3, 0.5, 0.5, 0.5, 0.5, "VIRGINICA"),
         (4, None, 3.0, 1.0, 0.1, "Setosa"),
         (5, float("nan"), 3.0, 1.0, 0.1, "Setosa"),
         (6, -1.0, 3.0, 1.0, 0.1, "Setosa"),
@@ -98,3 +99,18 @@ def test_every_id_is_clean_or_quarantined(spark, data_dir):
         bad = quarantine_rows(raw, ds.rules).select(key).distinct()
         assert clean.join(bad, key).count() == 0
         assert clean.union(bad).distinct().count() == raw.select(key).distinct().count()
+
+
+def test_match_columns_are_named_by_position(spark, sf0001, scratch):
+    usual = D.raw(spark, sf0001, D.MATCHES)
+    table = spark.read.parquet(f"{sf0001}/matches.parquet")
+    table.toDF(*[f"c{i}" for i in range(len(table.columns))]).write.parquet(f"{scratch}/matches.parquet")
+    renamed = D.raw(spark, scratch, D.MATCHES)
+    assert renamed.schema == usual.schema and renamed.exceptAll(usual).count() == 0
+
+
+def test_quarantine_reports_count_every_row(spark, data_dir):
+    base = f"{data_dir}/odd"
+    for plan in (flowers, biopsies, matches):
+        counted = plan.quarantine_report(spark, base).agg(F.sum("n_rows")).first()[0]
+        assert counted == D.raw(spark, base, plan.DS).count()

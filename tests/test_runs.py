@@ -3,6 +3,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from foldwise.plans.runs import canonical_model, clean_log, leaderboard_of
+from foldwise.session import cached, path_exists
 from foldwise.sources.runlog import RUN_LOG_SCHEMA, Stopwatch, append_record, make_record, read_log
 
 
@@ -34,19 +35,37 @@ def test_leaderboard_ranks_ties_and_copies(spark):
     assert board["random_forest_classifier"]["rank"] == 3
 
 
-def test_append_is_idempotent(spark, scratch):
+def evaluation(spark, **fields):
+    watch = Stopwatch()
+    watch.stop()
+    return make_record(spark, dataset="flowers", model="naive_bayes", protocol="holdout", metric="accuracy", watch=watch, grid_id=1, **fields)
+
+
+def test_every_evaluation_has_a_record_of_its_own(spark, scratch):
     path = f"{scratch}/log"
-    w = Stopwatch()
-    w.stop()
-    rec = make_record(spark, dataset="flowers", model="naive_bayes", protocol="holdout", metric="accuracy",
-                      value=0.5, watch=w, grid_id=1)
-    first = append_record(spark, path, rec).collect()
-    again = append_record(spark, path, dict(rec, value=0.7)).collect()
-    assert first == again
-    assert read_log(spark, path).count() == 1
-    other = make_record(spark, dataset="flowers", model="mlp", protocol="holdout", metric="accuracy",
-                        value=None, watch=w, grid_id=9)
-    append_record(spark, path, other)
+    for value in (0.5, 0.5, None):
+        append_record(spark, path, evaluation(spark, value=value))
     log = read_log(spark, path)
-    assert log.count() == 2 and log.select("run_id").distinct().count() == 2
-    assert log.where("model = 'mlp'").first()["value"] is None
+    assert log.count() == 3 and log.select("run_id").distinct().count() == 3
+    assert log.where("value is null").count() == 1
+
+
+def test_a_restart_with_the_same_token_appends_nothing(spark, scratch):
+    path = f"{scratch}/log"
+    first = append_record(spark, path, evaluation(spark, value=0.5, run_token="nightly 12")).collect()
+    restarted = dict(evaluation(spark, value=0.7, run_token="nightly 12"), app_id="another application")
+    assert append_record(spark, path, restarted).collect() == first
+    append_record(spark, path, evaluation(spark, value=0.7, run_token="nightly 13"))
+    assert read_log(spark, path).count() == 2
+
+
+def test_paths_without_a_scheme_are_looked_up_where_spark_writes(spark, scratch):
+    spark.range(1).write.parquet(f"{scratch}/t")
+    assert path_exists(spark, f"{scratch}/t") and path_exists(spark, f"file:{scratch}/t")
+    assert not path_exists(spark, f"{scratch}/other")
+
+
+def test_a_small_table_is_cached_in_few_partitions(spark):
+    rows = cached(spark.range(1000).withColumn("k", F.col("id") % 7).dropDuplicates(["k"]))
+    assert rows.count() == 7 and rows.rdd.getNumPartitions() == 1
+    rows.unpersist()
