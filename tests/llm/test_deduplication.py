@@ -51,10 +51,10 @@ def test_near_copies_against_all_pairs(odd_documents):
     rows = odd_documents.where("doc_id is not null").dropDuplicates(["doc_id", "text"]).collect()
     bags = {r.doc_id: shingles(r.text) for r in rows if not (r.text or "").startswith("another text")}
     root = {i: i for i in bags}
+    links = [(a, b) for a, b in itertools.combinations(bags, 2) if bags[a] and bags[b] and like(bags[a], bags[b])]
     for _ in bags:
-        for a, b in itertools.combinations(bags, 2):
-            if bags[a] and bags[b] and root[a] != root[b] and like(bags[a], bags[b]):
-                root[a] = root[b] = min(root[a], root[b])
+        for a, b in links:
+            root[a] = root[b] = min(root[a], root[b])
     got = near_duplicates(odd_documents).collect()
     assert len(got) == odd_documents.count()
     for r in got:
