@@ -2,16 +2,14 @@
 
 The table holds, per class value and feature, the number of records and the
 feature sum, so naive Bayes weights follow from it without another pass over
-the data. Each batch is merged exactly once:
+the data. Each merge is a numbered commit of the keys not merged before:
 
-* ``ids/batch=<b>``   the keys merged by batch b (a later batch skips them);
-* ``stats/after=<b>`` the whole (small) table after batch b.
+* ``ids/commit=<n>``  the keys of commit n (later merges skip them);
+* ``stats/after=<n>`` the whole (small) table after commit n.
 
-A batch's table is computed from the table after the previously committed
-batch and written before the batch's key list, which is the commit mark.
-Re-running a committed batch does nothing; re-running a batch that stopped
-half-way rewrites the same files. Reading the table means reading the
-``stats`` folder of the last committed batch.
+The table is written before the keys, which are the commit mark, so a merge
+that stopped half-way is simply done again. Merging a batch again adds the
+records that have arrived for it since, and nothing twice.
 """
 
 from __future__ import annotations
@@ -21,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldwise.session import path_exists
+from foldwise.session import cached, path_exists
 
 STATS_SCHEMA = "cls int, feature string, n_matches bigint, feature_sum bigint"
 
@@ -52,46 +50,42 @@ class StatsStore:
     def __init__(self, spark: SparkSession, root: str, key: str):
         self.spark, self.root, self.key = spark, root.rstrip("/"), key
 
-    def _ids(self, batch: str) -> str:
-        return f"{self.root}/ids/batch={batch}"
-
-    def _stats(self, batch: str) -> str:
-        return f"{self.root}/stats/after={batch}"
-
-    def committed(self, batches: Sequence[str]) -> list[str]:
-        return [b for b in batches if path_exists(self.spark, self._ids(b) + "/_SUCCESS")]
-
-    def merge(self, batch: str, rows: DataFrame, order: Sequence[str], cls: str, features) -> bool:
-        """Merges ``rows`` as batch ``batch`` (``order`` lists all batches in merge order).
-
-        Returns False when the batch was already committed.
-        """
-        done = self.committed(order)
-        if batch in done:
-            return False
-        earlier = [b for b in order[: list(order).index(batch)] if b in done]
-        fresh = rows.dropDuplicates([self.key])
-        if earlier:
-            seen = self.spark.read.parquet(*[self._ids(b) for b in earlier])
-            fresh = fresh.join(seen, self.key, "left_anti")
-        fresh = fresh.persist()
-        batch_stats = long_stats(fresh, cls, features)
-        if earlier:
-            prev = self.spark.read.schema(STATS_SCHEMA).parquet(self._stats(earlier[-1]))
-            merged = prev.alias("a").join(batch_stats.alias("b"), ["cls", "feature"], "full_outer").select(
-                "cls", "feature",
-                (F.coalesce("a.n_matches", F.lit(0)) + F.coalesce("b.n_matches", F.lit(0))).alias("n_matches"),
-                (F.coalesce("a.feature_sum", F.lit(0)) + F.coalesce("b.feature_sum", F.lit(0))).alias("feature_sum"),
-            )
-        else:
-            merged = batch_stats
-        merged.coalesce(1).write.mode("overwrite").parquet(self._stats(batch))
-        fresh.select(self.key).write.mode("overwrite").parquet(self._ids(batch))
-        fresh.unpersist()
-        return True
-
-    def current(self, order: Sequence[str]) -> DataFrame:
-        done = self.committed(order)
-        if not done:
+    def _ids(self, commit: int) -> str:
+        return f"{self.root}/ids/commit={commit}"
+
+    def _stats(self, commit: int) -> str:
+        return f"{self.root}/stats/after={commit}"
+
+    def commits(self) -> int:
+        """Number of merges committed so far."""
+        n = 0
+        while path_exists(self.spark, self._ids(n) + "/_SUCCESS"):
+            n += 1
+        return n
+
+    def merge(self, rows: DataFrame, cls: str, features: Sequence[tuple[str, str]]) -> bool:
+        """Merges the rows (one per key) whose keys are not in the table yet; False if there are none."""
+        n = self.commits()
+        if n:
+            seen = self.spark.read.parquet(*[self._ids(i) for i in range(n)])
+            rows = rows.join(seen, self.key, "left_anti")
+        fresh = cached(rows)
+        try:
+            if fresh.isEmpty():
+                return False
+            parts = long_stats(fresh, cls, features)
+            if n:
+                parts = self.current().union(parts)
+            sums = [F.sum(c).cast("bigint").alias(c) for c in ("n_matches", "feature_sum")]
+            parts.groupBy("cls", "feature").agg(*sums).coalesce(1).write.mode("overwrite").parquet(self._stats(n))
+            fresh.select(self.key).write.mode("overwrite").parquet(self._ids(n))
+            return True
+        finally:
+            fresh.unpersist()
+
+    def current(self) -> DataFrame:
+        """The table after the last commit; empty before the first."""
+        n = self.commits()
+        if not n:
             return self.spark.createDataFrame([], STATS_SCHEMA)
-        return self.spark.read.schema(STATS_SCHEMA).parquet(self._stats(done[-1]))
+        return self.spark.read.schema(STATS_SCHEMA).parquet(self._stats(n - 1))

@@ -12,7 +12,7 @@ raw rows through :func:`raw`, keep :func:`valid` rows and train on
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +27,7 @@ from foldwise.operators.prepare import (
     rename_positional,
 )
 from foldwise.operators.validate import Rules, valid_rows
-from foldwise.session import cached
+from foldwise.session import cached, fresh_dir
 from foldwise.sources.tables import read_table
 
 N_HEROES = 113
@@ -188,7 +188,6 @@ def write_quarantine(spark: SparkSession, base: str, ds: Dataset) -> str:
     A filter over the raw scan: only rejected rows are written, nothing is shuffled.
     """
     from foldwise.operators.validate import quarantine_rows
-    from foldwise.session import fresh_dir
 
     path = fresh_dir(spark, f"{ds.table}_quarantine")
     quarantine_rows(raw(spark, base, ds), ds.rules).write.parquet(path)
@@ -237,7 +236,7 @@ class Prepared:
         self.release()
 
 
-def prepare(valid_df: DataFrame, ds: Dataset, extra: tuple[str, ...] = (), persist: bool = True) -> Prepared:
+def prepare(valid_df: DataFrame, ds: Dataset, extra: tuple[str, ...] = ()) -> Prepared:
     """Encodes labels with the dictionary of the same rows and projects key, label, features.
 
     The valid rows are de-duplicated by a shuffle, so their slim projection
@@ -247,14 +246,23 @@ def prepare(valid_df: DataFrame, ds: Dataset, extra: tuple[str, ...] = (), persi
     """
     task = ds.task
     keep = list(dict.fromkeys([task.key, task.label, *ds.raw_features, *extra]))
-    base = valid_df.select(*keep)
-    if persist:
-        base = cached(base)
+    base = cached(valid_df.select(*keep))
     if task.kind == "regression":
         rows = base.select(task.key, F.col(task.label).cast("double").alias("label"), *task.feature_columns(), *extra)
-        return Prepared(rows, [], task, base if persist else None)
+        return Prepared(rows, [], task, base)
     classes = collect_dictionary(label_dictionary(base, ds.label_value))
     labelled = encode_with_classes(base, ds.label_value, classes)
     extra_cols = [F.col(c).alias(f"{c}_raw") if c in task.features else F.col(c) for c in extra]
     rows = labelled.select(task.key, "label", *task.feature_columns(), *extra_cols)
-    return Prepared(rows, classes, task, base if persist else None)
+    return Prepared(rows, classes, task, base)
+
+
+def stored(spark: SparkSession, base: str, ds: Dataset, extra: tuple[str, ...] = ()) -> Prepared:
+    """Training rows written to the work folder, for results that are computed after the job returns.
+
+    The raw table is scanned and de-duplicated once; dictionary, fit and scoring read what was written.
+    """
+    path = fresh_dir(spark, f"{ds.table}_training")
+    with prepare(valid(spark, base, ds), ds, extra) as p:
+        p.rows.write.parquet(path)
+    return replace(p, rows=spark.read.parquet(path), cached=None)

@@ -23,9 +23,9 @@ from foldwise.sources.runlog import Stopwatch, stopwatch
 MLP_OUTPUTS = 4  # the default perceptron's output width, used for every data set
 
 
-def learning_rows(p: D.Prepared, partitions: int | None = None) -> DataFrame:
-    """Key, label and the MLlib feature vector, redistributed if a partition count is given."""
-    data = with_vector(p.rows, p.features).select(p.key, "label", "features")
+def learning_rows(p: D.Prepared, partitions: int | None = None, keep: Sequence[str] = ()) -> DataFrame:
+    """Key, label, the MLlib feature vector and the features in ``keep``, redistributed if a partition count is given."""
+    data = with_vector(p.rows, p.features).select(p.key, "label", "features", *keep)
     return data if partitions is None else data.repartition(partitions)
 
 
@@ -95,13 +95,15 @@ def grid_cv(spark: SparkSession, base: str, ds: D.Dataset, model: str, metric: s
     return [(g, res.cv[g], g == res.chosen, res.value if g == res.chosen else None) for g in ids]
 
 
-def fit_predict(spark: SparkSession, base: str, ds: D.Dataset, grid_id: int, train_pct: int = 80) -> DataFrame:
-    """Test rows of the 80/20 split (seed 42) with the prediction of a model fitted on the rest."""
+def fit_predict(
+    spark: SparkSession, base: str, ds: D.Dataset, grid_id: int, train_pct: int = 80, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Test rows of the 80/20 split (seed 42) with the prediction of a model fitted on the rest, and the features in ``keep``."""
     spec = ModelSpec.from_grid(grid_row(spark, base, grid_id))
-    p = D.prepare(D.valid(spark, base, ds), ds, persist=False)
-    data = learning_rows(p)
+    p = D.stored(spark, base, ds)
+    data = learning_rows(p, keep=keep)
     pred = tuning.fit_predict(data, p.key, make_estimator(spec, len(p.features), seed=42, n_out=MLP_OUTPUTS), train_pct)
-    return pred.select(p.key, "label", F.col("prediction").cast("double").alias("prediction"))
+    return pred.select(p.key, "label", F.col("prediction").cast("double").alias("prediction"), *keep)
 
 
 def holdout_classification(spark: SparkSession, base: str, ds: D.Dataset, grid_id: int, train_pct: int) -> tuple:

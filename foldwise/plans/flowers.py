@@ -39,8 +39,7 @@ def label_dictionary(spark: SparkSession, base: str) -> DataFrame:
 
 def encode_labels(spark: SparkSession, base: str) -> DataFrame:
     """Each valid flower with its canonical variety and class index."""
-    with D.prepare(D.valid(spark, base, DS), DS, extra=("variety",), persist=False) as p:
-        return p.rows.select(KEY, "variety", "label")
+    return D.stored(spark, base, DS, extra=("variety",)).rows.select(KEY, "variety", "label")
 
 
 def feature_vectors(spark: SparkSession, base: str) -> DataFrame:

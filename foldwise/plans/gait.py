@@ -64,9 +64,7 @@ def forest_fit_predict(spark: SparkSession, base: str) -> DataFrame:
 
 def forest_r2_by_joint(spark: SparkSession, base: str) -> DataFrame:
     """R² of the forest's held-out predictions for each joint."""
-    pred = forest_fit_predict(spark, base)
-    joints = D.valid(spark, base, DS).select(KEY, "joint")
-    scored = pred.join(joints, KEY).select("joint", F.col("angle").alias("label"), "prediction")
+    scored = E.fit_predict(spark, base, DS, 7, keep=("joint",)).withColumn("joint", F.col("joint").cast("int"))
     return r2(scored, ("joint",)).select("joint", "n_test", "r2")
 
 

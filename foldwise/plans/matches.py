@@ -97,8 +97,7 @@ def predictions(p: D.Prepared) -> DataFrame:
 
 def nb_predict(spark: SparkSession, base: str) -> DataFrame:
     """Each held-out match with its true class index, predicted index and posterior."""
-    p = D.prepare(D.valid(spark, base, DS), DS, persist=False)
-    return predictions(p).select(KEY, "label", "prediction", "probability")
+    return predictions(D.stored(spark, base, DS)).select(KEY, "label", "prediction", "probability")
 
 
 def nb_accuracy_by_cluster(spark: SparkSession, base: str) -> DataFrame:
@@ -219,12 +218,11 @@ def nb_stats_merge(spark: SparkSession, base: str) -> DataFrame:
     valid = D.valid(spark, base, DS).select(KEY, "played_at", "win", *DS.raw_features).persist()
     try:
         month = utc_month(F.col("played_at"), _session_tz(valid))
-        order = month_batches(valid)
-        for m in order:
-            store.merge(m, valid.where(month == m), order, "win", statistic_features())
+        for m in month_batches(valid):
+            store.merge(valid.where(month == m), "win", statistic_features())
     finally:
         valid.unpersist()
-    return store.current(order).select(F.col("cls").alias("win"), "feature", "n_matches", "feature_sum")
+    return store.current().select(F.col("cls").alias("win"), "feature", "n_matches", "feature_sum")
 
 
 def nb_statistics_batch(spark: SparkSession, base: str) -> DataFrame:

@@ -2,10 +2,8 @@
 
 Matches arrive as parquet files in a landing folder. Every job:
 
-* validates rows with the batch rules and counts a repeated match once, with
-  a 31-day event-time watermark on ``played_at`` (late rows arrive at most 30
-  days after play, so none is dropped, while the de-duplication state of
-  old matches is released);
+* validates rows with the batch rules and counts a repeated match once,
+  however late it arrives: the state keeps the id of every match;
 * keeps its progress in a checkpoint folder, so a stopped job resumes where
   it stopped without counting or scoring a match twice;
 * writes each micro-batch's result to its own ``epoch=<id>`` folder (written
@@ -27,9 +25,9 @@ from foldwise.functions.sqltext import name
 from foldwise.operators.validate import is_valid
 from foldwise.operators.stats_store import STATS_SCHEMA, long_stats
 from foldwise.plans import datasets as D
+from foldwise.session import path_exists
 from foldwise.streaming.sinks import committed_epochs, run_available
 
-WATERMARK = "31 days"
 TRAIN_PCT = 90
 # Valid outcomes are exactly 1 and -1; the incremental model indexes them in text order.
 OUTCOME_CLASSES = [("-1", 0.0), ("1", 1.0)]
@@ -46,7 +44,7 @@ def arriving_matches(spark: SparkSession, source: str, max_files_per_trigger: in
     reader = spark.readStream.schema(D.MATCHES.schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source).withWatermark("played_at", WATERMARK).dropDuplicatesWithinWatermark(["match_id"])
+    return reader.parquet(source).dropDuplicates(["match_id"])
 
 
 def _features() -> list[tuple[str, str]]:
@@ -116,6 +114,19 @@ def fitted_model(spark: SparkSession, base_rows: DataFrame) -> tuple[nb.LocalMod
         return nb.LocalModel.from_models(models, p.n_classes), p.classes
 
 
+def stored_model(spark: SparkSession, base_rows: DataFrame, state_dir: str) -> tuple[nb.LocalModel, list]:
+    """The model of a scoring stream: fitted when the stream first starts, then read from its state folder."""
+    path = f"{state_dir}/model"
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        model, classes = fitted_model(spark, base_rows)
+        rows = [(value, float(i), pi, theta) for (value, i), pi, theta in zip(classes, model.pis, model.thetas)]
+        schema = "value string, label double, pi double, theta array<double>"
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("overwrite").parquet(path)
+    rows = spark.read.parquet(path).orderBy("label").collect()
+    thetas = tuple(None if r["theta"] is None else tuple(r["theta"]) for r in rows)
+    return nb.LocalModel(tuple(r["pi"] for r in rows), thetas), [(r["value"], r["label"]) for r in rows]
+
+
 def _run_scoring(spark, source, model, classes, state_dir, max_files_per_trigger, per_batch) -> None:
     """Streams arriving matches; ``per_batch(scored, epoch)`` stores each micro-batch's test-side scores."""
 
@@ -133,7 +144,7 @@ def score(spark: SparkSession, source: str, valid_rows: DataFrame, state_dir: st
     rewrites its own folder, and the checkpoint keeps a resumed stream from
     scoring a match again.
     """
-    model, classes = fitted_model(spark, valid_rows)
+    model, classes = stored_model(spark, valid_rows, state_dir)
     out = f"{state_dir}/scores"
 
     def store(scored: DataFrame, epoch: int) -> None:
@@ -154,7 +165,7 @@ def daily_accuracy(spark: SparkSession, source: str, valid_rows: DataFrame, stat
     Each micro-batch stores its per-day test and correct counts; the result
     sums them per day, so a match that arrives late still counts in its day.
     """
-    model, classes = fitted_model(spark, valid_rows)
+    model, classes = stored_model(spark, valid_rows, state_dir)
     out = f"{state_dir}/daily"
 
     def store(scored: DataFrame, epoch: int) -> None:
@@ -179,7 +190,8 @@ def prequential_accuracy(spark: SparkSession, source: str, state_dir: str, max_f
 
     Statistics after each batch are stored per epoch; a replayed batch reads
     the statistics of the epoch before it, so replays give the same result.
-    Rows of the first batch (no model yet) are counted but not scored.
+    The model advances per batch, not per match. The first batch is scored by equal priors, which give every match
+    the first class.
     """
     features = D.MATCHES.task.features
     stats_root, scores_root = f"{state_dir}/stats", f"{state_dir}/scores"
@@ -193,12 +205,12 @@ def prequential_accuracy(spark: SparkSession, source: str, state_dir: str, max_f
         prev = _stats_before(spark_, stats_root, epoch)
         if prev:
             model = nb.LocalModel.from_models(nb.fit_models(prev, 1.0), len(classes))
-            pred = nb._decide(rows, nb._scores_literal(model, [f"CAST({name(f)} AS DOUBLE)" for f in features]), False)
-            hit = (F.col("label") == F.col("prediction")).cast("long")
-            s = pred.agg(F.count(F.lit(1)).alias("n"), F.sum(hit).alias("c")).first()
-            n_scored, correct = int(s["n"]), int(s["c"] or 0)
         else:
-            n_scored, correct = 0, 0
+            model = nb.LocalModel((0.0,) * len(classes), ((0.0,) * len(features),) * len(classes))
+        pred = nb._decide(rows, nb._scores_literal(model, [f"CAST({name(f)} AS DOUBLE)" for f in features]), False)
+        hit = (F.col("label") == F.col("prediction")).cast("long")
+        s = pred.agg(F.count(F.lit(1)).alias("n"), F.sum(hit).alias("c")).first()
+        n_scored, correct = int(s["n"]), int(s["c"] or 0)
         current = nb.collect_stats(nb.class_stats(rows, "label", list(features)))
         n_rows = sum(c.n for c in current)
         merged = nb.pooled(prev + [nb.ClassStats((), c.label, c.n, c.sums) for c in current], ())

@@ -1,9 +1,8 @@
 """The run-log leaderboard, kept current while run records are appended.
 
 Run records arrive as parquet files. A restart may append a record again
-(same run_id, same start time); the stream counts each run_id once, with a
-6-day event-time watermark on ``started_at`` (records arrive at most 5 days
-late). The aggregation state is one row of sums per dataset, metric and
+(same run_id, same start time); the stream counts each run_id once, however
+late it arrives. The aggregation state is one row of sums per dataset, metric and
 model; each micro-batch writes the whole ranked leaderboard.
 """
 
@@ -16,8 +15,6 @@ from foldwise.plans.runs import canonical_model, leaderboard_of
 from foldwise.sources.runlog import RUN_LOG_SCHEMA
 from foldwise.streaming.sinks import latest_epoch, run_available
 
-WATERMARK = "6 days"
-
 
 def leaderboard(spark: SparkSession, source: str, state_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(RUN_LOG_SCHEMA)
@@ -25,8 +22,7 @@ def leaderboard(spark: SparkSession, source: str, state_dir: str, max_files_per_
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     runs = (
         reader.parquet(source)
-        .withWatermark("started_at", WATERMARK)
-        .dropDuplicatesWithinWatermark(["run_id"])
+        .dropDuplicates(["run_id"])
         .where(F.col("value").isNotNull())
         .withColumn("model", canonical_model(F.col("model")))
     )

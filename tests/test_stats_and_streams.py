@@ -32,13 +32,14 @@ def test_monthly_merge_equals_one_pass_and_reruns_change_nothing(spark, odd_matc
     valid = valid_rows(odd_matches, D.MATCHES.rules).cache()
     store = StatsStore(spark, f"{scratch}/store", "match_id")
     month = utc_month(F.col("played_at"), spark.conf.get("spark.sql.session.timeZone"))
-    order = matches_plan.month_batches(valid)
+    months = matches_plan.month_batches(valid)
     feats = matches_plan.statistic_features()
-    for m in order:
-        assert store.merge(m, valid.where(month == m), order, "win", feats)
-    assert not store.merge(order[0], valid.where(month == order[0]), order, "win", feats)
-    want = sorted_rows(long_stats(valid, "win", feats))
-    assert sorted_rows(store.current(order)) == want
+    late = (month == months[0]) & (F.col("match_id") % 3 == 0)  # arrive after their month was merged
+    for m in months:
+        assert store.merge(valid.where((month == m) & ~late), "win", feats)
+    assert store.merge(valid.where(month == months[0]), "win", feats)
+    assert not store.merge(valid.where(month == months[0]), "win", feats)
+    assert sorted_rows(store.current()) == sorted_rows(long_stats(valid, "win", feats))
 
 
 def test_stream_statistics_resume_without_double_counting(spark, odd_matches, scratch):
@@ -52,6 +53,28 @@ def test_stream_statistics_resume_without_double_counting(spark, odd_matches, sc
     assert sorted_rows(again) == sorted_rows(batch)
 
 
+def test_late_matches_count(spark, odd_matches, scratch):
+    src, state = f"{scratch}/late", f"{scratch}/late_state"
+    landing(spark, odd_matches.select((-F.unix_timestamp("played_at")).alias("newest_first"), "*"), src, 3)
+    got = matches_stream.nb_statistics(spark, src, state, max_files_per_trigger=1)
+    assert sorted_rows(got) == sorted_rows(matches_plan.nb_statistics(valid_rows(odd_matches, D.MATCHES.rules)))
+
+
+def test_a_resumed_scoring_stream_keeps_its_model(spark, odd_matches, scratch):
+    valid, state = valid_rows(odd_matches, D.MATCHES.rules), f"{scratch}/model_state"
+    first = matches_stream.stored_model(spark, valid, state)
+    assert first == matches_stream.fitted_model(spark, valid)
+    assert matches_stream.stored_model(spark, valid.where("win = 1"), state) == first
+
+
+def test_every_streamed_match_is_predicted_before_it_is_learned(spark, odd_matches, scratch):
+    src = f"{scratch}/prequential"
+    landing(spark, odd_matches, src, 2)
+    got = matches_stream.prequential_accuracy(spark, src, f"{scratch}/prequential_state").collect()
+    assert len(got) == 2 and all(r["n_scored"] == r["n_rows"] for r in got)
+    assert sum(r["n_rows"] for r in got) == valid_rows(odd_matches, D.MATCHES.rules).count()
+
+
 def test_stream_leaderboard_equals_batch(spark, data_dir, scratch):
     log = runs_plan.read_log(spark, f"{data_dir}/odd")
     src = f"{scratch}/runs"
