@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from foldwise.llm import repeated_spans
 from foldwise.llm.exact_dedup import drop_copies, mark_copies
 from foldwise.llm.near_dedup import drop_near_copies, near_duplicates, signatures
 from foldwise.llm.passages import shared_passages
@@ -87,8 +88,12 @@ def test_shared_passages_are_found_in_the_middle_of_paragraphs(spark, odd_docume
     assert {(23, 22), (24, 22)} <= pairs and (10, 9) in pairs
 
 
-def test_repeated_spans_against_all_windows(odd_documents):
-    rows = [(r.doc_id, (r.text or "").encode()) for r in odd_documents.collect()]
+@pytest.mark.parametrize("shard_bytes", [repeated_spans.SHARD_BYTES, 1])  # with 1, every anchor of two segments is crowded
+def test_repeated_spans_against_all_windows(spark, odd_documents, monkeypatch, shard_bytes):
+    monkeypatch.setattr(repeated_spans, "SHARD_BYTES", shard_bytes)
+    periodic = [(100, "aaaa " * 850 + "b"), (101, "x " + "aaaa " * 300), (102, "ab" * 450 + "c"), (103, "c" + "ab" * 400)]
+    documents = odd_documents.select("doc_id", "text").union(spark.createDataFrame(periodic, "doc_id int, text string"))
+    rows = [(r.doc_id, (r.text or "").encode()) for r in documents.collect()]
     starts = Counter(t[i : i + 400] for _, t in rows for i in range(len(t) - 399))
     want = Counter()
     for i, text in rows:
@@ -99,7 +104,7 @@ def test_repeated_spans_against_all_windows(odd_documents):
                 gone[k + 400] -= 1
         gone = np.cumsum(gone)[:-1] > 0
         want[i, len(text), bytes(np.frombuffer(text, np.uint8)[~gone])] += 1
-    got = remove_repeats(odd_documents).collect()
+    got = remove_repeats(documents).collect()
     assert Counter((r.doc_id, r.n_bytes, bytes(r.kept)) for r in got) == want
     for r in got:
         assert r.n_bytes - len(r.kept) == sum(r.spans[1::2]) - sum(r.spans[::2]) and r.spans == sorted(set(r.spans))
