@@ -9,14 +9,12 @@ anchors, so they meet without comparing all text with all text:
    repeats in all its windows.
 3. What is left are the edges of repeats: different segments with one anchor. Their bytes are dealt out by anchor into
    shards of bounded size. A suffix array (induced sorting) puts equal windows next to each other, and the
-   permuted common prefixes tell which share `length` bytes. An anchor with more segments than a shard holds, as at the edge of a
-   passage that much of the corpus shares, is spread over many tasks: its windows are counted in ever smaller blocks.
+   permuted common prefixes tell which share `length` bytes.
 4. The windows found are mapped back to all texts that hold the segment, and cut out.
 """
 
 from __future__ import annotations
 
-import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,7 +30,6 @@ from foldwise.sources.tables import read_table
 
 GRAM = 16
 SHARD_BYTES = 1_500_000
-BLOCK_WIDTHS = (64, 8, 1)
 GAP = 0xFF  # never occurs in UTF-8
 
 
@@ -46,15 +43,12 @@ def lowest(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[: len(values) - rest], values[rest:]) if rest else values
 
 
-def segments(data: np.ndarray, offsets: np.ndarray, length: int, one_place: bool = False) -> tuple[np.ndarray, ...]:
-    """Runs of windows with one anchor: row, anchor, hash of the bytes, first and last window start in the row,
-    whether the anchor occurs more than once in the run, and its first place in the row.
-
-    With one_place, a run also ends where the first place of the anchor in the window changes.
-    """
+def segments(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """Runs of windows with one anchor: row, anchor, hash of the bytes, first and last window start in the row, and
+    whether the anchor occurs more than once in the run."""
     none = np.zeros(0, np.int64)
     if len(data) < length:
-        return (none,) * 7
+        return (none,) * 6
     sums = prefix_sums(data, BYTE_CODES)
     at = np.arange(len(data) - GRAM + 1)
     grams = range_hashes(sums, at, at + GRAM)
@@ -67,15 +61,13 @@ def segments(data: np.ndarray, offsets: np.ndarray, length: int, one_place: bool
     inside = np.arange(len(left)) + length <= offsets[1:][row]
     start = np.flatnonzero(inside)
     if not len(start):
-        return (none,) * 7
+        return (none,) * 6
     anchor, row = grams[left[start]], row[start]
-    same = left[start] if one_place else anchor
-    new = np.concatenate([[True], (same[1:] != same[:-1]) | (row[1:] != row[:-1])])
+    new = np.concatenate([[True], (anchor[1:] != anchor[:-1]) | (row[1:] != row[:-1])])
     first = np.flatnonzero(new)
     last = np.append(first[1:], len(start)) - 1
     a, b, row = start[first], start[last], row[first]
-    start = offsets[row]
-    return row, anchor[first], range_hashes(sums, a, b + length), a - start, b - start, left[a] != right[b], left[a] - start
+    return row, anchor[first], range_hashes(sums, a, b + length), a - offsets[row], b - offsets[row], left[a] != right[b]
 
 
 def _describe(length: int):
@@ -83,7 +75,7 @@ def _describe(length: int):
         """(key, text) -> (key, parts): three numbers for each segment."""
         for batch in batches:
             for first, end, data, offsets in slices(batch.column(1)):
-                row, anchor, body, a, b, again, _ = segments(data, offsets, length)
+                row, anchor, body, a, b, again = segments(data, offsets, length)
                 packed = (a << 32) | ((b - a) << 1) | again
                 flat = np.stack([anchor.view(np.int64), body.view(np.int64), packed], 1).ravel()
                 ends = 3 * np.searchsorted(row, np.arange(end - first + 1))
@@ -110,56 +102,6 @@ def repeated_windows(bodies: list[bytes], length: int) -> list[list[int]]:
     return out
 
 
-def _places(length: int):
-    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """(anchor, body, bytes) -> (anchor, body, place, first, last): runs of windows with the anchor first at one place."""
-        for batch in batches:
-            for at in range(0, len(batch), 1000):
-                part = batch.slice(at, 1000)
-                bodies = part.column(2).to_pylist()
-                offsets = np.cumsum([0, *map(len, bodies)])
-                row, _, _, first, last, _, place = segments(np.frombuffer(b"".join(bodies), np.uint8), offsets, length, one_place=True)
-                columns = [part.column(0).take(pa.array(row)), part.column(1).take(pa.array(row)), *map(pa.array, (place, first, last))]
-                yield pa.RecordBatch.from_arrays(columns, names=["anchor", "body", "place", "first", "last"])
-
-    return places
-
-
-def windows_of_crowded_anchors(bodies: DataFrame, length: int) -> DataFrame:
-    """Like repeated_windows, for anchors with any number of segments: (anchor, body, bytes) -> (anchor, body, runs).
-
-    Equal windows have their anchor at the same distance from their start, so windows are put in blocks by that distance. Bytes that
-    all windows of a block share and no other block has rule out a repeat. A block that occurs twice as a whole repeats in all its
-    windows. Different blocks with common bytes, one of each kind, are cut into smaller ones, down to single windows.
-    """
-    live = bodies.mapInArrow(_places(length), "anchor bigint, body bigint, place bigint, first bigint, last bigint")
-    found = []
-    for width in BLOCK_WIDTHS:
-        block = F.explode(F.expr(f"sequence((place - last) div {width}, (place - first) div {width})"))
-        blocks = live.join(bodies, ["anchor", "body"]).withColumn("block", block)
-        blocks = blocks.withColumns(
-            {
-                "first": F.greatest("first", F.expr(f"place - block * {width} - {width - 1}")),
-                "last": F.least("last", F.expr(f"place - block * {width}")),
-            }
-        )
-        common = F.expr(f"substring(bytes, cast(place - block * {width} + 1 as int), {length - width + 1})")
-        every = F.expr(f"substring(bytes, cast(first + 1 as int), cast(last - first + {length} as int))")
-        hashed = settled(
-            blocks.select(
-                *live.columns,
-                F.xxhash64("block", common).alias("common"),
-                F.xxhash64(F.col("place") - F.col("first"), F.col("place") - F.col("last"), every).alias("every"),
-            )
-        )
-        equal = hashed.groupBy("anchor", "common", "every").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct(*live.columns)).alias("one"))
-        found.append(hashed.join(equal.where("n > 1"), ["anchor", "common", "every"], "left_semi").select(*live.columns))
-        unlike = equal.groupBy("anchor", "common").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1")
-        live = equal.join(unlike, ["anchor", "common"], "left_semi").select("one.*")
-    runs = functools.reduce(DataFrame.union, found).groupBy("anchor", "body")
-    return runs.agg(F.flatten(F.collect_list(F.array("first", "last"))).alias("runs"))
-
-
 def _cut(length: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """(id, text, runs) -> (id, n_bytes, spans, kept)"""
@@ -222,27 +164,24 @@ def remove_repeats(df: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     # one text that holds each segment whose bytes have to be looked at
     kinds = shared.where("mixed").groupBy("anchor", "body").agg(F.min(F.struct("key", "first", "more")).alias("at"))
     kinds = settled(kinds.select("anchor", "body", "at.*"))
-    size = F.col("more") + length
-    crowded = kinds.groupBy("anchor").agg((F.sum(size) - F.max(size)).alias("rest")).where(F.col("rest") > SHARD_BYTES)
-    crowded = settled(crowded.select("anchor", F.lit(True).alias("crowded")))
-    shards = 1 + int((kinds.join(crowded, "anchor", "left_anti").agg(F.sum(size)).first()[0] or 0) // SHARD_BYTES)
-    kinds = kinds.join(crowded, "anchor", "left")
-
-    def with_bytes(kinds: DataFrame) -> DataFrame:
-        sought = kinds.groupBy("key").agg(F.collect_list(F.struct("anchor", "body", "first", "more")).alias("sought"))
-        found = long.join(sought, "key").select(F.col("text").cast("binary").alias("text"), F.explode("sought").alias("s"))
-        part = F.expr(f"substring(text, cast(s.first + 1 as int), cast(s.more + {length} as int))")
-        return found.select("s.anchor", "s.body", part.alias("bytes"))
+    shards = 1 + int((kinds.agg(F.sum(F.col("more") + length)).first()[0] or 0) // SHARD_BYTES)
+    sought = kinds.groupBy("key").agg(F.collect_list(F.struct("anchor", "body", "first", "more")).alias("sought"))
+    bodies = (
+        long.join(sought, "key")
+        .select(F.col("text").cast("binary").alias("text"), F.explode("sought").alias("s"))
+        .select(
+            F.pmod("s.anchor", F.lit(shards)).alias("shard"),
+            "s.anchor",
+            "s.body",
+            F.expr(f"substring(text, cast(s.first + 1 as int), cast(s.more + {length} as int))").alias("bytes"),
+        )
+    )
 
     def search(group: pd.DataFrame) -> pd.DataFrame:
         group = group.drop_duplicates(["anchor", "body"])
         return group[["anchor", "body"]].assign(runs=repeated_windows(group["bytes"].tolist(), length))
 
-    bodies = with_bytes(kinds.where("crowded is null")).withColumn("shard", F.pmod("anchor", F.lit(shards)))
     edges = bodies.groupBy("shard").applyInPandas(search, "anchor bigint, body bigint, runs array<bigint>").where(F.size("runs") > 0)
-    if not crowded.isEmpty():
-        bodies = settled(with_bytes(kinds.where("crowded")).dropDuplicates(["anchor", "body"]))
-        edges = edges.union(windows_of_crowded_anchors(bodies, length))
     whole = shared.where("whole").select("key", F.array("first", F.col("first") + F.col("more")).alias("runs"))
     partly = shared.where("mixed and not whole").join(edges, ["anchor", "body"]).select("key", F.transform("runs", lambda x: x + F.col("first")).alias("runs"))
     runs = whole.union(partly).groupBy("key").agg(F.flatten(F.collect_list("runs")).alias("runs"))

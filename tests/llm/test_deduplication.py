@@ -6,7 +6,6 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from foldwise.llm import repeated_spans
 from foldwise.llm.exact_dedup import drop_copies, mark_copies
 from foldwise.llm.near_dedup import drop_near_copies, near_duplicates, signatures
 from foldwise.llm.passages import shared_passages
@@ -88,9 +87,7 @@ def test_shared_passages_are_found_in_the_middle_of_paragraphs(spark, odd_docume
     assert {(23, 22), (24, 22)} <= pairs and (10, 9) in pairs
 
 
-@pytest.mark.parametrize("shard_bytes", [repeated_spans.SHARD_BYTES, 1])  # with 1, every anchor of two segments is crowded
-def test_repeated_spans_against_all_windows(spark, odd_documents, monkeypatch, shard_bytes):
-    monkeypatch.setattr(repeated_spans, "SHARD_BYTES", shard_bytes)
+def test_repeated_spans_against_all_windows(spark, odd_documents):
     periodic = [(100, "aaaa " * 850 + "b"), (101, "x " + "aaaa " * 300), (102, "ab" * 450 + "c"), (103, "c" + "ab" * 400)]
     documents = odd_documents.select("doc_id", "text").union(spark.createDataFrame(periodic, "doc_id int, text string"))
     rows = [(r.doc_id, (r.text or "").encode()) for r in documents.collect()]
