@@ -26,16 +26,25 @@ from foldwise.session import cached
 FIT_PARALLELISM_CONF = "spark.foldwise.fitParallelism"
 
 
-def fit_parallelism(spark) -> int:
-    """Concurrent fits: the configured number, else twice the default parallelism, at most 32.
+def fit_parallelism(rows: DataFrame) -> int:
+    """Concurrent fits: the configured number, else as many as fit into storage memory, at most
+    twice the default parallelism and 32.
 
     Iterative MLlib fits on small inputs are bound by per-job latency, so
-    running more fits than cores keeps the executors busy.
+    running more fits than cores keeps the executors busy. Each fit keeps its
+    own copy of its training rows in storage memory, so on large inputs fewer
+    run at once. ``rows`` is the persisted, filled input.
     """
+    spark = rows.sparkSession
     configured = spark.conf.get(FIT_PARALLELISM_CONF, None)
     if configured:
         return int(configured)
-    return max(2, min(32, 2 * spark.sparkContext.defaultParallelism))
+    size = rows.select("*")._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    executors = spark.sparkContext._jsc.sc().getExecutorMemoryStatus().values().iterator()
+    free = 0
+    while executors.hasNext():
+        free += executors.next()._2()
+    return max(1, min(32, 2 * spark.sparkContext.defaultParallelism, free // max(size, 1)))
 
 
 def score(pred: DataFrame, metric: str) -> tuple[int, float | None]:
@@ -88,10 +97,9 @@ def run_protocol(
     ``k=None`` skips CV (one candidate, refit only). The best candidate has the
     highest mean fold score, ties to the earlier candidate.
     """
-    spark = data.sparkSession
-    workers = parallelism or fit_parallelism(spark)
     rows = cached(data)
     rows.count()
+    workers = parallelism or fit_parallelism(rows)
     try:
         def side(spec: RunSpec) -> tuple:
             t = trains(spec.split_seed, F.col(key), spec.train_pct)

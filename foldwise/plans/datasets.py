@@ -12,6 +12,7 @@ raw rows through :func:`raw`, keep :func:`valid` rows and train on
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -244,14 +245,23 @@ def prepare(valid_df: DataFrame, ds: Dataset, extra: tuple[str, ...] = ()) -> Pr
     serves the dictionary and every later pass. ``extra`` keeps further raw
     columns (for example a grouping column of a report).
     """
-    task = ds.task
-    keep = list(dict.fromkeys([task.key, task.label, *ds.raw_features, *extra]))
-    base = cached(valid_df.select(*keep))
+    return prepare_table(valid_df, ds.task, ds.raw_features, extra)
+
+
+def prepare_table(
+    df: DataFrame, task: Task, raw_features: Sequence[str] | None = None, extra: Sequence[str] = ()
+) -> Prepared:
+    """Like :func:`prepare`, for any table with one row per key and the column roles of ``task``.
+
+    ``raw_features`` are the columns that ``task.derive_sql`` reads (default: the features themselves).
+    """
+    keep = list(dict.fromkeys([task.key, task.label, *(raw_features or task.features), *extra]))
+    base = cached(df.select(*keep))
     if task.kind == "regression":
         rows = base.select(task.key, F.col(task.label).cast("double").alias("label"), *task.feature_columns(), *extra)
         return Prepared(rows, [], task, base)
-    classes = collect_dictionary(label_dictionary(base, ds.label_value))
-    labelled = encode_with_classes(base, ds.label_value, classes)
+    classes = collect_dictionary(label_dictionary(base, F.col(task.label)))
+    labelled = encode_with_classes(base, F.col(task.label), classes)
     extra_cols = [F.col(c).alias(f"{c}_raw") if c in task.features else F.col(c) for c in extra]
     rows = labelled.select(task.key, "label", *task.feature_columns(), *extra_cols)
     return Prepared(rows, classes, task, base)

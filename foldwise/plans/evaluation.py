@@ -1,6 +1,7 @@
 """Evaluation jobs shared by the data sets: learned models under each protocol.
 
-Each job prepares the valid rows of a data set once (persisted), runs a
+The ``*_scores`` functions take prepared rows of any table (see :func:`foldwise.plans.datasets.prepare_table`)
+and only return scores. The jobs below them do the same for a named data set: each prepares the valid rows of a data set once (persisted), runs a
 protocol from :mod:`foldwise.operators.tuning` or
 :mod:`foldwise.operators.nb_protocols`, appends its run record and returns
 the protocol's few score rows as a DataFrame.
@@ -10,17 +11,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foldwise.functions.hashing import trains
 from foldwise.operators import nb_protocols, tuning
 from foldwise.operators.learners import ModelSpec, make_estimator, with_vector
+from foldwise.operators.metrics import classification_scores
 from foldwise.plans import datasets as D
 from foldwise.plans.common import RUN_SEEDS, grid_row, grid_rows, record, small_frame, sweep_rows
 from foldwise.session import cached
 from foldwise.sources.runlog import Stopwatch, stopwatch
 
-MLP_OUTPUTS = 4  # the default perceptron's output width, used for every data set
+MLP_OUTPUTS = 4  # the default perceptron's output width, wider only for tables of more classes
 
 
 def learning_rows(p: D.Prepared, partitions: int | None = None, keep: Sequence[str] = ()) -> DataFrame:
@@ -29,26 +33,49 @@ def learning_rows(p: D.Prepared, partitions: int | None = None, keep: Sequence[s
     return data if partitions is None else data.repartition(partitions)
 
 
-def _factory(specs: dict[int, ModelSpec], n_features: int):
-    def make(cand: int, seed: int):
-        return make_estimator(specs[cand], n_features, seed=seed, n_out=MLP_OUTPUTS)
+def _estimator(p: D.Prepared, spec: ModelSpec, seed: int = 42) -> Estimator:
+    return make_estimator(spec, len(p.features), seed=seed, n_out=max(MLP_OUTPUTS, p.n_classes))
 
-    return make
+
+def _protocol_scores(
+    p: D.Prepared, spec: ModelSpec, metric: str, runs: Sequence[tuning.RunSpec], partitions: int | None
+) -> list[tuple]:
+    make = lambda _, seed: _estimator(p, spec, seed)
+    results = tuning.run_protocol(learning_rows(p, partitions), p.key, [0], make, metric, runs)
+    return [(r.run, r.n_test, r.value) for r in sorted(results, key=lambda r: r.run)]
+
+
+def repeated_holdout_scores(p: D.Prepared, spec: ModelSpec, metric: str, partitions: int | None = None) -> list[tuple]:
+    """Five 80/20 splits (seeds 0..4); ten-fold CV on each training side (fold seed = split seed);
+    refit; score on the test side. Returns ``[(run, n_test, value)]``."""
+    return _protocol_scores(p, spec, metric, [tuning.RunSpec(r, r, r, 42) for r in range(5)], partitions)
+
+
+def fixed_holdout_scores(p: D.Prepared, spec: ModelSpec, metric: str, partitions: int | None = None) -> list[tuple]:
+    """One fixed 80/20 split (seed 42); run r uses fold and model seed 42+r; ten-fold CV, refit,
+    score on the test side. Returns ``[(run, n_test, value)]``."""
+    runs = [tuning.RunSpec(r, 42, seed, seed) for r, seed in enumerate(RUN_SEEDS)]
+    return _protocol_scores(p, spec, metric, runs, partitions)
+
+
+def grid_scores(p: D.Prepared, specs: dict[int, ModelSpec], metric: str) -> list[tuple]:
+    """Ten-fold CV (fold seed 42) of every candidate on the 80% side (seed 42); the best is refitted
+    and scored on the test side. Returns ``[(candidate id, cv, chosen, test)]``."""
+    ids = sorted(specs)
+    make = lambda cand, seed: _estimator(p, specs[cand], seed)
+    (res,) = tuning.run_protocol(learning_rows(p), p.key, ids, make, metric, [tuning.RunSpec(0, 42, 42, 42)])
+    return [(g, res.cv[g], g == res.chosen, res.value if g == res.chosen else None) for g in ids]
 
 
 def repeated_holdout_cv(
     spark: SparkSession, base: str, ds: D.Dataset, grid_id: int, metric: str, partitions: int | None = None,
     setting_id: int = 0, log: bool = True,
 ) -> tuple[list[tuple], float]:
-    """Five 80/20 splits (seeds 0..4); ten-fold CV on each training side (fold seed = split seed);
-    refit; score on the test side. Returns ``[(run, n_test, value)]`` and the seconds taken."""
+    """:func:`repeated_holdout_scores` of a data set, and the seconds taken; logs the mean."""
     spec = ModelSpec.from_grid(grid_row(spark, base, grid_id))
     with stopwatch() as watch, D.prepare(D.valid(spark, base, ds), ds) as p:
-        data = learning_rows(p, partitions)
-        runs = [tuning.RunSpec(r, r, r, 42) for r in range(5)]
-        results = tuning.run_protocol(data, p.key, [grid_id], _factory({grid_id: spec}, len(p.features)), metric, runs)
+        rows = repeated_holdout_scores(p, spec, metric, partitions)
         watch.stop()
-    rows = [(r.run, r.n_test, r.value) for r in sorted(results, key=lambda r: r.run)]
     if log:
         _log_mean(spark, watch, ds, spec.model, "repeated_holdout_cv", metric, rows, grid_id, setting_id, partitions)
     return rows, watch.seconds
@@ -58,17 +85,11 @@ def fixed_holdout_cv(
     spark: SparkSession, base: str, ds: D.Dataset, grid_id: int, partitions: int | None = None,
     setting_id: int = 0, log: bool = True,
 ) -> tuple[list[tuple], float]:
-    """One fixed 80/20 split (seed 42); run r uses fold and model seed 42+r; ten-fold CV, refit,
-    accuracy on the test side. Returns ``[(run, n_test, accuracy)]`` and the seconds taken."""
+    """Accuracy by :func:`fixed_holdout_scores` of a data set, and the seconds taken; logs the mean."""
     spec = ModelSpec.from_grid(grid_row(spark, base, grid_id))
     with stopwatch() as watch, D.prepare(D.valid(spark, base, ds), ds) as p:
-        data = learning_rows(p, partitions)
-        runs = [tuning.RunSpec(r, 42, seed, seed) for r, seed in enumerate(RUN_SEEDS)]
-        results = tuning.run_protocol(
-            data, p.key, [grid_id], _factory({grid_id: spec}, len(p.features)), "accuracy", runs
-        )
+        rows = fixed_holdout_scores(p, spec, "accuracy", partitions)
         watch.stop()
-    rows = [(r.run, r.n_test, r.value) for r in sorted(results, key=lambda r: r.run)]
     if log:
         _log_mean(spark, watch, ds, spec.model, "fixed_holdout_cv", "accuracy", rows, grid_id, setting_id, partitions)
     return rows, watch.seconds
@@ -83,16 +104,10 @@ def _log_mean(spark, watch, ds, model, protocol, metric, rows, grid_id, setting_
 
 
 def grid_cv(spark: SparkSession, base: str, ds: D.Dataset, model: str, metric: str) -> list[tuple]:
-    """Ten-fold CV (fold seed 42) of every grid entry of ``model`` on the 80% side (seed 42);
-    the best is refitted and scored on the test side. Rows ``(grid_id, cv, chosen, test)``."""
+    """:func:`grid_scores` of every grid entry of ``model`` on a data set."""
     specs = {r["grid_id"]: ModelSpec.from_grid(r) for r in grid_rows(spark, base, model)}
-    ids = sorted(specs)
     with D.prepare(D.valid(spark, base, ds), ds) as p:
-        data = learning_rows(p)
-        (res,) = tuning.run_protocol(
-            data, p.key, ids, _factory(specs, len(p.features)), metric, [tuning.RunSpec(0, 42, 42, 42)]
-        )
-    return [(g, res.cv[g], g == res.chosen, res.value if g == res.chosen else None) for g in ids]
+        return grid_scores(p, specs, metric)
 
 
 def fit_predict(
@@ -102,7 +117,7 @@ def fit_predict(
     spec = ModelSpec.from_grid(grid_row(spark, base, grid_id))
     p = D.stored(spark, base, ds)
     data = learning_rows(p, keep=keep)
-    pred = tuning.fit_predict(data, p.key, make_estimator(spec, len(p.features), seed=42, n_out=MLP_OUTPUTS), train_pct)
+    pred = tuning.fit_predict(data, p.key, _estimator(p, spec), train_pct)
     return pred.select(p.key, "label", F.col("prediction").cast("double").alias("prediction"), *keep)
 
 
@@ -111,11 +126,8 @@ def holdout_classification(spark: SparkSession, base: str, ds: D.Dataset, grid_i
     spec = ModelSpec.from_grid(grid_row(spark, base, grid_id))
     with D.prepare(D.valid(spark, base, ds), ds) as p:
         data = cached(learning_rows(p))
-        from foldwise.functions.hashing import trains
-        from foldwise.operators.metrics import classification_scores
-
         t = trains(42, F.col(p.key), train_pct)
-        model = make_estimator(spec, len(p.features), seed=42, n_out=MLP_OUTPUTS).fit(data.where(t))
+        model = _estimator(p, spec).fit(data.where(t))
         s = classification_scores(model.transform(data.where(~t))).first()
         n_train = data.where(t).count()
         data.unpersist()
@@ -123,37 +135,46 @@ def holdout_classification(spark: SparkSession, base: str, ds: D.Dataset, grid_i
 
 
 def compare_models(spark: SparkSession, base: str, ds: D.Dataset) -> DataFrame:
-    """Naive Bayes, random forest and perceptron on the same 80/20 split (seed 42).
+    """:func:`comparison` of naive Bayes, random forest and perceptron on a data set.
 
     One row per model and metric with value, seconds of that model's fit and
     scoring, and rank = 1 + the number of models with a strictly higher value.
     Appends one run record (accuracy) per model.
     """
-    from foldwise.functions.hashing import trains
-    from foldwise.operators.metrics import classification_scores
-
-    out = []
+    specs = [ModelSpec.from_grid(grid_row(spark, base, g)) for g in (4, 9)]
     with D.prepare(D.valid(spark, base, ds), ds) as p:
-        p.rows.count()
+        out = comparison(p, specs)
+    for model, gid, acc, _, watch in out:
+        record(spark, watch, dataset=ds.table, model=model, protocol="holdout", metric="accuracy", value=acc,
+               grid_id=gid)
+    return ranking(spark, out)
+
+
+def comparison(p: D.Prepared, specs: Sequence[ModelSpec]) -> list[tuple]:
+    """Naive Bayes and the models of ``specs`` on the same 80/20 split (seed 42):
+    ``[(model, grid id, accuracy, weighted precision, stopwatch)]``. Features must not be negative."""
+    p.rows.count()
+    with stopwatch() as watch:
+        res = nb_protocols.holdout(p.rows, p.key, p.features, p.n_classes, train_pct=80, seed=42, smoothing=1.0)
+        watch.stop()
+    out = [("naive_bayes", 1, res.accuracy, res.weighted_precision, watch)]
+    data = cached(learning_rows(p))
+    data.count()  # so that no model's time includes filling the cache
+    t = trains(42, F.col(p.key), 80)
+    for spec in specs:
         with stopwatch() as watch:
-            res = nb_protocols.holdout(p.rows, p.key, p.features, p.n_classes, train_pct=80, seed=42, smoothing=1.0)
+            fitted = _estimator(p, spec).fit(data.where(t))
+            s = classification_scores(fitted.transform(data.where(~t))).first()
             watch.stop()
-        out.append(("naive_bayes", 1, res.accuracy, res.weighted_precision, watch))
-        data = cached(learning_rows(p))
-        data.count()  # so that no model's time includes filling the cache
-        t = trains(42, F.col(p.key), 80)
-        for model, gid in (("random_forest_classifier", 4), ("mlp", 9)):
-            spec = ModelSpec.from_grid(grid_row(spark, base, gid))
-            with stopwatch() as watch:
-                fitted = make_estimator(spec, len(p.features), seed=42, n_out=MLP_OUTPUTS).fit(data.where(t))
-                s = classification_scores(fitted.transform(data.where(~t))).first()
-                watch.stop()
-            out.append((model, gid, s["accuracy"], s["weighted_precision"], watch))
-        data.unpersist()
+        out.append((spec.model, spec.grid_id, s["accuracy"], s["weighted_precision"], watch))
+    data.unpersist()
+    return out
+
+
+def ranking(spark: SparkSession, out: Sequence[tuple]) -> DataFrame:
+    """The result of :func:`comparison` as a table, ranked per metric."""
     rows = []
-    for model, gid, acc, wp, watch in out:
-        record(spark, watch, dataset=ds.table, model=model, protocol="holdout", metric="accuracy", value=acc,
-               grid_id=gid)
+    for model, _, acc, wp, watch in out:
         rows += [(model, "accuracy", acc, watch.seconds), (model, "weighted_precision", wp, watch.seconds)]
     ranked = []
     for model, metric, value, seconds in rows:

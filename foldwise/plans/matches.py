@@ -18,6 +18,7 @@ from foldwise.functions.hashing import key_hash, trains
 from foldwise.operators import nb_protocols
 from foldwise.operators import naive_bayes as nb
 from foldwise.operators.metrics import accuracy, classification_scores
+from foldwise.operators.prepare import repartition_input
 from foldwise.operators.stats_store import StatsStore, long_stats
 from foldwise.operators.validate import reason_counts
 from foldwise.plans import datasets as D
@@ -46,13 +47,13 @@ def label_dictionary(spark: SparkSession, base: str) -> DataFrame:
 
 def repartition(spark: SparkSession, base: str) -> DataFrame:
     """Redistributes the raw rows into 200 partitions; reports partitions, rows and distinct ids."""
-    spread = D.raw(spark, base, DS).repartition(REDISTRIBUTE_TO)
-    n_parts = spread.rdd.getNumPartitions()
-    return spread.agg(
-        F.lit(n_parts).cast("int").alias("partitions"),
-        F.count(F.lit(1)).alias("n_rows"),
-        F.countDistinct(KEY).alias("n_distinct_ids"),
-    )
+    spread = repartition_input(D.raw(spark, base, DS), REDISTRIBUTE_TO).persist()  # shuffled once for both counts
+    try:
+        n_rows, n_ids = spread.agg(F.count(F.lit(1)), F.countDistinct(KEY)).first()
+        row = (spread.rdd.getNumPartitions(), n_rows, n_ids)
+    finally:
+        spread.unpersist()
+    return small_frame(spark, [row], "partitions int, n_rows bigint, n_distinct_ids bigint")
 
 
 def _prepared(spark, base, extra=()):
