@@ -68,7 +68,8 @@ def signatures(row: np.ndarray, item: np.ndarray, count: np.ndarray, rows: int,
         steps = np.arange(drawn + 1, drawn + ahead + 1, dtype=np.uint64) * np.uint64(0xE7037ED1A0B428DB)
         bits = mix(seed[:, None] + steps)
         gaps = -np.log((np.right_shift(bits, np.uint64(11)) + 0.5) * 2.0**-53) / (registers * width[:, None])
-        times = time[:, None] + np.cumsum(gaps, 1)
+        # added one by one from the carried time: the sum must not depend on `ahead`, since its bits are hashed
+        times = np.cumsum(np.column_stack([time, gaps]), 1)[:, 1:]
         bits = mix(bits)
         register = (bits >> np.uint64(32)) % np.uint64(registers)
         level = start[:, None] + (bits & np.uint64(0xFFFFFFFF)).astype(float) * 2.0**-32 * width[:, None]

@@ -74,6 +74,15 @@ def test_signatures_estimate_weighted_likeness():
     assert abs((found[0] == found[1]).mean() - np.minimum(a, b).sum() / np.maximum(a, b).sum()) < 0.03
 
 
+def test_a_signature_does_not_depend_on_the_texts_beside_it():
+    rng = np.random.default_rng(2)
+    short, long = rng.integers(0, 2**63, 12, dtype=np.uint64), rng.integers(0, 2**63, 40_000, dtype=np.uint64)
+    alone = signatures(np.zeros(12, int), short, np.ones(12, int), 1, 150)
+    row = np.concatenate([np.zeros(12, int), np.repeat(np.arange(1, 101), 400)])
+    among = signatures(row, np.concatenate([short, long]), np.ones(len(row), int), 101, 150)
+    assert (alone[0] == among[0]).all()
+
+
 def test_shared_passages_are_found_in_the_middle_of_paragraphs(spark, odd_documents):
     shared = "the committee met again on tuesday to hear the second report. nobody in the hall had read more than its first page before lunch."
     rows = [(1, f"Some opening words stand here. {shared} And then it ends."), (2, f"short\n{shared}"), (3, "nothing that any other text says is to be found in this one.")]
