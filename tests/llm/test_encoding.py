@@ -52,3 +52,13 @@ def test_conversations_are_read_back(spark):
     first, second = examples[1, 2], examples[1, 3]
     assert second.context == f"{first.context}{first.reply}{END}{START}assistant{SAYS}" and second.reply == ""
     assert read_back(chats.limit(0)).count() == 0
+
+
+def test_every_reply_is_written_with_its_context(spark):
+    # made-up turns
+    rows = [(1, 0, "user", "a"), (1, 1, "assistant", "bc"), (1, 2, "user", "d"), (1, 3, "assistant", "e"), (1, 4, "user", "f"), (2, 0, "user", "g")]
+    got = {r.conv_id: r for r in read_back(format_conversations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))).collect()}
+    turns = [f"{START}{role}{SAYS}{text}{END}" for conv, _, role, text in rows if conv == 1]
+    assert got[1].formatted_chars == sum(len("".join(turns[:n])) for n in (2, 4, 5))
+    assert got[2].formatted_chars == len(f"{START}user{SAYS}g{END}")
+    assert (got[1].n_turns, got[1].loss_sha256) == (5, hashlib.sha256(b"bce").hexdigest())
