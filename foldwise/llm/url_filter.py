@@ -18,7 +18,7 @@ from foldwise.llm.exact_dedup import LOWER, UPPER
 from foldwise.llm.lineage import settled
 from foldwise.sources.tables import read_table
 
-STEPS, DAMPING = 12, 0.85
+TOLERANCE, DAMPING = 1e-6, 0.85
 LINK = r"""(?i)\bhref\s*=\s*["']?\s*(?:[a-z][a-z0-9+.-]*:)?//([^/?#"'\s>]+)"""
 
 # (host and path start, verdict) of the standard rules
@@ -51,11 +51,12 @@ def _fitting(rules: Sequence[tuple[str, str]]) -> Column:
     return found
 
 
-def spread(links: DataFrame, seeds: DataFrame, steps: int = STEPS, damping: float = DAMPING) -> DataFrame:
+def spread(links: DataFrame, seeds: DataFrame, damping: float = DAMPING) -> DataFrame:
     """(host, trust, distrust) from links (source, target, n) between hosts and seeds (host, trust, distrust).
 
     Each step hands on `damping` of a host's trust to the hosts it links to, and of its distrust to the hosts that link to it,
-    in proportion to the number of links. Links from a host to itself are ignored.
+    in proportion to the number of links. Links from a host to itself are ignored. Steps are repeated until none reaches a new host
+    or adds more than TOLERANCE of what a host has.
     """
     links = links.where("source != target")
     ways = settled(
@@ -72,12 +73,17 @@ def spread(links: DataFrame, seeds: DataFrame, steps: int = STEPS, damping: floa
         .union(seeds.select(F.lit(False), "host", "distrust"))
         .where("mass > 0")
     )
-    now = start
-    for step in range(1, steps + 1):
-        moved = now.join(ways, ["good", "host"]).select("good", F.col("to").alias("host"), (F.col("mass") * F.col("part")).alias("mass"))
-        now = start.withColumn("mass", (1 - damping) * F.col("mass")).union(moved).groupBy("good", "host").agg(F.sum("mass").alias("mass"))
-        if step % 4 == 0:
-            now = settled(now)
+    own = start.withColumn("mass", (1 - damping) * F.col("mass"))
+    now, moving = own.withColumn("before", F.lit(0.0)), True  # before: the mass one step earlier
+    while moving:
+        for _ in range(4):
+            moved = now.join(ways, ["good", "host"]).select(
+                "good", F.col("to").alias("host"), (F.col("mass") * F.col("part")).alias("mass"), (F.col("before") * F.col("part")).alias("before")
+            )
+            both = own.withColumn("before", F.col("mass")).union(moved)
+            now = both.groupBy("good", "host").agg(F.sum("mass").alias("mass"), F.sum("before").alias("before"))
+        now = settled(now)
+        moving = not now.where(F.col("mass") - F.col("before") > TOLERANCE * F.col("mass")).isEmpty()
     return now.groupBy("host").agg(
         F.sum(F.when(F.col("good"), F.col("mass")).otherwise(0.0)).alias("trust"),
         F.sum(F.when(F.col("good"), 0.0).otherwise(F.col("mass"))).alias("distrust"),

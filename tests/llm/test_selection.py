@@ -87,3 +87,10 @@ def test_urls_by_rule_and_by_links(spark):
     assert got[5:7] == [(6, "", "", None, "allow"), (7, "", "", None, "allow")]
     assert [r[3:] for r in got[7:]] == [("example.org/es/", "block"), ("example.org/en/1", "block"), (None, "allow"), (None, "allow")]
     assert judge(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
+def test_distrust_reaches_hosts_many_links_away(spark):
+    hosts = [f"h{i}.net" for i in range(20)] + ["evil.com"]
+    rows = [(i, f"http://{a}/", f'<a href="http://{b}/">') for i, (a, b) in enumerate(zip(hosts, hosts[1:]))] + [(20, "http://evil.com/de/x", '<a href="http://h19.net/">')]
+    got = judge(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert len(got) == 21 and {r.verdict for r in got} == {"block"}
