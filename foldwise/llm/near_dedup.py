@@ -250,5 +250,8 @@ def documents_near_copies(spark: SparkSession, base: str) -> DataFrame:
 
 def drop_near_copies(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", likeness: float = 0.8) -> DataFrame:
     """The rows of df that near_duplicates keeps, with all their columns; rows without an id stay."""
-    dropped = near_duplicates(df, id_col, text_col, likeness).where("not kept").select(F.col(id_col).alias("dropped")).distinct()
-    return df.join(dropped, F.col(id_col) == F.col("dropped"), "left_anti")
+    text = F.xxhash64(text_col)  # tells apart texts that share an id
+    row = F.struct(F.col(id_col).isNull().alias("lost"), F.col(id_col).alias("id"), text.alias("text"))
+    marked = near_duplicates(df.select(row.alias("row"), F.col(text_col).alias("text")), "row", "text", likeness)
+    dropped = marked.where("row.id != class_id.id").select(F.col("row.id").alias("dropped"), F.col("row.text").alias("dropped_text")).distinct()
+    return df.join(dropped, (F.col(id_col) == F.col("dropped")) & (text == F.col("dropped_text")), "left_anti")

@@ -63,6 +63,14 @@ def test_near_copies_against_all_pairs(odd_documents):
     left = drop_near_copies(odd_documents)
     assert left.columns == odd_documents.columns
     assert {r.doc_id for r in left.collect()} >= set(root.values())
+    assert left.where("doc_id = 9 and text = 'another text under a used id'").count() == 1
+
+
+def test_a_text_stays_if_only_another_text_of_its_id_is_a_near_copy(spark):
+    words = [f"w{i}" for i in range(60)]
+    rows = [(1, " ".join(words)), (2, " ".join([*words, "end"])), (2, "a text of its own"), (None, " ".join(words))]
+    left = drop_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {tuple(r) for r in left} == {rows[0], rows[2], rows[3]} and len(left) == 3
 
 
 def test_signatures_estimate_weighted_likeness():
