@@ -10,6 +10,8 @@ fold assignments independent of each other.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -41,3 +43,12 @@ def trains(seed, key: Column, train_pct: int) -> Column:
 def fold_of(seed, key: Column, k: int) -> Column:
     """Fold number 0..k-1 of the row."""
     return (key_hash(FOLD, seed, key) % k).cast("int")
+
+
+def row_key(columns: Sequence[str]) -> Column:
+    """One key made of several columns, or of all columns of a table that has none: ``{"a":1,"b":"x"}``.
+
+    Rows that are equal in these columns have equal keys, so copies of a row always fall on the same side of a split and into
+    the same fold. A null column is left out of the text; the key itself is never null.
+    """
+    return F.to_json(F.struct(*columns))

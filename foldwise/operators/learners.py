@@ -1,9 +1,11 @@
-"""MLlib estimators for the learned models, configured from grid entries.
+"""Estimators of every model family, configured from grid entries.
 
 Random forests (classifier and regressor) and the multilayer perceptron are
 trained by Spark MLlib, which distributes the work itself (per-node
 statistics for trees, gradient aggregation for L-BFGS). A seed is always
-passed: MLlib's default seed differs between Python processes.
+passed: MLlib's default seed differs between Python processes. Naive Bayes comes
+from Spark sums (:mod:`foldwise.operators.naive_bayes`); :class:`NaiveBayes` gives it
+the same fit and transform, so that protocols need not tell the families apart.
 """
 
 from __future__ import annotations
@@ -16,6 +18,9 @@ from pyspark.ml.classification import MultilayerPerceptronClassifier, RandomFore
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from foldwise.operators import naive_bayes as nb
 
 CLASSIFIERS = ("random_forest_classifier", "mlp", "naive_bayes")
 REGRESSORS = ("random_forest_regressor",)
@@ -41,6 +46,32 @@ class ModelSpec:
         return "regression" if self.model in REGRESSORS else "classification"
 
 
+@dataclass(frozen=True)
+class FittedNaiveBayes:
+    """A fitted naive Bayes model that scores rows holding the feature columns."""
+
+    models: Sequence[nb.ClassModel]
+    features: Sequence[str]
+    n_classes: int
+
+    def transform(self, df: DataFrame) -> DataFrame:
+        """Adds ``prediction`` and ``probability``, the posterior of the predicted class."""
+        return nb.predict(df, list(self.models), self.features, self.n_classes, with_probability=True)
+
+
+@dataclass(frozen=True)
+class NaiveBayes:
+    """Naive Bayes over columns ``features`` and ``label``, with the fit and transform of an MLlib estimator."""
+
+    features: Sequence[str]
+    n_classes: int
+    smoothing: float = 1.0
+
+    def fit(self, df: DataFrame) -> FittedNaiveBayes:
+        stats = nb.collect_stats(nb.class_stats(df, "label", self.features))
+        return FittedNaiveBayes(nb.fit_models(stats, self.smoothing), self.features, self.n_classes)
+
+
 def mlp_layers(n_features: int, hidden: Sequence[int], n_out: int) -> list[int]:
     return [int(n_features), *[int(h) for h in hidden], int(n_out)]
 
@@ -70,6 +101,11 @@ def make_estimator(
     raise ValueError(f"no MLlib estimator for model {spec.model!r}")
 
 
+def with_class_count(label: str, n_classes: int):
+    """The label column, telling MLlib its number of classes, which saves every fit a pass over the rows."""
+    return F.col(label).alias(label, metadata={"ml_attr": {"name": label, "type": "nominal", "num_vals": n_classes}})
+
+
 def with_vector(df: DataFrame, feature_cols: Sequence[str], name: str = "features") -> DataFrame:
     """Adds the MLlib feature vector; a null or NaN feature fails the job."""
     return VectorAssembler(inputCols=list(feature_cols), outputCol=name, handleInvalid="error").transform(df)

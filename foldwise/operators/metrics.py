@@ -100,6 +100,30 @@ def r2(pred: DataFrame, by: Sequence[str] = (), label: str = "label", prediction
     )
 
 
+def paired_counts(pred: DataFrame, models: Sequence[str], label: str = "label") -> DataFrame:
+    """For each pair of models, how many rows both, only one or neither predicts correctly, and McNemar's z.
+
+    ``pred`` holds one prediction column per model. ``(model_a, model_b, n_both, n_a_only, n_b_only, n_neither, z)``,
+    model_a before model_b in name; z = (n_a_only - n_b_only) / sqrt(n_a_only + n_b_only), null if both are 0. Counts are
+    combined map-side.
+    """
+    names = sorted(models)
+    hit = {m: F.col(m) == F.col(label) for m in names}
+    pairs = [
+        F.struct(F.lit(a).alias("model_a"), F.lit(b).alias("model_b"), hit[a].alias("a"), hit[b].alias("b"))
+        for i, a in enumerate(names) for b in names[i + 1 :]
+    ]
+    both = pred.select(F.explode(F.array(*pairs)).alias("p")).select("p.*")
+    only_a, only_b = F.count_if(F.col("a") & ~F.col("b")), F.count_if(~F.col("a") & F.col("b"))
+    return both.groupBy("model_a", "model_b").agg(
+        F.count_if(F.col("a") & F.col("b")).alias("n_both"),
+        only_a.alias("n_a_only"),
+        only_b.alias("n_b_only"),
+        F.count_if(~F.col("a") & ~F.col("b")).alias("n_neither"),
+        F.try_divide((only_a - only_b).cast("double"), F.sqrt((only_a + only_b).cast("double"))).alias("z"),
+    )
+
+
 def mean_score(scores: DataFrame, value: str, inner: Sequence[str], outer: Sequence[str] = ()) -> DataFrame:
     """Unweighted mean over ``inner`` groups (e.g. folds within runs), then over ``outer`` groups.
 

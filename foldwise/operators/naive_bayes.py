@@ -48,12 +48,17 @@ COLLECT_STATS_VALUES = 16_000_000
 # because the long form multiplies the rows by the feature count.
 WIDE_FEATURE_LIMIT = 1000
 
+# Column with a row's non-zero features as an array of (position, value). Rows that have it are summed from it: a match has 13
+# such features instead of 229 columns.
+NONZERO = "_nonzero"
+
 
 def class_stats(df: DataFrame, label: str, features: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Row count, smallest feature value and feature sums per group and class.
 
     With few features: one row per class, ``(by..., label, n, _min, s0..s{d-1})``.
-    With many: ``(by..., label, j, n, _min, s)`` per feature position j, from
+    With a column of non-zero features: ``(by..., label, j, n, _min, s)`` per feature position that occurs, and n, the number of
+    rows, only at position -1. With many features: the same per feature position j, from
     a ``posexplode`` inside the scan pipeline and one narrow, code-generated
     hash aggregation (combined map-side, so each task emits at most
     groups x classes x d partial rows). Aggregates are parsed from SQL text.
@@ -65,6 +70,13 @@ def class_stats(df: DataFrame, label: str, features: Sequence[str], by: Sequence
         f"CASE WHEN {lab} IS NULL OR {lab} < 0 THEN raise_error('null or negative class label') ELSE {lab} END"
     ).alias("label")
     cols = [name(f) for f in features]
+    if NONZERO in df.columns:
+        # -1 counts the rows; the last position is always there, so the length of the sums is known
+        held = F.expr(f"concat(array(struct(-1 AS j, 1D AS x), struct({len(cols) - 1} AS j, 0D AS x)), {NONZERO})")
+        long = df.select(*by, checked_label, F.explode(held).alias("f")).select(*by, "label", "f.j", "f.x")
+        return long.groupBy(*by, "label", "j").agg(
+            F.expr("CASE WHEN j = -1 THEN count(1) END AS n"), F.expr("min(x) AS _min"), F.expr("sum(x) AS s")
+        )
     if len(cols) > WIDE_FEATURE_LIMIT:
         values = F.expr(f"posexplode(array({', '.join(f'CAST({c} AS DOUBLE)' for c in cols)})) AS (j, x)")
         long = df.select(*by, checked_label, values)
@@ -115,12 +127,16 @@ def collect_stats(stats: DataFrame, by: Sequence[str] = (), max_values: int = CO
             for r in rows
         ]
     d = 1 + max((int(r["j"]) for r in rows), default=-1)
-    grouped: dict[tuple, tuple[int, np.ndarray]] = {}
+    counts: dict[tuple, int] = {}
+    grouped: dict[tuple, np.ndarray] = {}
     for r in rows:
         key = (tuple(r[b] for b in by), int(r["label"]))
-        n, sums = grouped.setdefault(key, (int(r["n"]), np.zeros(d, dtype=np.float64)))
-        sums[int(r["j"])] = 0.0 if r["s"] is None else float(r["s"])
-    return [ClassStats(g, lab, n, sums) for (g, lab), (n, sums) in grouped.items()]
+        if r["n"] is not None:
+            counts[key] = int(r["n"])
+        sums = grouped.setdefault(key, np.zeros(d, dtype=np.float64))
+        if r["j"] >= 0:
+            sums[int(r["j"])] = 0.0 if r["s"] is None else float(r["s"])
+    return [ClassStats(g, lab, counts[g, lab], sums) for (g, lab), sums in grouped.items()]
 
 
 def leave_one_out(stats: list[ClassStats], k: int) -> list[ClassStats]:

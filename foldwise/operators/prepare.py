@@ -28,7 +28,9 @@ class Task:
     ``features`` are output names in model order; ``derive_sql`` optionally
     gives, per feature, a SQL expression over raw columns (default: the
     column of that name). Wide feature sets are parsed from SQL text in one
-    call per feature instead of being assembled call by call.
+    call per feature instead of being assembled call by call. ``nonzero_sql``
+    gives a mostly empty feature set in short form: an array of structs
+    (j, x), one for each feature position j with a value x other than 0.
     """
 
     key: str
@@ -36,6 +38,7 @@ class Task:
     label: str
     kind: str = "classification"
     derive_sql: tuple[str, ...] | None = None
+    nonzero_sql: str | None = None
 
     def feature_sql(self) -> list[str]:
         if self.derive_sql is None:

@@ -1,4 +1,4 @@
-"""Cross-validation and holdout protocols for MLlib estimators.
+"""Cross-validation and holdout protocols for estimators of any model family.
 
 Split and fold membership come from the key hash, so they are the same at any
 partitioning. Within a protocol all fold fits are independent Spark jobs;
@@ -12,11 +12,11 @@ released when the protocol returns.
 from __future__ import annotations
 
 import concurrent.futures as cf
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.ml import Estimator
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.functions.hashing import fold_of, trains
@@ -78,6 +78,46 @@ class RunResult:
     test_predictions: DataFrame | None = None
 
 
+def require_full_folds(rows: DataFrame, folds: dict[str, Column], k: int) -> None:
+    """Fails if a fold is empty. ``folds`` names each fold column; its null rows belong to no fold. One pass for all."""
+    counts = rows.select(F.explode(F.array(*[F.struct(F.lit(n).alias("name"), c.alias("fold")) for n, c in folds.items()])).alias("f"))
+    found = {tuple(r) for r in counts.where("f.fold IS NOT NULL").select("f.*").distinct().collect()}
+    empty = [(name, i) for name in folds for i in range(k) if (name, i) not in found]
+    if empty:
+        raise ValueError(f"empty folds: {empty[:10]}")
+
+
+def held_out_predictions(
+    rows: DataFrame, key: str, makers: Mapping[str, Callable[[int], Estimator]], fold_seed: int = 42, model_seed: int = 42,
+    k: int = 10, parallelism: int | None = None, skip_empty: bool = False,
+) -> DataFrame:
+    """Every row once: key, label, ``fold`` and, per model, the prediction of the fit on the other folds.
+
+    ``makers`` gives each model's estimator for a seed. All fits are independent jobs. The result is computed when it is used,
+    so ``rows`` should be persisted until then. An empty fold fails the job, or is passed over with ``skip_empty``;
+    then a table whose rows all lie in one fold, with nothing to fit on, gives no row.
+    """
+    fold = fold_of(fold_seed, F.col(key), k)
+    if skip_empty:
+        folds = sorted(r[0] for r in rows.select(fold).distinct().collect())
+        folds = folds if len(folds) > 1 else []
+    else:
+        require_full_folds(rows, {str(fold_seed): fold}, k)
+        folds = list(range(k))
+    rows = rows.withColumn("fold", fold)
+    with cf.ThreadPoolExecutor(max_workers=parallelism or fit_parallelism(rows)) as pool:
+        fits = {(m, i): pool.submit(make(model_seed).fit, rows.where(F.col("fold") != i)) for i in folds for m, make in makers.items()}
+        models = {at: fit.result() for at, fit in fits.items()}
+    out = rows.limit(0).select(key, "label", "fold", *[F.lit(0.0).alias(m) for m in makers])
+    for i in folds:
+        part, kept = rows.where(F.col("fold") == i), []
+        for m in makers:
+            part = models[m, i].transform(part).select(*rows.columns, *kept, F.col("prediction").cast("double").alias(m))
+            kept.append(m)
+        out = out.union(part.select(key, "label", "fold", *makers))
+    return out
+
+
 EstimatorFactory = Callable[[int, int], Estimator]  # (candidate id, seed) -> estimator
 
 
@@ -95,12 +135,19 @@ def run_protocol(
     """For each run: k-fold CV of every candidate on the training side, refit of the best, test score.
 
     ``k=None`` skips CV (one candidate, refit only). The best candidate has the
-    highest mean fold score, ties to the earlier candidate.
+    highest mean fold score, ties to the earlier candidate. Empty folds fail the job.
     """
     rows = cached(data)
-    rows.count()
-    workers = parallelism or fit_parallelism(rows)
     try:
+        if k is None:
+            rows.count()
+        else:
+            inside = {
+                f"run {s.run}": F.when(trains(s.split_seed, F.col(key), s.train_pct), fold_of(s.fold_seed, F.col(key), k)) for s in runs
+            }
+            require_full_folds(rows, inside, k)
+        workers = parallelism or fit_parallelism(rows)
+
         def side(spec: RunSpec) -> tuple:
             t = trains(spec.split_seed, F.col(key), spec.train_pct)
             return rows.where(t), rows.where(~t)

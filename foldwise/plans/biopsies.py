@@ -5,15 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldwise.functions.hashing import trains
+from foldwise.functions.hashing import row_key, trains
 from foldwise.operators import nb_protocols
+from foldwise.operators.learners import ModelSpec
+from foldwise.operators.model_store import forest_splits, importances, load_model, save_model
 from foldwise.operators.prepare import select_roles as select_task_roles
 from foldwise.operators.splits import kfold_assign as assign_folds
-from foldwise.operators.validate import reason_counts, write_clean_and_quarantine
+from foldwise.operators.validate import reason_counts, with_reason, write_clean_and_quarantine
 from foldwise.plans import datasets as D
 from foldwise.plans import evaluation as E
-from foldwise.plans.common import RUN_SEEDS, record, small_frame
-from foldwise.session import fresh_dir
+from foldwise.plans.common import RUN_SEEDS, grid_row, record, small_frame
+from foldwise.session import cached, fresh_dir
 from foldwise.sources.runlog import stopwatch
 
 DS = D.BIOPSIES
@@ -143,8 +145,7 @@ def mlp_fixed_holdout_cv(spark: SparkSession, base: str) -> DataFrame:
 
 def mlp_loss_trace(spark: SparkSession, base: str) -> DataFrame:
     """Training loss at each L-BFGS iteration of the perceptron (grid 9, seed 42) on the 80% side."""
-    from foldwise.operators.learners import ModelSpec, make_estimator
-    from foldwise.plans.common import grid_row
+    from foldwise.operators.learners import make_estimator
 
     spec = ModelSpec.from_grid(grid_row(spark, base, 9))
     with D.prepare(D.valid(spark, base, DS), DS) as p:
@@ -159,3 +160,89 @@ def mlp_loss_trace(spark: SparkSession, base: str) -> DataFrame:
 def compare_models(spark: SparkSession, base: str) -> DataFrame:
     """Naive Bayes, random forest and perceptron on the same split, ranked per metric."""
     return E.compare_models(spark, base, DS)
+
+
+PAIRED_SCHEMA = (
+    "model_a string, model_b string, n_both bigint, n_a_only bigint, n_b_only bigint, n_neither bigint, z double"
+)
+COMPARED_GRID = (1, 4, 9)  # naive Bayes, random forest and perceptron with their default settings
+CUTOFFS = (1, 5, 10, 20, 30, 40, 50)  # percent
+
+
+def _compared(spark: SparkSession, base: str) -> list[ModelSpec]:
+    return [ModelSpec.from_grid(grid_row(spark, base, g)) for g in COMPARED_GRID]
+
+
+def models_paired_cv(spark: SparkSession, base: str) -> DataFrame:
+    """Whether the models' accuracies differ by more than chance: their held-out predictions compared biopsy by biopsy."""
+    specs = _compared(spark, base)
+    with D.prepare(D.valid(spark, base, DS), DS) as p:
+        rows = E.paired_comparison(p, specs)
+    return small_frame(spark, [tuple(r) for r in rows], PAIRED_SCHEMA)
+
+
+def classify_unlabelled(spark: SparkSession, base: str) -> DataFrame:
+    """Class of the biopsies that have none, by the best model: compared on one split, refitted on all valid biopsies, stored
+    and read back."""
+    specs = {s.model: s for s in _compared(spark, base)}
+    path = fresh_dir(spark, "biopsies_model")
+    with D.prepare(D.valid(spark, base, DS), DS) as p:
+        scores = {model: accuracy for model, _, accuracy, _, _ in E.comparison(p, [s for m, s in specs.items() if m != "naive_bayes"])}
+        best = max(scores, key=lambda m: (scores[m] is not None, scores[m]))
+        save_model(spark, path, best, E.estimator(p, specs[best]).fit(E.rows_for(p, [specs[best]])), p.features, p.classes)
+    stored = load_model(spark, path)
+    unlabelled = with_reason(D.raw(spark, base, DS), DS.rules).where(F.col("reason") == "missing_class").dropDuplicates([KEY])
+    return stored.predict(unlabelled, [KEY]).select(KEY, F.lit(stored.family).alias("model"), F.col("prediction").cast("int").alias("prediction"))
+
+
+def forest_feature_importance(spark: SparkSession, base: str) -> DataFrame:
+    """How much each score contributes to the forest (grid 4) fitted on the 80% side: its share of all impurity decrease."""
+    spec = ModelSpec.from_grid(grid_row(spark, base, 4))
+    path = fresh_dir(spark, "biopsies_forest")
+    with D.prepare(D.valid(spark, base, DS), DS) as p:
+        fitted = E.estimator(p, spec).fit(E.learning_rows(p).where(trains(42, F.col(KEY), 80)))
+        save_model(spark, path, spec.model, fitted, p.features, p.classes)
+    return importances(forest_splits(spark, path), SCORES)
+
+
+def leakage_effect(spark: SparkSession, base: str) -> DataFrame:
+    """Each model's accuracy on a split by biopsy and on one by score vector, where no test biopsy repeats a trained one.
+
+    The split by scores takes the nine scores as the key, so equal vectors share a side.
+    """
+    specs = _compared(spark, base)
+    rows = []
+    with D.prepare(D.valid(spark, base, DS).withColumn("scores", row_key(SCORES)), DS, extra=("scores",)) as p:
+        data = cached(E.rows_for(p, specs, keep=["scores"]))
+        for split_by, key in ((KEY, KEY), ("scores", "scores")):
+            side = trains(42, F.col(key), 80)
+            n_train, n_test = F.count_if(side).alias("n_train"), F.count_if(~side).alias("n_test")
+            per_vector = data.groupBy("scores").agg(n_train, n_test)
+            seen = F.coalesce(F.sum(F.when(F.col("n_train") > 0, F.col("n_test"))), F.lit(0))
+            counts = per_vector.agg(F.coalesce(F.sum("n_train"), F.lit(0)), F.coalesce(F.sum("n_test"), F.lit(0)), seen).first()
+            for spec in specs:
+                accuracy, _ = E.timed_accuracy(data.where(side), data.where(~side), E.estimator(p, spec))
+                rows.append((spec.model, split_by, *counts, accuracy))
+        data.unpersist()
+    return small_frame(spark, rows, "model string, split_by string, n_train bigint, n_test bigint, n_seen bigint, accuracy double")
+
+
+def malignancy_cutoffs(spark: SparkSession, base: str) -> DataFrame:
+    """Missed tumours and false alarms of each model on the 20% side, for several cutoffs of the probability of class 1."""
+    rows = []
+    with D.prepare(D.valid(spark, base, DS), DS) as p:
+        index = {value: int(label) for value, label in p.classes}.get("1")
+        specs = _compared(spark, base)
+        data, side = cached(E.rows_for(p, specs)), trains(42, F.col(KEY), 80)
+        malignant, alarm = F.col("label") == F.lit(-1 if index is None else index), F.col("p") >= F.col("cutoff") / 100
+        for spec in specs:
+            chance = F.lit(0.0) if index is None else E.probability_of(spec.model, index)
+            scored = E.estimator(p, spec).fit(data.where(side)).transform(data.where(~side)).select("label", chance.alias("p"))
+            counted = scored.withColumn("cutoff", F.explode(F.array(*[F.lit(c) for c in CUTOFFS]))).groupBy("cutoff").agg(
+                F.count_if(malignant), F.count_if(~malignant), F.count_if(malignant & ~alarm), F.count_if(~malignant & alarm)
+            )
+            rows += [(spec.model, *r) for r in counted.collect()]
+        data.unpersist()
+    return small_frame(
+        spark, rows, "model string, cutoff_pct int, n_malignant bigint, n_benign bigint, missed bigint, false_alarms bigint"
+    )

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from foldwise.functions.columns import any_of, is_nan_or_inf, squash_text
+from foldwise.operators.naive_bayes import NONZERO
 from foldwise.operators.prepare import (
     Task,
     collect_dictionary,
@@ -66,6 +67,13 @@ def _match_feature_sql() -> tuple[str, ...]:
     return tuple(exprs)
 
 
+def _match_nonzero_sql() -> str:
+    """A match as its non-zero features: three codes and ten picks instead of 229 columns."""
+    codes = ", ".join(f"struct({j} AS j, CAST({c} AS DOUBLE) AS x)" for j, c in enumerate(("cluster_id", "game_mode", "game_type")))
+    picks = f"transform(array({', '.join(HERO_COLUMNS)}), (h, i) -> CASE WHEN h != 0 THEN struct(3 + 2 * i + CAST(h < 0 AS INT) AS j, 1D AS x) END)"
+    return f"concat(array({codes}), filter({picks}, p -> p IS NOT NULL))"
+
+
 MATCH_FEATURES = _match_feature_names()
 
 
@@ -148,10 +156,14 @@ MATCHES = Dataset(
             ("bad_pick", F.expr(f"least({', '.join(HERO_COLUMNS)}) < -1 OR greatest({', '.join(HERO_COLUMNS)}) > 1")),
         ),
     ),
-    task=Task(key="match_id", features=MATCH_FEATURES, label="win", derive_sql=_match_feature_sql()),
+    task=Task(
+        key="match_id", features=MATCH_FEATURES, label="win", derive_sql=_match_feature_sql(), nonzero_sql=_match_nonzero_sql()
+    ),
     label_column="win",
     raw_features=("cluster_id", "game_mode", "game_type", *HERO_COLUMNS),
 )
+# The same matches with the 116 raw columns as features, for models that take signed picks.
+MATCH_PICKS = replace(MATCHES, task=Task(key="match_id", features=MATCHES.raw_features, label="win"))
 
 GAIT = Dataset(
     table="gait_angles",
@@ -172,7 +184,7 @@ GAIT = Dataset(
 
 def raw(spark: SparkSession, base: str, ds: Dataset) -> DataFrame:
     """Raw rows read with the declared schema; match columns are named by position."""
-    if ds is not MATCHES:
+    if ds.table != MATCHES.table:
         return read_table(spark, base, ds.table, ds.schema)
     df = rename_positional(read_table(spark, base, ds.table), MATCH_LEADING, "hero")
     return df.select(*(F.col(f.name).cast(f.dataType) for f in StructType.fromDDL(ds.schema)))
@@ -263,7 +275,8 @@ def prepare_table(
     classes = collect_dictionary(label_dictionary(base, F.col(task.label)))
     labelled = encode_with_classes(base, F.col(task.label), classes)
     extra_cols = [F.col(c).alias(f"{c}_raw") if c in task.features else F.col(c) for c in extra]
-    rows = labelled.select(task.key, "label", *task.feature_columns(), *extra_cols)
+    nonzero = [] if task.nonzero_sql is None else [F.expr(task.nonzero_sql).alias(NONZERO)]
+    rows = labelled.select(task.key, "label", *task.feature_columns(), *nonzero, *extra_cols)
     return Prepared(rows, classes, task, base)
 
 

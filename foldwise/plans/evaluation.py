@@ -9,16 +9,18 @@ the protocol's few score rows as a DataFrame.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.ml import Estimator
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise.functions.hashing import trains
 from foldwise.operators import nb_protocols, tuning
-from foldwise.operators.learners import ModelSpec, make_estimator, with_vector
-from foldwise.operators.metrics import classification_scores
+from foldwise.operators.learners import CLASSIFIERS, ModelSpec, NaiveBayes, make_estimator, with_class_count, with_vector
+from foldwise.operators.metrics import classification_scores, paired_counts, r2
+from foldwise.operators.prepare import Task
 from foldwise.plans import datasets as D
 from foldwise.plans.common import RUN_SEEDS, grid_row, grid_rows, record, small_frame, sweep_rows
 from foldwise.session import cached
@@ -29,19 +31,42 @@ MLP_OUTPUTS = 4  # the default perceptron's output width, wider only for tables
 
 def learning_rows(p: D.Prepared, partitions: int | None = None, keep: Sequence[str] = ()) -> DataFrame:
     """Key, label, the MLlib feature vector and the features in ``keep``, redistributed if a partition count is given."""
-    data = with_vector(p.rows, p.features).select(p.key, "label", "features", *keep)
+    label = with_class_count("label", p.n_classes) if p.n_classes else F.col("label")
+    data = with_vector(p.rows, p.features).select(p.key, label, "features", *keep)
     return data if partitions is None else data.repartition(partitions)
 
 
-def _estimator(p: D.Prepared, spec: ModelSpec, seed: int = 42) -> Estimator:
+def estimator(p: D.Prepared, spec: ModelSpec, seed: int = 42) -> Estimator | NaiveBayes:
+    if spec.model == "naive_bayes":
+        return NaiveBayes(tuple(p.features), p.n_classes, float(spec.params.get("smoothing", 1.0)))
     return make_estimator(spec, len(p.features), seed=seed, n_out=max(MLP_OUTPUTS, p.n_classes))
 
 
+def rows_for(p: D.Prepared, specs: Iterable[ModelSpec], partitions: int | None = None, keep: Sequence[str] = ()) -> DataFrame:
+    """:func:`learning_rows` with what the given models read: naive Bayes takes the feature columns, the others the vector."""
+    return learning_rows(p, partitions, [*(p.features if any(s.model == "naive_bayes" for s in specs) else ()), *keep])
+
+
+def probability_of(model: str, index: int) -> Column:
+    """The probability of one class in the output of a fitted classifier; naive Bayes must have two classes."""
+    if model == "naive_bayes":
+        return F.when(F.col("prediction") == index, F.col("probability")).otherwise(1 - F.col("probability"))
+    return vector_to_array("probability")[index]
+
+
+def timed_accuracy(train: DataFrame, test: DataFrame, estimator: Estimator | NaiveBayes) -> tuple:
+    """``(accuracy, seconds)`` of one fit and its scoring."""
+    with stopwatch() as watch:
+        _, value = tuning.score(estimator.fit(train).transform(test), "accuracy")
+        watch.stop()
+    return value, watch.seconds
+
+
 def _protocol_scores(
     p: D.Prepared, spec: ModelSpec, metric: str, runs: Sequence[tuning.RunSpec], partitions: int | None
 ) -> list[tuple]:
-    make = lambda _, seed: _estimator(p, spec, seed)
-    results = tuning.run_protocol(learning_rows(p, partitions), p.key, [0], make, metric, runs)
+    make = lambda _, seed: estimator(p, spec, seed)
+    results = tuning.run_protocol(rows_for(p, [spec], partitions), p.key, [0], make, metric, runs)
     return [(r.run, r.n_test, r.value) for r in sorted(results, key=lambda r: r.run)]
 
 
@@ -62,11 +87,48 @@ def grid_scores(p: D.Prepared, specs: dict[int, ModelSpec], metric: str) -> list
     """Ten-fold CV (fold seed 42) of every candidate on the 80% side (seed 42); the best is refitted
     and scored on the test side. Returns ``[(candidate id, cv, chosen, test)]``."""
     ids = sorted(specs)
-    make = lambda cand, seed: _estimator(p, specs[cand], seed)
-    (res,) = tuning.run_protocol(learning_rows(p), p.key, ids, make, metric, [tuning.RunSpec(0, 42, 42, 42)])
+    make = lambda cand, seed: estimator(p, specs[cand], seed)
+    (res,) = tuning.run_protocol(rows_for(p, specs.values()), p.key, ids, make, metric, [tuning.RunSpec(0, 42, 42, 42)])
     return [(g, res.cv[g], g == res.chosen, res.value if g == res.chosen else None) for g in ids]
 
 
+def select_model(spark: SparkSession, table: DataFrame, task: Task, grid: Sequence) -> DataFrame:
+    """Chooses the best classifier and settings for any table with one row per key: all families in one cross-validation.
+
+    ``grid`` holds the candidates' settings, as rows of the param_grid table; regressors are passed over. Ten-fold CV on the 80%
+    side gives ``cv_accuracy``; the highest (ties to the lower grid_id) is chosen, refitted and scored on the other 20%.
+    Naive Bayes needs features that are not negative.
+    """
+    specs = {r["grid_id"]: ModelSpec.from_grid(r) for r in grid if r["model"] in CLASSIFIERS}
+    with D.prepare_table(table, task) as p:
+        scores = grid_scores(p, specs, "accuracy")
+    rows = [(g, specs[g].model, cv, chosen, test) for g, cv, chosen, test in scores]
+    return small_frame(spark, rows, "grid_id int, model string, cv_accuracy double, chosen boolean, test_accuracy double")
+
+
+def repeated_kfold_scores(p: D.Prepared, spec: ModelSpec, metric: str, seeds: Sequence[int] = RUN_SEEDS, k: int = 10) -> list[tuple]:
+    """For each seed and fold, the score of a model of any family fitted on the other folds: ``[(run, fold, n_test, value)]``."""
+    rows, out = cached(rows_for(p, [spec])), []
+    try:
+        for run, seed in enumerate(seeds):
+            pred = tuning.held_out_predictions(rows, p.key, {"prediction": lambda s: estimator(p, spec, s)}, seed, k=k)
+            scored = r2(pred, ("fold",)) if metric == "r2" else classification_scores(pred, ("fold",))
+            out += [(run, r["fold"], r["n_test"], r[metric]) for r in scored.collect()]
+    finally:
+        rows.unpersist()
+    return sorted(out)
+
+
+def paired_comparison(p: D.Prepared, specs: Sequence[ModelSpec], k: int = 10) -> list:
+    """:func:`foldwise.operators.metrics.paired_counts` of the models' held-out predictions in k folds (seed 42)."""
+    rows = cached(rows_for(p, specs))
+    try:
+        makers = {s.model: (lambda seed, s=s: estimator(p, s, seed)) for s in specs}
+        return paired_counts(tuning.held_out_predictions(rows, p.key, makers, k=k), list(makers)).collect()
+    finally:
+        rows.unpersist()
+
+
 def repeated_holdout_cv(
     spark: SparkSession, base: str, ds: D.Dataset, grid_id: int, metric: str, partitions: int | None = None,
     setting_id: int = 0, log: bool = True,
@@ -117,7 +179,7 @@ def fit_predict(
     spec = ModelSpec.from_grid(grid_row(spark, base, grid_id))
     p = D.stored(spark, base, ds)
     data = learning_rows(p, keep=keep)
-    pred = tuning.fit_predict(data, p.key, _estimator(p, spec), train_pct)
+    pred = tuning.fit_predict(data, p.key, estimator(p, spec), train_pct)
     return pred.select(p.key, "label", F.col("prediction").cast("double").alias("prediction"), *keep)
 
 
@@ -127,7 +189,7 @@ def holdout_classification(spark: SparkSession, base: str, ds: D.Dataset, grid_i
     with D.prepare(D.valid(spark, base, ds), ds) as p:
         data = cached(learning_rows(p))
         t = trains(42, F.col(p.key), train_pct)
-        model = _estimator(p, spec).fit(data.where(t))
+        model = estimator(p, spec).fit(data.where(t))
         s = classification_scores(model.transform(data.where(~t))).first()
         n_train = data.where(t).count()
         data.unpersist()
@@ -163,7 +225,7 @@ def comparison(p: D.Prepared, specs: Sequence[ModelSpec]) -> list[tuple]:
     t = trains(42, F.col(p.key), 80)
     for spec in specs:
         with stopwatch() as watch:
-            fitted = _estimator(p, spec).fit(data.where(t))
+            fitted = estimator(p, spec).fit(data.where(t))
             s = classification_scores(fitted.transform(data.where(~t))).first()
             watch.stop()
         out.append((spec.model, spec.grid_id, s["accuracy"], s["weighted_precision"], watch))

@@ -5,13 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foldwise.functions.hashing import row_key
+from foldwise.operators import tuning
+from foldwise.operators.learners import ModelSpec
 from foldwise.operators.metrics import r2
 from foldwise.operators.splits import repeated_split as assign_repeated_split
 from foldwise.operators.validate import write_clean_and_quarantine
 from foldwise.plans import datasets as D
 from foldwise.plans import evaluation as E
-from foldwise.plans.common import small_frame
-from foldwise.session import fresh_dir
+from foldwise.plans.common import grid_row, small_frame
+from foldwise.session import cached, fresh_dir
 
 DS = D.GAIT
 KEY = DS.key
@@ -82,3 +85,23 @@ def forest_grid_cv(spark: SparkSession, base: str) -> DataFrame:
     """Chooses the forest regressor settings by ten-fold CV over the grid; scores the choice on the 20%."""
     rows = E.grid_cv(spark, base, DS, "random_forest_regressor", "r2")
     return small_frame(spark, rows, "grid_id int, cv_r2 double, chosen boolean, test_r2 double")
+
+
+def forest_new_people(spark: SparkSession, base: str) -> DataFrame:
+    """R² of the forest (grid 7) on readings, people and trials it never saw, each by ten-fold CV over that unit.
+
+    Only the first may share people and trials with the training readings, so the differences show what the model has
+    learned of single people. Empty folds are passed over: there may be fewer people than folds.
+    """
+    spec, rows = ModelSpec.from_grid(grid_row(spark, base, 7)), []
+    units = {"reading": KEY, "subject": "person", "trial": "trial"}
+    readings = D.valid(spark, base, DS).withColumns({"person": F.col("subject"), "trial": row_key(TRIAL)})
+    with D.prepare(readings, DS, extra=("person", "trial")) as p:
+        data = cached(E.learning_rows(p, keep=("person", "trial")))
+        for unit, key in units.items():
+            n_units = data.select(key).distinct().count()
+            maker = {"prediction": lambda seed: E.estimator(p, spec, seed)}
+            n_tested, value = tuning.score(tuning.held_out_predictions(data, key, maker, skip_empty=True), "r2")
+            rows.append((unit, n_units, n_tested, value))
+        data.unpersist()
+    return small_frame(spark, rows, "unit string, n_units bigint, n_tested bigint, r2 double")

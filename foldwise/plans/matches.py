@@ -14,23 +14,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise.functions.columns import utc_month
-from foldwise.functions.hashing import key_hash, trains
+from foldwise.functions.hashing import fold_of, key_hash, trains
 from foldwise.operators import nb_protocols
 from foldwise.operators import naive_bayes as nb
+from foldwise.operators.learners import ModelSpec
 from foldwise.operators.metrics import accuracy, classification_scores
 from foldwise.operators.prepare import repartition_input
-from foldwise.operators.stats_store import StatsStore, long_stats
+from foldwise.operators.splits import with_runs
+from foldwise.operators.stats_store import StatsStore, nonzero_stats
 from foldwise.operators.validate import reason_counts
 from foldwise.plans import datasets as D
 from foldwise.plans import evaluation as E
-from foldwise.plans.common import RUN_SEEDS, grid_rows, record, small_frame
-from foldwise.session import fresh_dir
+from foldwise.plans.common import RUN_SEEDS, grid_row, grid_rows, record, small_frame
+from foldwise.session import cached, fresh_dir
 from foldwise.sources.runlog import stopwatch
 
 DS = D.MATCHES
 KEY = DS.key
 TRAIN_PCT = 90
 REDISTRIBUTE_TO = 200
+CURVE_SHARES = (1, 3, 10, 30, 100)  # percent of the training matches
 Z_99 = 2.58  # two-sided 99% normal quantile for the sampling margin
 
 
@@ -184,13 +187,13 @@ def nb_accuracy_approx(spark: SparkSession, base: str) -> DataFrame:
 
 def forest_holdout(spark: SparkSession, base: str) -> DataFrame:
     """Random forest (grid 4) with one 90/10 holdout: accuracy and weighted precision."""
-    row = E.holdout_classification(spark, base, DS, 4, TRAIN_PCT)
+    row = E.holdout_classification(spark, base, D.MATCH_PICKS, 4, TRAIN_PCT)
     return small_frame(spark, [row], "n_train bigint, n_test bigint, accuracy double, weighted_precision double")
 
 
 def mlp_fixed_holdout_cv(spark: SparkSession, base: str) -> DataFrame:
     """Perceptron (grid 9, 116 inputs): one fixed 80/20 split, five cross-validated fits, test accuracy."""
-    rows, _ = E.fixed_holdout_cv(spark, base, DS, 9)
+    rows, _ = E.fixed_holdout_cv(spark, base, D.MATCH_PICKS, 9)
     return E.scores_frame(spark, rows, "accuracy")
 
 
@@ -220,7 +223,7 @@ def nb_stats_merge(spark: SparkSession, base: str) -> DataFrame:
     try:
         month = utc_month(F.col("played_at"), _session_tz(valid))
         for m in month_batches(valid):
-            store.merge(valid.where(month == m), "win", statistic_features())
+            store.merge(valid.where(month == m), "win", DS.task.nonzero_sql, DS.task.features)
     finally:
         valid.unpersist()
     return store.current().select(F.col("cls").alias("win"), "feature", "n_matches", "feature_sum")
@@ -233,5 +236,37 @@ def nb_statistics_batch(spark: SparkSession, base: str) -> DataFrame:
 
 def nb_statistics(valid: DataFrame) -> DataFrame:
     """Per outcome and feature: distinct valid matches and feature sum (one batch pass)."""
-    stats = long_stats(valid, "win", statistic_features())
+    stats = nonzero_stats(valid, "win", DS.task.nonzero_sql, DS.task.features)
     return stats.select(F.col("cls").alias("win"), "feature", "n_matches", "feature_sum")
+
+
+def nb_fold_statistics(spark: SparkSession, base: str) -> DataFrame:
+    """The sums behind every fold model of the repeated CV: matches and feature sums outside the fold, per run, fold and outcome."""
+    with _prepared(spark, base) as p:
+        assigned = with_runs(p.rows, RUN_SEEDS).withColumn("fold", fold_of(F.col("seed"), F.col(KEY), 10))
+        stats = nb.leave_one_out(nb.collect_stats(nb.class_stats(assigned, "label", p.features, ("run", "fold")), ("run", "fold")), 10)
+        outcome = {int(label): int(value) for value, label in p.classes}
+    rows = [(*s.group, outcome[s.label], s.n, [int(x) for x in s.sums]) for s in stats]
+    wide = small_frame(spark, rows, "run int, fold int, win int, n_matches bigint, sums array<bigint>")
+    names = F.array(*[F.lit(f) for f in DS.task.features])
+    return wide.select("run", "fold", "win", "n_matches", F.explode(F.arrays_zip(names.alias("feature"), F.col("sums").alias("total"))).alias("f")).select(
+        "run", "fold", "win", "f.feature", "n_matches", F.col("f.total").alias("feature_sum")
+    )
+
+
+def models_learning_curve(spark: SparkSession, base: str) -> DataFrame:
+    """Accuracy and time of naive Bayes and random forest for growing shares of the training matches, on the same test part."""
+    rows = []
+    for ds, grid_id in ((DS, 1), (D.MATCH_PICKS, 4)):
+        spec = ModelSpec.from_grid(grid_row(spark, base, grid_id))
+        with D.prepare(D.valid(spark, base, ds), ds) as p:
+            data = p.rows if spec.model == "naive_bayes" else cached(E.learning_rows(p))
+            test, rank = ~trains(42, F.col(KEY), TRAIN_PCT), key_hash("curve", 42, F.col(KEY)) % 100
+            n_test = data.where(test).count()
+            for share in CURVE_SHARES:
+                train = data.where(~test & (rank < share))
+                n_train = train.count()
+                scored = E.timed_accuracy(train, data.where(test), E.estimator(p, spec)) if n_train and n_test else (None, None)
+                rows.append((spec.model, share, n_train, n_test, *scored))
+            data.unpersist()
+    return small_frame(spark, rows, "model string, share_pct int, n_train bigint, n_test bigint, accuracy double, seconds double")

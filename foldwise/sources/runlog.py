@@ -4,8 +4,8 @@ A record pairs an evaluation's score with its wall time and the application's
 effective resource settings. Every evaluation gives a record of its own. A job
 that may be stopped and restarted passes a run token, any text that is the same
 in the restarted application: the record's run_id is derived from the token and
-what was evaluated, and an append first looks the run_id up, so the restarted
-job neither loses its record nor writes it twice.
+what was evaluated, and names the file that holds the record, so the restarted
+job neither loses its record nor writes it twice, even beside an old one that still runs.
 """
 
 from __future__ import annotations
@@ -124,12 +124,19 @@ def find_record(spark: SparkSession, log_path: str, run_id: int) -> DataFrame |
 
 
 def append_record(spark: SparkSession, log_path: str, record: dict) -> DataFrame:
-    """Appends ``record`` unless its run_id is already in the log; returns the log's row with that id."""
-    existing = find_record(spark, log_path, record["run_id"])
-    if existing is not None:
-        return existing
+    """Appends ``record``; returns the log's row with its run_id.
+
+    The row is written aside and then moved to a file named after its run_id. The file system keeps one file of a name, so
+    two applications that append the same record at once, or one after the other, leave it once, without looking first.
+    """
     row = spark.createDataFrame([tuple(record[c] for c in RUN_LOG_COLUMNS)], RUN_LOG_SCHEMA)
-    row.coalesce(1).write.mode("append").parquet(log_path)
+    aside = f"{log_path}/_append-{uuid.uuid4().hex}"  # names with a leading underscore are not read as data
+    row.coalesce(1).write.parquet(aside)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    files = path(aside).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    (written,) = [f.getPath() for f in files.listStatus(path(aside)) if f.getPath().getName().startswith("part-")]
+    files.rename(written, path(f"{log_path}/run-{record['run_id']}.parquet"))
+    files.delete(path(aside), True)
     return read_log(spark, log_path).where(F.col("run_id") == F.lit(record["run_id"]))
 
 

@@ -23,7 +23,7 @@ from foldwise.operators import naive_bayes as nb
 from foldwise.operators.prepare import encode_with_classes
 from foldwise.functions.sqltext import name
 from foldwise.operators.validate import is_valid
-from foldwise.operators.stats_store import STATS_SCHEMA, long_stats
+from foldwise.operators.stats_store import STATS_SCHEMA, nonzero_stats
 from foldwise.plans import datasets as D
 from foldwise.session import path_exists
 from foldwise.streaming.sinks import committed_epochs, run_available
@@ -47,10 +47,6 @@ def arriving_matches(spark: SparkSession, source: str, max_files_per_trigger: in
     return reader.parquet(source).dropDuplicates(["match_id"])
 
 
-def _features() -> list[tuple[str, str]]:
-    return list(zip(D.MATCHES.task.features, D.MATCHES.task.feature_sql()))
-
-
 def _for_each_batch(stream: DataFrame, state_dir: str, handle) -> None:
     """Runs ``handle(valid_rows, epoch)`` on each micro-batch's valid rows (persisted while handled)."""
 
@@ -79,10 +75,9 @@ def nb_statistics(spark: SparkSession, source: str, state_dir: str, max_files_pe
     sum per outcome and feature.
     """
     out = f"{state_dir}/stats"
-    features = _features()
 
     def handle(valid: DataFrame, epoch: int) -> None:
-        long_stats(valid, "win", features).write.mode("overwrite").parquet(f"{out}/epoch={epoch}")
+        nonzero_stats(valid, "win", D.MATCHES.task.nonzero_sql, D.MATCHES.task.features).write.mode("overwrite").parquet(f"{out}/epoch={epoch}")
 
     _for_each_batch(arriving_matches(spark, source, max_files_per_trigger), state_dir, handle)
     parts = _epochs(spark, out, STATS_SCHEMA)
@@ -177,9 +172,7 @@ def daily_accuracy(spark: SparkSession, source: str, valid_rows: DataFrame, stat
         per_day.write.mode("overwrite").parquet(f"{out}/epoch={epoch}")
 
     _run_scoring(spark, source, model, classes, state_dir, max_files_per_trigger, store)
-    epochs = committed_epochs(spark, out)
-    parts = spark.read.parquet(*[f"{out}/epoch={e}" for e in epochs])
-    return parts.groupBy("day").agg(
+    return _epochs(spark, out, "day timestamp, n_test bigint, correct bigint").groupBy("day").agg(
         F.sum("n_test").cast("bigint").alias("n_test"),
         (F.sum("correct") / F.sum("n_test")).alias("accuracy"),
     )

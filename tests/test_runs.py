@@ -1,8 +1,10 @@
 import datetime as dt
+import random
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import functions as F
 
-from foldwise.plans.runs import canonical_model, clean_log, leaderboard_of
+from foldwise.plans.runs import canonical_model, clean_log, leaderboard_of, skyline
 from foldwise.session import cached, path_exists
 from foldwise.sources.runlog import RUN_LOG_SCHEMA, Stopwatch, append_record, make_record, read_log
 
@@ -69,3 +71,23 @@ def test_a_small_table_is_cached_in_few_partitions(spark):
     rows = cached(spark.range(1000).withColumn("k", F.col("id") % 7).dropDuplicates(["k"]))
     assert rows.count() == 7 and rows.rdd.getNumPartitions() == 1
     rows.unpersist()
+
+
+def test_appends_of_one_record_at_once_leave_it_once(spark, scratch):
+    log = f"{scratch}/log"
+    log_rows(spark, [(1, "f", "mlp", 0.5)]).write.parquet(log)
+    same = [evaluation(spark, value=0.9, run_token="nightly") for _ in range(4)]
+    with ThreadPoolExecutor(4) as pool:
+        got = list(pool.map(lambda record: append_record(spark, log, record).count(), same))
+    assert got == [1] * 4 and len({r["run_id"] for r in same}) == 1
+    assert read_log(spark, log).count() == 2 and spark.read.parquet(log).count() == 2
+
+
+def test_front_against_all_pairs(spark):
+    rng = random.Random(6)
+    rows = [(i, i % 3, rng.randint(0, 12) / 4, rng.randint(0, 12) / 4) for i in range(300)]
+    marked = skyline(spark.createDataFrame(rows, "id int, part int, value double, seconds double"), ["part"], "value", "seconds").collect()
+    assert len(marked) == len(rows)
+    for r in marked:
+        rivals = [(v, s) for _, part, v, s in rows if part == r.part and v >= r.value and s <= r.seconds]
+        assert r.on_front == all((v, s) == (r.value, r.seconds) for v, s in rivals)

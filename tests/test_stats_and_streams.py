@@ -33,13 +33,32 @@ def test_monthly_merge_equals_one_pass_and_reruns_change_nothing(spark, odd_matc
     store = StatsStore(spark, f"{scratch}/store", "match_id")
     month = utc_month(F.col("played_at"), spark.conf.get("spark.sql.session.timeZone"))
     months = matches_plan.month_batches(valid)
-    feats = matches_plan.statistic_features()
+    feats = (D.MATCHES.task.nonzero_sql, D.MATCHES.task.features)
     late = (month == months[0]) & (F.col("match_id") % 3 == 0)  # arrive after their month was merged
     for m in months:
-        assert store.merge(valid.where((month == m) & ~late), "win", feats)
-    assert store.merge(valid.where(month == months[0]), "win", feats)
-    assert not store.merge(valid.where(month == months[0]), "win", feats)
-    assert sorted_rows(store.current()) == sorted_rows(long_stats(valid, "win", feats))
+        assert store.merge(valid.where((month == m) & ~late), "win", *feats)
+    assert store.merge(valid.where(month == months[0]), "win", *feats)
+    assert not store.merge(valid.where(month == months[0]), "win", *feats)
+    assert sorted_rows(store.current()) == sorted_rows(long_stats(valid, "win", matches_plan.statistic_features()))
+
+
+def test_a_merge_shuffles_only_the_new_rows(spark, scratch):
+    ids = spark.range(1000).select(F.col("id").alias("match_id"), F.lit(1).alias("win"))
+    ids.write.parquet(f"{scratch}/ids")
+    rows = spark.read.parquet(f"{scratch}/ids")
+    store = StatsStore(spark, f"{scratch}/bucketed", "match_id", buckets=16)
+    one = "array(struct(0 AS j, 1D AS x))"
+    assert store.merge(rows.where("match_id < 600"), "win", one, ["x"])
+    later = StatsStore(spark, f"{scratch}/bucketed", "match_id", buckets=16)  # as another session would open it
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = later.unmerged(rows)
+        assert plan.count() == 400
+        assert plan._jdf.queryExecution().sparkPlan().toString().count("Exchange") == 0
+        assert plan._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1].count("Exchange hashpartitioning") == 1
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
 def test_stream_statistics_resume_without_double_counting(spark, odd_matches, scratch):
@@ -67,6 +86,13 @@ def test_a_resumed_scoring_stream_keeps_its_model(spark, odd_matches, scratch):
     assert matches_stream.stored_model(spark, valid.where("win = 1"), state) == first
 
 
+def test_daily_accuracy_before_anything_arrives(spark, odd_matches, scratch):
+    valid, src = valid_rows(odd_matches, D.MATCHES.rules), f"{scratch}/nothing"
+    odd_matches.limit(0).write.parquet(src)
+    got = matches_stream.daily_accuracy(spark, src, valid, f"{scratch}/nothing_state")
+    assert got.columns == ["day", "n_test", "accuracy"] and got.count() == 0
+
+
 def test_every_streamed_match_is_predicted_before_it_is_learned(spark, odd_matches, scratch):
     src = f"{scratch}/prequential"
     landing(spark, odd_matches, src, 2)
