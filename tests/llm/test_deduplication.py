@@ -1,5 +1,6 @@
 import hashlib
 import itertools
+import random
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -95,7 +96,7 @@ def test_shared_passages_are_found_in_the_middle_of_paragraphs(spark, odd_docume
     shared = "the committee met again on tuesday to hear the second report. nobody in the hall had read more than its first page before lunch."
     rows = [(1, f"Some opening words stand here. {shared} And then it ends."), (2, f"short\n{shared}"), (3, "nothing that any other text says is to be found in this one.")]
     got = shared_passages(spark.createDataFrame([*rows, (None, shared), (5, None), (6, "")], "doc_id long, text string")).collect()
-    assert [(r.doc_id, r.keep_id) for r in got] == [(2, 1), (2, 1)]
+    assert {(r.doc_id, r.keep_id) for r in got} == {(2, 1)}
     texts = {i: t.encode() for i, t in rows}
     for r in got:
         stays = texts[r.keep_id][r.keep_first : r.keep_first + r.size]
@@ -104,6 +105,39 @@ def test_shared_passages_are_found_in_the_middle_of_paragraphs(spark, odd_docume
     assert {(23, 22), (24, 22)} <= pairs and (10, 9) in pairs
 
 
+def test_long_shared_runs_are_reported_and_stay_once(spark):
+    rng = random.Random(8)
+    words = ["".join(rng.choice("aeinrstlo") for _ in range(rng.randint(2, 8))) for _ in range(900)]
+    prose = lambda n: [rng.choice(words) + rng.choice(["", "", "", "", ".", ",", ".\n", "\n"]) for _ in range(n)]
+    shared = [prose(rng.randint(51, 250)) for _ in range(12)]  # made up: pasted anywhere, also across short lines
+    edited = " ".join(w.strip(".,\n") for w in prose(80))
+    texts = []
+    for i in range(60):
+        parts = [prose(rng.randint(5, 90)) for _ in range(3)]
+        texts.append(" ".join(w for part in (parts[0], shared[i % 12], parts[1], shared[i * 5 % 12] if i % 4 == 0 else [], parts[2]) for w in part))
+    texts += [f"one\n{edited}\ntwo", f"three\n{edited.replace(' ', ' changed ', 1)}\nfour"]
+    got = shared_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    gone = {}
+    for r in got:
+        gone.setdefault(r.doc_id, set()).update(range(r.first, r.first + r.size))
+    # every second and later occurrence, in the order of ids, should go, and little else
+    wanted = covered = 0
+    for part in shared:
+        plain, seen = " ".join(part), False
+        for i, text in enumerate(texts[:60]):
+            at = text.find(plain)
+            while at >= 0:
+                if seen:
+                    wanted += len(plain)
+                    covered += len(gone.get(i, set()) & set(range(at, at + len(plain))))
+                else:
+                    assert len(gone.get(i, set()) & set(range(at, at + len(plain)))) < 0.1 * len(plain)
+                seen, at = True, text.find(plain, at + 1)
+    assert covered >= 0.9 * wanted > 0
+    assert sum(map(len, gone.values())) <= 1.02 * wanted + len(edited) + 20
+    assert len(gone[61]) >= len(edited) and 60 not in gone
+
+
 def test_repeated_spans_against_all_windows(spark, odd_documents):
     periodic = [(100, "aaaa " * 850 + "b"), (101, "x " + "aaaa " * 300), (102, "ab" * 450 + "c"), (103, "c" + "ab" * 400)]
     documents = odd_documents.select("doc_id", "text").union(spark.createDataFrame(periodic, "doc_id int, text string"))
