@@ -28,7 +28,7 @@ from foldwise.llm.suffix_array import common_prefixes, suffix_array
 from foldwise.llm.words import BYTE_CODES, prefix_sums, range_hashes, slices
 from foldwise.sources.tables import read_table
 
-GRAM = 16
+GRAM = 64
 SHARD_BYTES = 1_500_000
 GAP = 0xFF  # never occurs in UTF-8
 
