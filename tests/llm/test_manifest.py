@@ -47,7 +47,7 @@ def manifest(rows, change):
     return sorted(out, key=str)
 
 
-@pytest.mark.parametrize("stride,share", [(10, 16), (2, 3), (1, 2)])
+@pytest.mark.parametrize("stride,share", [(8, 12), (2, 3), (1, 2)])
 def test_every_proof_equals_one_built_level_by_level(odd_documents, stride, share):
     columns = [F.col("doc_id"), F.col("text")]
     claimed = F.expr("doc_id % 5 = 0 AND text IS NOT NULL")
