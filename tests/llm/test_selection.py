@@ -1,8 +1,10 @@
 import math
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+from foldwise.llm import vector_search
 from foldwise.llm.mixing import apportion, mix, mixed_rows, targets
 from foldwise.llm.quality import classify, documents_quality, keep_good
 from foldwise.llm.url_filter import judge
@@ -58,7 +60,10 @@ def test_quality_of_odd_rows(spark, odd_documents, no_documents):
     assert classify(odd_documents, labels.limit(0)).where("score = 1").count() == odd_documents.count()
 
 
-def test_products_against_brute_force(spark):
+@pytest.mark.parametrize("shard_rows", [vector_search.SHARD_ROWS, 90])
+def test_products_against_brute_force(spark, monkeypatch, shard_rows):
+    monkeypatch.setattr(vector_search, "SHARD_ROWS", shard_rows)
+    monkeypatch.setattr(vector_search, "LEAF_ROWS", 16)
     rng = np.random.default_rng(6)
     points = np.round(rng.normal(size=(700, 6)), 1)
     rows = [(i, [float(x) for x in p]) for i, p in enumerate(points)]
