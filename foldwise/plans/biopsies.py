@@ -17,6 +17,7 @@ from foldwise.plans import evaluation as E
 from foldwise.plans.common import RUN_SEEDS, grid_row, record, small_frame
 from foldwise.session import cached, fresh_dir
 from foldwise.sources.runlog import stopwatch
+from foldwise.sources.task_costs import charged, costs, task_events
 
 DS = D.BIOPSIES
 KEY = DS.key
@@ -246,3 +247,21 @@ def malignancy_cutoffs(spark: SparkSession, base: str) -> DataFrame:
     return small_frame(
         spark, rows, "model string, cutoff_pct int, n_malignant bigint, n_benign bigint, missed bigint, false_alarms bigint"
     )
+
+
+def models_resource_use(spark: SparkSession, base: str) -> DataFrame:
+    """What each model's fit and scoring on one split cost the cluster, next to its accuracy and wall time.
+
+    The rows are read, checked, split and cached before the first fit, so that no model is charged for them.
+    """
+    specs, scores = _compared(spark, base), []
+    with D.prepare(D.valid(spark, base, DS), DS) as p:
+        data = cached(E.rows_for(p, specs).withColumn("trains", trains(42, F.col(KEY), 80)))
+        data.count()
+        with task_events(spark) as events:
+            for spec in specs:
+                with charged(spark, spec.model):
+                    scores.append((spec.model, *E.timed_accuracy(data.where("trains"), data.where("NOT trains"), E.estimator(p, spec))))
+        data.unpersist()
+    scored = small_frame(spark, scores, "model string, accuracy double, seconds double")
+    return scored.join(costs(spark, events).withColumnRenamed("name", "model"), "model")
