@@ -1,7 +1,7 @@
 """URL filtering by rules, and by trust that flows along links where no rule fits.
 
 A rule names a host, with all its subdomains, and the start of a path; the longest that fits decides. Hosts
-with pages that rules allow are seeds of trust, hosts with blocked pages seeds of distrust. Trust flows
+with pages that rules allow are seeds of trust, hosts with blocked pages seeds of distrust, each page adding one. Trust flows
 forward over the links between hosts (personalised PageRank); distrust flows backward, since a
 host that links to bad hosts is suspect itself. A page without a rule is blocked if its host has more
 distrust than trust.
@@ -19,6 +19,7 @@ from foldwise.llm.lineage import settled
 from foldwise.sources.tables import read_table
 
 TOLERANCE, DAMPING = 1e-6, 0.85
+BROADCAST_BYTES, SALTS = 64 << 20, 32
 LINK = r"""(?i)\bhref\s*=\s*["']?\s*(?:[a-z][a-z0-9+.-]*:)?//([^/?#"'\s>]+)"""
 
 # (host and path start, verdict) of the standard rules
@@ -90,6 +91,20 @@ def spread(links: DataFrame, seeds: DataFrame, damping: float = DAMPING) -> Data
     )
 
 
+def _marked(pages: DataFrame, bad: DataFrame) -> DataFrame:
+    """Adds `bad`, null unless the page's host is in bad (a table of one column).
+
+    A short list of hosts goes to every executor. A longer one is joined with each host cut into SALTS slices, so that no task gets all
+    pages of a large host.
+    """
+    bad = settled(bad)
+    if (bad.agg(F.sum(F.octet_length("bad") + 64)).first()[0] or 0) <= BROADCAST_BYTES:
+        return pages.join(F.broadcast(bad), F.col("host") == F.col("bad"), "left")
+    bad = bad.select("bad", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
+    slice_ = F.pmod(F.xxhash64("id", "path"), F.lit(SALTS)).cast("int")
+    return pages.withColumn("slice", slice_).join(bad, (F.col("host") == F.col("bad")) & (F.col("slice") == F.col("salt")), "left")
+
+
 def judge(df: DataFrame, rules: Sequence[tuple[str, str]] = RULES, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """One row per input row: id_col, host, path, rule (null if none fits), verdict (allow or block).
 
@@ -97,7 +112,7 @@ def judge(df: DataFrame, rules: Sequence[tuple[str, str]] = RULES, id_col: str =
     allowed. Rows with null html have no links. Repeated rows count as often as they stand. An empty table gives an empty result.
     """
     url = F.col(url_col)
-    pages = df.select(F.col(id_col), host_of(url).alias("host"), path_of(url).alias("path")).withColumn("fit", _fitting(rules))
+    pages = df.select(F.col(id_col).alias("id"), host_of(url).alias("host"), path_of(url).alias("path")).withColumn("fit", _fitting(rules))
     links = (
         df.select(host_of(url).alias("source"), F.explode(F.regexp_extract_all(html_col, F.lit(LINK), F.lit(1))).alias("target"))
         .groupBy("source", F.translate("target", UPPER, LOWER).alias("target"))
@@ -106,9 +121,8 @@ def judge(df: DataFrame, rules: Sequence[tuple[str, str]] = RULES, id_col: str =
     is_ = lambda verdict: F.sum(F.when(F.col("fit.verdict") == verdict, 1.0).otherwise(0.0))
     seeds = pages.where("fit is not null").groupBy("host").agg(is_("allow").alias("trust"), is_("block").alias("distrust"))
     bad = spread(links, seeds).where("distrust > trust").select(F.col("host").alias("bad"))
-    judged = pages.join(bad, F.col("host") == F.col("bad"), "left")
     verdict = F.coalesce("fit.verdict", F.when(F.col("bad").isNotNull(), F.lit("block")).otherwise(F.lit("allow")))
-    return judged.select(id_col, "host", "path", F.col("fit.rule").alias("rule"), verdict.alias("verdict"))
+    return _marked(pages, bad).select(F.col("id").alias(id_col), "host", "path", F.col("fit.rule").alias("rule"), verdict.alias("verdict"))
 
 
 def pages_url_verdicts(spark: SparkSession, base: str) -> DataFrame:
