@@ -14,8 +14,8 @@ Search and proof:
    1000 pairs share no bucket; at 0.85, 1 in 100,000.
 3. In each bucket every member is compared with the bucket's smallest member, and likeness is computed
    exactly from the two bags. The links found give components.
-4. Where members of one bucket are still in different components, all documents connected by such buckets are
-   compared block by block, so no link between members of a bucket is lost.
+4. Where members of one bucket are still in different components, these components are compared with each other block by
+   block, so no link between members of a bucket is lost. Members of one large component are not compared again.
 """
 
 from __future__ import annotations
@@ -161,26 +161,40 @@ def linked(buckets: DataFrame, contents: DataFrame, likeness: float) -> DataFram
 
 
 def _links_between_parts(apart: DataFrame, contents: DataFrame, likeness: float) -> DataFrame:
-    """Links (a, b) that join different parts of a family, the nodes connected by common buckets.
+    """Links (a, b) that join different parts of a family, the nodes whose buckets have the same hub.
 
-    apart: (node, hub, part). A family is cut into blocks of about BLOCK nodes, and each pair of blocks is compared as a whole, so
-    that a family of any size is spread over many tasks and only links leave them.
+    apart: (node, hub, part). A family is cut into blocks of about BLOCK nodes, and two blocks are compared as a whole, so
+    that a family of any size is spread over many tasks and only links leave them. A part that fills a block has blocks of its
+    own, which meet only the blocks of others; smaller parts share blocks.
     """
-    families = components(apart.select(F.col("node").alias("a"), F.col("hub").alias("b")))
-    members = settled(apart.select("node", "part").distinct().join(families, "node", "left").select("node", "part", F.coalesce("root", "node").alias("family")))
-    sizes = members.groupBy("family").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
-    rows = members.join(sizes, "family").join(contents, "node").withColumn("own", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
-    volume = rows.agg(F.sum(F.size("items").cast("long") * F.col("blocks"))).first()[0] or 0
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    dealt = rows.withColumn("other", other).withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")})
-    dealt = dealt.withColumn("shard", F.pmod(F.xxhash64("family", "low", "high"), F.lit(1 + volume // SHARD_ITEMS)))
+    sizes = apart.groupBy("hub", "part").agg(F.count(F.lit(1)).alias("n")).withColumn("alone", F.when(F.col("n") >= BLOCK, F.col("part")))
+    family = Window.partitionBy("hub")
+    blocks = sizes.groupBy("hub", "alone").agg(F.ceil(F.sum("n") / BLOCK).cast("int").alias("blocks"))
+    blocks = blocks.select(
+        F.col("hub").alias("of"),
+        F.col("alone").alias("whose"),
+        "blocks",
+        F.sum("blocks").over(family.orderBy("alone")).cast("int").alias("end"),
+        F.sum("blocks").over(family).cast("int").alias("all"),
+    )
+    dealt = sizes.join(blocks, (F.col("hub") == F.col("of")) & F.col("alone").eqNullSafe(F.col("whose"))).select(
+        "hub", "part", "alone", "blocks", (F.col("end") - F.col("blocks")).alias("first"), "end", "all"
+    )
+    numbers = lambda start, end: F.when(start < end, F.sequence(start, end - 1)).otherwise(F.array().cast("array<int>"))
+    none, all_ = F.lit(0), F.col("all")
+    met = F.when(F.col("alone").isNull(), numbers(none, all_)).otherwise(F.concat(numbers(none, F.col("first")), numbers(F.col("end"), all_)))
+    own = (F.col("first") + F.pmod(F.xxhash64("node"), "blocks")).cast("int")
+    rows = apart.join(dealt.withColumn("met", met), ["hub", "part"]).join(contents, "node").withColumn("own", own)
+    volume = rows.agg(F.sum(F.size("items").cast("long") * F.size("met"))).first()[0] or 0
+    dealt = rows.withColumn("other", F.explode("met")).withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")})
+    dealt = dealt.withColumn("shard", F.pmod(F.xxhash64("hub", "low", "high"), F.lit(1 + volume // SHARD_ITEMS)))
 
     def compare(shard: pd.DataFrame) -> pd.DataFrame:
-        found = [_alike(pair, likeness) for _, pair in shard.groupby(["family", "low", "high"], sort=False)]
+        found = [_alike(pair, likeness) for _, pair in shard.groupby(["hub", "low", "high"], sort=False)]
         return pd.concat(found) if found else pd.DataFrame({"a": [], "b": []})
 
-    kind = members.schema["node"].dataType.simpleString()
-    columns = dealt.select("shard", "family", "low", "high", "own", "node", "part", "items")
+    kind = apart.schema["node"].dataType.simpleString()
+    columns = dealt.select("shard", "hub", "low", "high", "own", "node", "part", "items")
     return columns.groupBy("shard").applyInPandas(compare, f"a {kind}, b {kind}")
 
 

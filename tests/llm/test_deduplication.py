@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from foldwise.llm.exact_dedup import drop_copies, mark_copies
-from foldwise.llm.near_dedup import drop_near_copies, near_duplicates, signatures
+from foldwise.llm import near_dedup
+from foldwise.llm.near_dedup import drop_near_copies, linked, near_duplicates, shared_buckets, signatures
 from foldwise.llm.passages import shared_passages
 from foldwise.llm.repeated_spans import remove_repeats
 
@@ -48,6 +49,32 @@ def test_exact_copies(odd_documents, keep, best):
     assert Counter(r.doc_id for r in left.collect()) == Counter(r.doc_id for r in got if r.kept)
 
 
+@pytest.mark.parametrize("block", [2, 5, 128])
+def test_links_within_buckets_against_all_pairs(spark, monkeypatch, block):
+    monkeypatch.setattr(near_dedup, "BLOCK", block)
+    monkeypatch.setattr(near_dedup, "SHARD_ITEMS", 500)
+    rng = random.Random(block)
+    nodes, keys = {}, {}
+    for group in range(6):  # each set drifts away from the one before it, so that links form chains
+        items = set(range(1000 * group, 1000 * group + 30))
+        for _ in range(rng.choice([3, 12, 30])):
+            node = f"{rng.random():.12f}"
+            items = set(items) - set(rng.sample(sorted(items), 2)) | {rng.randrange(10**6, 10**7) for _ in range(2)}
+            nodes[node] = items
+            keys[node] = {group // 2, *(10 + group * 3 + rng.randrange(3) for _ in range(2))}
+    root = {n: n for n in nodes}
+    links = [(a, b) for a, b in itertools.combinations(nodes, 2) if keys[a] & keys[b] and len(nodes[a] & nodes[b]) >= 0.8 * len(nodes[a] | nodes[b])]
+    for _ in nodes:
+        for a, b in links:
+            root[a] = root[b] = min(root[a], root[b])
+    buckets = shared_buckets(spark.createDataFrame([(n, k) for n, ks in keys.items() for k in ks], "node string, key long"))
+    contents = spark.createDataFrame([(n, sorted(x)) for n, x in nodes.items()], "node string, items array<bigint>")
+    found = {r.node: r.root for r in linked(buckets, contents, 0.8).collect()}
+    assert len(links) > 20
+    groups = lambda of: {frozenset(n for n in nodes if of(n) == r) for r in map(of, nodes)}
+    assert groups(lambda n: found.get(n, n)) == groups(root.get)
+
+
 def test_near_copies_against_all_pairs(odd_documents):
     rows = odd_documents.where("doc_id is not null").dropDuplicates(["doc_id", "text"]).collect()
     bags = {r.doc_id: shingles(r.text) for r in rows if not (r.text or "").startswith("another text")}
