@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldwise.functions.hashing import row_key
+from foldwise.functions.hashing import fold_of, row_key
 from foldwise.operators import tuning
 from foldwise.operators.learners import ModelSpec
 from foldwise.operators.metrics import r2
@@ -97,11 +97,13 @@ def forest_new_people(spark: SparkSession, base: str) -> DataFrame:
     units = {"reading": KEY, "subject": "person", "trial": "trial"}
     readings = D.valid(spark, base, DS).withColumns({"person": F.col("subject"), "trial": row_key(TRIAL)})
     with D.prepare(readings, DS, extra=("person", "trial")) as p:
-        data = cached(E.learning_rows(p, keep=("person", "trial")))
+        folds = {f"_fold_{unit}": fold_of(42, F.col(key), 10) for unit, key in units.items()}
+        data = cached(E.learning_rows(p, keep=("person", "trial")).withColumns(folds))
         for unit, key in units.items():
             n_units = data.select(key).distinct().count()
             maker = {"prediction": lambda seed: E.estimator(p, spec, seed)}
-            n_tested, value = tuning.score(tuning.held_out_predictions(data, key, maker, skip_empty=True), "r2")
+            pred = tuning.held_out_predictions(data, key, maker, skip_empty=True, fold_column=f"_fold_{unit}")
+            n_tested, value = tuning.score(pred, "r2")
             rows.append((unit, n_units, n_tested, value))
         data.unpersist()
     return small_frame(spark, rows, "unit string, n_units bigint, n_tested bigint, r2 double")

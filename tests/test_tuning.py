@@ -3,7 +3,7 @@ import pytest
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import functions as F
 
-from foldwise.functions.hashing import trains
+from foldwise.functions.hashing import fold_of, trains
 from foldwise.operators import tuning
 from foldwise.operators.learners import ModelSpec, make_estimator, mlp_layers, with_vector
 
@@ -45,3 +45,22 @@ def test_mlp_layers_from_grid():
     est = make_estimator(spec, 9, seed=1, n_out=4)
     assert est.getLayers() == [9, 10, 8, 6, 4] == mlp_layers(9, [10, 8, 6], 4)
     assert est.getMaxIter() == 200 and est.getBlockSize() == 128 and est.getSeed() == 1
+
+
+def test_fits_read_stored_folds(spark):
+    """No fit hashes the keys again: above the persisted rows a plan holds no md5."""
+    plans = []
+
+    class Watched:
+        def fit(self, df):
+            plans.append(df._jdf.queryExecution().optimizedPlan().toString().split("InMemoryRelation")[0])
+            return make_estimator(ModelSpec("random_forest_classifier", 4, {"num_trees": 2, "max_depth": 2}), 2, seed=1).fit(df)
+
+    data = blobs(spark).select("key", "label", "features").coalesce(1)
+    tuning.run_protocol(data, "key", [4], lambda cand, seed: Watched(), "accuracy", [tuning.RunSpec(0, 42, 42, 42)], k=3)
+    rows = data.withColumn("f", fold_of(42, F.col("key"), 3)).persist()
+    stored = tuning.held_out_predictions(rows, "key", {"p": lambda seed: Watched()}, k=3, fold_column="f")
+    assert len(plans) == 7 and not any("md5" in p for p in plans)
+    hashed = tuning.held_out_predictions(rows, "key", {"p": lambda seed: Watched()}, k=3)
+    assert sorted(stored.collect()) == sorted(hashed.collect())
+    rows.unpersist()
