@@ -18,6 +18,7 @@ from foldwise.session import cached, fresh_dir
 
 DS = D.GAIT
 KEY = DS.key
+READINGS_PER_TASK = 500_000  # when copies of a reading collapse: bounds the memory of a task at any table size
 READINGS_PER_TRIAL = 606  # 2 legs x 3 joints x time 0..100
 TRIAL = ["subject", "condition", "replication"]
 
@@ -38,22 +39,24 @@ def trial_completeness(spark: SparkSession, base: str) -> DataFrame:
     """Rows, readings, missing and repeated readings, and null angles of every trial.
 
     Two aggregations: copies of a reading collapse first (keyed by trial and
-    reading), then each trial is summarised; trials are small groups, so
-    neither step concentrates work on one task.
+    reading), then each trial is summarised from partial sums. The readings
+    are spread by id before the first one: nearly all ids differ, so combining
+    them per input split would only hold a whole split in memory.
     """
+    readings = D.raw(spark, base, DS)
     per_reading = (
-        D.raw(spark, base, DS)
+        readings.repartition(max(1, -(-readings.count() // READINGS_PER_TASK)), KEY)
         .groupBy(*TRIAL, KEY)
         .agg(
             F.count(F.lit(1)).alias("copies"),
-            F.first(F.struct("leg", "joint", "time")).alias("point"),
+            *[F.first(c).alias(c) for c in ("leg", "joint", "time")],
             F.max(F.col("angle").isNull().cast("int")).alias("null_angle"),
         )
     )
     return per_reading.groupBy(*TRIAL).agg(
         F.sum("copies").cast("bigint").alias("n_rows"),
         F.count(F.lit(1)).cast("bigint").alias("n_readings"),
-        (F.lit(READINGS_PER_TRIAL) - F.countDistinct("point")).cast("bigint").alias("n_missing"),
+        (F.lit(READINGS_PER_TRIAL) - F.countDistinct(F.struct("leg", "joint", "time"))).cast("bigint").alias("n_missing"),
         (F.sum("copies") - F.count(F.lit(1))).cast("bigint").alias("n_repeated"),
         F.sum("null_angle").cast("bigint").alias("n_null_angle"),
     )
