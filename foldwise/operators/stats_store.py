@@ -18,7 +18,7 @@ import hashlib
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise.functions.sqltext import name
@@ -41,9 +41,10 @@ def long_stats(rows: DataFrame, cls: str, features: Sequence[tuple[str, str]]) -
     )
 
 
-def nonzero_stats(rows: DataFrame, cls: str, nonzero: str, names: Sequence[str]) -> DataFrame:
-    """:func:`long_stats` from the SQL text of a row's non-zero features, an array of (position, value)."""
-    held = F.explode(F.expr(f"concat(array(struct(-1 AS j, 1D AS x)), {nonzero})"))
+def nonzero_stats(rows: DataFrame, cls: str, nonzero: str | Column, names: Sequence[str]) -> DataFrame:
+    """:func:`long_stats` from a row's non-zero features, an array of (position, value)."""
+    features = F.expr(nonzero) if isinstance(nonzero, str) else nonzero
+    held = F.explode(F.concat(F.expr("array(struct(-1 AS j, 1D AS x))"), features))
     sums = rows.select(F.col(cls).cast("int").alias("cls"), held.alias("f")).groupBy("cls", "f.j").agg(F.sum("f.x").cast("bigint").alias("s"))
     per_class = sums.groupBy("cls").agg(F.map_from_entries(F.collect_list(F.struct("j", "s"))).alias("sums"))
     found = lambda j: F.coalesce(F.try_element_at("sums", j), F.lit(0).cast("bigint"))
@@ -93,7 +94,7 @@ class StatsStore:
         seen = self.spark.table(self.ids).where(F.col("attempt").isin(merged)).select(self.key)
         return rows.join(seen, self.key, "left_anti")
 
-    def merge(self, rows: DataFrame, cls: str, nonzero: str, names: Sequence[str]) -> bool:
+    def merge(self, rows: DataFrame, cls: str, nonzero: str | Column, names: Sequence[str]) -> bool:
         """Merges the rows (one per key) whose keys are not in the table yet; False if there are none.
 
         ``nonzero`` and ``names`` are the features as in :func:`nonzero_stats`.

@@ -60,7 +60,7 @@ def repartition(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _prepared(spark, base, extra=()):
-    return D.prepare(D.valid(spark, base, DS), DS, extra=extra)
+    return D.prepare(D.valid(spark, base, DS, packed=True), DS, extra=extra)
 
 
 def nb_holdout(spark: SparkSession, base: str) -> DataFrame:
@@ -110,7 +110,7 @@ def nb_accuracy_by_cluster(spark: SparkSession, base: str) -> DataFrame:
     The grouping aggregates map-side, so the hot cluster costs one partial row
     per task. The result has one row per cluster code, a fixed small set.
     """
-    with D.prepare(D.valid(spark, base, DS), DS, extra=("cluster_id",)) as p:
+    with D.prepare(D.valid(spark, base, DS, packed=True), DS, extra=("cluster_id",)) as p:
         scored = predictions(p)
         rows = accuracy(scored, ("cluster_id_raw",)).select(
             F.col("cluster_id_raw").alias("cluster_id"), "n_test", "accuracy"
@@ -120,7 +120,7 @@ def nb_accuracy_by_cluster(spark: SparkSession, base: str) -> DataFrame:
 
 def nb_weighted_precision_by_mode(spark: SparkSession, base: str) -> DataFrame:
     """Accuracy and weighted precision of the held-out predictions per game mode (a few codes)."""
-    with D.prepare(D.valid(spark, base, DS), DS, extra=("game_mode",)) as p:
+    with D.prepare(D.valid(spark, base, DS, packed=True), DS, extra=("game_mode",)) as p:
         rows = classification_scores(predictions(p), ("game_mode_raw",)).select(
             F.col("game_mode_raw").alias("game_mode"), "n_test", "accuracy", "weighted_precision"
         ).collect()
@@ -219,11 +219,11 @@ def nb_stats_merge(spark: SparkSession, base: str) -> DataFrame:
     number of distinct valid matches and the feature sum.
     """
     store = StatsStore(spark, fresh_dir(spark, "matches_nb_stats"), KEY)
-    valid = D.valid(spark, base, DS).select(KEY, "played_at", "win", *DS.raw_features).persist()
+    valid = cached(D.valid(spark, base, DS, packed=True))
     try:
         month = utc_month(F.col("played_at"), _session_tz(valid))
         for m in month_batches(valid):
-            store.merge(valid.where(month == m), "win", DS.task.nonzero_sql, DS.task.features)
+            store.merge(valid.where(month == m), "win", D.packed_nonzero(), DS.task.features)
     finally:
         valid.unpersist()
     return store.current().select(F.col("cls").alias("win"), "feature", "n_matches", "feature_sum")
@@ -231,12 +231,12 @@ def nb_stats_merge(spark: SparkSession, base: str) -> DataFrame:
 
 def nb_statistics_batch(spark: SparkSession, base: str) -> DataFrame:
     """Per outcome and feature: distinct valid matches and feature sum, over the whole table at once."""
-    return nb_statistics(D.valid(spark, base, DS))
+    return nb_statistics(D.valid(spark, base, DS, packed=True))
 
 
 def nb_statistics(valid: DataFrame) -> DataFrame:
     """Per outcome and feature: distinct valid matches and feature sum (one batch pass)."""
-    stats = nonzero_stats(valid, "win", DS.task.nonzero_sql, DS.task.features)
+    stats = nonzero_stats(D.pack_picks(valid), "win", D.packed_nonzero(), DS.task.features)
     return stats.select(F.col("cls").alias("win"), "feature", "n_matches", "feature_sum")
 
 
@@ -259,7 +259,7 @@ def models_learning_curve(spark: SparkSession, base: str) -> DataFrame:
     rows = []
     for ds, grid_id in ((DS, 1), (D.MATCH_PICKS, 4)):
         spec = ModelSpec.from_grid(grid_row(spark, base, grid_id))
-        with D.prepare(D.valid(spark, base, ds), ds) as p:
+        with D.prepare(D.valid(spark, base, ds, packed=True), ds) as p:
             data = p.rows if spec.model == "naive_bayes" else cached(E.learning_rows(p))
             test, rank = ~trains(42, F.col(KEY), TRAIN_PCT), key_hash("curve", 42, F.col(KEY)) % 100
             n_test = data.where(test).count()
