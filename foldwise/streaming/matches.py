@@ -21,7 +21,6 @@ from foldwise.functions.columns import utc_floor
 from foldwise.functions.hashing import trains
 from foldwise.operators import naive_bayes as nb
 from foldwise.operators.prepare import encode_with_classes
-from foldwise.functions.sqltext import name
 from foldwise.operators.validate import is_valid
 from foldwise.operators.stats_store import STATS_SCHEMA, nonzero_stats
 from foldwise.plans import datasets as D
@@ -36,22 +35,23 @@ OUTCOME_CLASSES = [("-1", 0.0), ("1", 1.0)]
 def arriving_matches(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Match records from the landing folder as a stream, each match_id once.
 
-    The streaming plan only de-duplicates (copies of a record are identical,
-    so de-duplicating before validating keeps the same matches). Validation
-    and everything wide runs per micro-batch as batch work, which keeps the
-    plan Spark re-optimises for every micro-batch narrow.
+    The streaming plan only marks valid rows (``_valid``), packs the picks and
+    de-duplicates (copies of a record are identical, so it doesn't matter which
+    one stays). Everything wide runs per micro-batch as batch work, which keeps
+    the plan Spark re-optimises for every micro-batch narrow.
     """
     reader = spark.readStream.schema(D.MATCHES.schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source).dropDuplicates(["match_id"])
+    marked = reader.parquet(source).withColumn("_valid", is_valid(D.MATCHES.rules))
+    return D.pack_picks(marked).dropDuplicates(["match_id"])
 
 
 def _for_each_batch(stream: DataFrame, state_dir: str, handle) -> None:
-    """Runs ``handle(valid_rows, epoch)`` on each micro-batch's valid rows (persisted while handled)."""
+    """Runs ``handle(valid_rows, epoch)`` on each micro-batch's valid rows (packed, and persisted while handled)."""
 
     def process(batch: DataFrame, epoch: int) -> None:
-        cached = batch.where(is_valid(D.MATCHES.rules)).persist()
+        cached = batch.where("_valid").drop("_valid").persist()
         try:
             handle(cached, epoch)
         finally:
@@ -77,7 +77,7 @@ def nb_statistics(spark: SparkSession, source: str, state_dir: str, max_files_pe
     out = f"{state_dir}/stats"
 
     def handle(valid: DataFrame, epoch: int) -> None:
-        nonzero_stats(valid, "win", D.MATCHES.task.nonzero_sql, D.MATCHES.task.features).write.mode("overwrite").parquet(f"{out}/epoch={epoch}")
+        nonzero_stats(valid, "win", D.packed_nonzero(), D.MATCHES.task.features).write.mode("overwrite").parquet(f"{out}/epoch={epoch}")
 
     _for_each_batch(arriving_matches(spark, source, max_files_per_trigger), state_dir, handle)
     parts = _epochs(spark, out, STATS_SCHEMA)
@@ -86,17 +86,16 @@ def nb_statistics(spark: SparkSession, source: str, state_dir: str, max_files_pe
     )
 
 
-def _score_batch(batch: DataFrame, model: nb.LocalModel, classes) -> DataFrame:
-    """Scores one micro-batch (persisted by the caller) with the fixed model.
+def _encoded(batch: DataFrame, classes, *keep: str) -> DataFrame:
+    """Class index and non-zero features of a micro-batch's matches, which is all that naive Bayes reads."""
+    nonzero = D.packed_nonzero().alias(nb.NONZERO)
+    return encode_with_classes(batch, D.MATCHES.label_value, classes).select(*keep, "label", nonzero)
 
-    Features are projected as columns first and the class scores reference
-    them, so each score is a plain dot product of columns and literals.
-    """
-    rows = encode_with_classes(batch, D.MATCHES.label_value, classes).select(
-        "match_id", "played_at", "label", *D.MATCHES.task.feature_columns()
-    )
-    x = [f"CAST({name(f)} AS DOUBLE)" for f in D.MATCHES.task.features]
-    decided = nb._decide(rows, nb._scores_literal(model, x), with_probability=True)
+
+def _score_batch(batch: DataFrame, model: nb.LocalModel, classes) -> DataFrame:
+    """Scores one micro-batch (persisted by the caller) with the fixed model."""
+    rows = _encoded(batch, classes, "match_id", "played_at")
+    decided = nb._decide(rows, nb.class_scores(model, D.MATCHES.task.features, rows.columns), with_probability=True)
     return decided.select("match_id", "played_at", "label", "prediction", "probability")
 
 
@@ -192,15 +191,13 @@ def prequential_accuracy(spark: SparkSession, source: str, state_dir: str, max_f
 
     def handle(valid: DataFrame, epoch: int) -> None:
         spark_ = valid.sparkSession
-        rows = encode_with_classes(valid, D.MATCHES.label_value, classes).select(
-            "label", *D.MATCHES.task.feature_columns()
-        )
+        rows = _encoded(valid, classes)
         prev = _stats_before(spark_, stats_root, epoch)
         if prev:
             model = nb.LocalModel.from_models(nb.fit_models(prev, 1.0), len(classes))
         else:
             model = nb.LocalModel((0.0,) * len(classes), ((0.0,) * len(features),) * len(classes))
-        pred = nb._decide(rows, nb._scores_literal(model, [f"CAST({name(f)} AS DOUBLE)" for f in features]), False)
+        pred = nb._decide(rows, nb.class_scores(model, features, rows.columns), False)
         hit = (F.col("label") == F.col("prediction")).cast("long")
         s = pred.agg(F.count(F.lit(1)).alias("n"), F.sum(hit).alias("c")).first()
         n_scored, correct = int(s["n"]), int(s["c"] or 0)
