@@ -105,7 +105,7 @@ def forest_new_people(spark: SparkSession, base: str) -> DataFrame:
         for unit, key in units.items():
             n_units = data.select(key).distinct().count()
             maker = {"prediction": lambda seed: E.estimator(p, spec, seed)}
-            pred = tuning.held_out_predictions(data, key, maker, skip_empty=True, fold_column=f"_fold_{unit}")
+            pred = tuning.held_out_predictions(data, key, maker, skip_empty=True, fold_column=f"_fold_{unit}", forests_together=True)
             n_tested, value = tuning.score(pred, "r2")
             rows.append((unit, n_units, n_tested, value))
         data.unpersist()
